@@ -12,7 +12,9 @@ def dedup_entities(ner: Column) -> Column:
     Texts compare exactly and null texts are equal to each other, so the first
     category wins. Runs in O(n log n) per list: tag each mention with its
     position, sort by (text, position), keep the head of each run of equal
-    texts, then restore list order. A null list stays null, an empty one empty.
+    texts (comparing with a copy shifted by one), then restore list order. A
+    null list stays null, an empty one empty. Pass a column, not an
+    expression: the list is read more than once.
     """
     tagged = F.transform(
         ner,
@@ -21,12 +23,14 @@ def dedup_entities(ner: Column) -> Column:
         ),
     )
     by_text = F.array_sort(tagged)
-    heads = F.filter(
+    none = F.lit(None).cast("struct<e:string,p:int,c:string>")
+    previous = F.slice(F.concat(F.array(none), by_text), 1, F.size(by_text))
+    marked = F.zip_with(
         by_text,
-        lambda x, j: F.when(j == 0, F.lit(True)).otherwise(
-            ~F.get(by_text, j - 1)["e"].eqNullSafe(x["e"])
-        ),
+        previous,
+        lambda x, prev: F.when(prev.isNull() | ~prev["e"].eqNullSafe(x["e"]), x),
     )
+    heads = F.filter(marked, lambda x: x.isNotNull())
     in_order = F.array_sort(
         F.transform(heads, lambda x: F.struct(x["p"].alias("p"), x["e"].alias("e"), x["c"].alias("c")))
     )

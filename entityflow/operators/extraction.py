@@ -112,3 +112,12 @@ def sized_batch(batch: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Iterato
         yield cached.repartition(partitions_for(rows, rows_per_task))
     finally:
         cached.unpersist()
+
+
+def conversation_entity_extraction(conversations: DataFrame) -> DataFrame:
+    """Deduplicated rule mentions of every conversation turn; repeated turns stay repeated."""
+    turns = spread(conversations.select("conv_id", "turn", "role", "text"))
+    lists = turns.select(
+        "conv_id", "turn", "role", dedup_entities(rule_mentions(F.col("text"))).alias("ner")
+    )
+    return flatten_mentions(lists)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entityflow.functions import (
-    as_text,
     dedup_entities,
     encode_result,
     entity_texts,
@@ -118,14 +117,34 @@ def chosen_with_requests(outputs: DataFrame, messages: DataFrame, *extra: str) -
     )
 
 
+
+
+def inference_timing_profile(outputs: DataFrame) -> DataFrame:
+    """Per worker: decodable calls, errors, mean and longest call time and clock anomalies.
+
+    Every output counts, replays and retries included; a worker without a
+    decodable output keeps a row with zero calls.
+    """
+    decoded = decode_outputs(outputs, "worker")
+    ok = ~F.col("malformed")
+    bad_clock = (F.col("ts_end") < F.col("ts_start")) | (F.col("process_time") < 0)
+    return decoded.groupBy("worker").agg(
+        F.count_if(ok).alias("calls"),
+        F.count_if(ok & F.col("error_message").isNotNull()).alias("errors"),
+        F.avg(F.when(ok, F.col("process_time"))).alias("mean_ms"),
+        F.max(F.when(ok, F.col("process_time"))).alias("max_ms"),
+        F.count_if(ok & F.coalesce(bad_clock, F.lit(False))).alias("bad_clock"),
+    )
+
+
 __all__ = [
-    "as_text",
     "chosen_responses",
     "chosen_with_requests",
     "decode_outputs",
     "entity_dedup",
     "entity_text_set",
     "inference_decode",
+    "inference_timing_profile",
     "message_requests",
     "model_output_assembly",
     "result_assemble",
