@@ -66,15 +66,16 @@ def request_error(malformed: Column, text: Column) -> Column:
     return F.when(malformed, F.lit(MALFORMED_REQUEST)).when(text.isNull(), F.lit(NULL_TEXT))
 
 
+def request_status(value: Column) -> Column:
+    """Validation status of a request JSON text."""
+    parsed = parse_request(value)
+    return validation_status(parsed["malformed"], parsed["text"])
+
+
 def validate_requests(messages: DataFrame) -> DataFrame:
     """Status and raw value per input row: ``topic, partition, offset, timestamp, status, value``."""
     raw = messages.select(*MESSAGE_ID, "timestamp", as_text(F.col("value")).alias("value"))
-    parsed = raw.withColumn("_r", parse_request(F.col("value")))
-    return parsed.select(
-        *MESSAGE_ID, "timestamp",
-        validation_status(F.col("_r.malformed"), F.col("_r.text")).alias("status"),
-        "value",
-    )
+    return raw.select(*MESSAGE_ID, "timestamp", request_status(F.col("value")).alias("status"), "value")
 
 
 def split_valid(validated: DataFrame) -> tuple[DataFrame, DataFrame]:

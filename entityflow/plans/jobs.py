@@ -27,7 +27,7 @@ from entityflow.operators import (
     sketches,
     traffic,
 )
-from entityflow.sources import tables
+from entityflow.sources import request_files, tables
 
 log = logging.getLogger(__name__)
 
@@ -355,3 +355,14 @@ def results_merge_by_uuid(spark: SparkSession, tables_dir: str) -> DataFrame:
     bounds = [datetime.fromtimestamp(d * 86_400, tz=timezone.utc) for d in days[1:]]
     table = merges.VersionedTable(spark, new_work_dir(spark, "results-by-uuid"))
     return merges.merge_results_by_uuid(table, rows, bounds)
+
+
+# Request files
+
+
+def jsonl_request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode uploaded request lines and append them as keyless messages to a topic folder."""
+    ingested = request_files.ingest_request_lines(tables.request_lines(spark, tables_dir))
+    topic = new_work_dir(spark, "ingested-topic")
+    request_files.append_requests_to_topic(ingested, topic)
+    return ingested
