@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entityflow.context import spread
-from entityflow.functions import dedup_entities, encode_result, result_struct, rule_mentions
+from entityflow.functions import (
+    as_text,
+    dedup_entities,
+    encode_result,
+    parse_request,
+    result_struct,
+    rule_mentions,
+)
 from entityflow.operators.messages import decode_requests, distinct_messages, request_error
 from entityflow.schemas import MESSAGE_ID
 
@@ -70,8 +77,14 @@ def result_value(ner: Column, uuid: Column, lang: Column, error_message: Column)
 
 
 def keyed_results(messages: DataFrame) -> DataFrame:
-    """``key, value`` result messages, one per input row, repeats included."""
-    results = extraction_results(decode_requests(messages))
+    """``key, value`` result messages, one per input row, repeats included.
+
+    Only the ``key`` and ``value`` columns of the messages are used.
+    """
+    decoded = messages.select(
+        as_text(F.col("key")).alias("key"), parse_request(as_text(F.col("value"))).alias("_r")
+    ).select("key", "_r.*")
+    results = extraction_results(decoded)
     return results.select(
         "key",
         result_value(F.col("ner"), F.col("uuid"), F.col("lang"), F.col("error_message")).alias("value"),

@@ -133,35 +133,35 @@ current_gold AS (
     QUALIFY row_number() OVER (PARTITION BY {_ID} ORDER BY annotated_at DESC, annotation_id DESC) = 1
 )"""
 
-_STATUS = (
+REQUEST_STATUS = (
     "CASE WHEN malformed THEN 'malformed' WHEN text IS NULL THEN 'null_text' "
-    "WHEN regexp_full_match(text, '[\\s\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]*') THEN 'empty_text' ELSE 'ok' END"
+    "WHEN regexp_full_match(text, '[\\s\\x{000B}\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]*') THEN 'empty_text' ELSE 'ok' END"
 )
-_ERROR = "CASE WHEN malformed THEN 'ValueError: malformed request' WHEN text IS NULL THEN 'TypeError: text is null' END"
+REQUEST_ERROR = "CASE WHEN malformed THEN 'ValueError: malformed request' WHEN text IS NULL THEN 'TypeError: text is null' END"
 
 
-def _with(*parts: str) -> str:
+def with_ctes(*parts: str) -> str:
     return "WITH " + ",".join(parts)
 
 
 ENVELOPE_CAST = f"SELECT {_ID}, decode(key) AS key, decode(value) AS value FROM request_messages"
 
-REQUEST_DECODE = _with(MESSAGES) + f"\nSELECT {_ID}, key_text AS key, uuid, text, lang, malformed FROM req"
+REQUEST_DECODE = with_ctes(MESSAGES) + f"\nSELECT {_ID}, key_text AS key, uuid, text, lang, malformed FROM req"
 
-REQUEST_VALIDATION = _with(MESSAGES) + f"\nSELECT {_ID}, {_STATUS} AS status, v AS value FROM dreq"
+REQUEST_VALIDATION = with_ctes(MESSAGES) + f"\nSELECT {_ID}, {REQUEST_STATUS} AS status, v AS value FROM dreq"
 
-REQUEST_VALIDATION_DAILY = _with(MESSAGES) + f"""
-SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, {_STATUS} AS status, count(*) AS messages
+REQUEST_VALIDATION_DAILY = with_ctes(MESSAGES) + f"""
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, {REQUEST_STATUS} AS status, count(*) AS messages
 FROM dreq GROUP BY ALL"""
 
-ERROR_CAPTURE = _with(MESSAGES) + f"\nSELECT {_ID}, key_text AS key, {_ERROR} AS error_message FROM dreq"
+ERROR_CAPTURE = with_ctes(MESSAGES) + f"\nSELECT {_ID}, key_text AS key, {REQUEST_ERROR} AS error_message FROM dreq"
 
 REDELIVERED_ROW_DEDUP = (
     f'SELECT {_ID}, "timestamp", "timestampType", key, value FROM request_messages '
     f"QUALIFY row_number() OVER (PARTITION BY {_ID} ORDER BY \"timestamp\") = 1"
 )
 
-DUPLICATE_UUID_REPORT = _with(MESSAGES) + """
+DUPLICATE_UUID_REPORT = with_ctes(MESSAGES) + """
 SELECT uuid, count(*) AS messages, count(DISTINCT text) AS distinct_texts, min("timestamp") AS first_timestamp
 FROM dreq WHERE uuid IS NOT NULL GROUP BY uuid HAVING count(*) >= 2"""
 
@@ -214,7 +214,7 @@ SELECT make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS hou
        count(*) FILTER (WHERE key IS NULL) AS keyless
 FROM d GROUP BY 1"""
 
-TEXT_LENGTH_BY_LANG = _with(MESSAGES) + """
+TEXT_LENGTH_BY_LANG = with_ctes(MESSAGES) + """
 SELECT lang, count(*) AS messages, min(length(text)) AS min_chars, max(length(text)) AS max_chars,
        avg(length(text)) AS mean_chars
 FROM dreq WHERE text IS NOT NULL GROUP BY lang"""
@@ -233,15 +233,15 @@ SELECT {_ID}, count(*) AS outputs, count(DISTINCT batch_id) AS batches,
        min(received_at) AS first_received, max(received_at) AS last_received
 FROM model_outputs GROUP BY ALL HAVING count(*) >= 2"""
 
-RULE_ENTITY_EXTRACT = _with(MESSAGES) + f""",
+RULE_ENTITY_EXTRACT = with_ctes(MESSAGES) + f""",
 l AS (SELECT {_ID}, {rule_list('text')} AS ner FROM dreq)
 SELECT {_ID}, CAST(p AS INTEGER) AS position, m.entity AS entity, m.category AS category
 FROM (SELECT {_ID}, unnest(ner) AS m, generate_subscripts(ner, 1) - 1 AS p FROM l)"""
 
-BATCH_ENTITY_EXTRACTION = _with(MESSAGES) + f""",
+BATCH_ENTITY_EXTRACTION = with_ctes(MESSAGES) + f""",
 r AS (
-    SELECT {_ID}, key_text AS key, uuid, lang, {_ERROR} AS error_message,
-           CASE WHEN {_ERROR} IS NULL THEN {rule_list('text')} END AS raw
+    SELECT {_ID}, key_text AS key, uuid, lang, {REQUEST_ERROR} AS error_message,
+           CASE WHEN {REQUEST_ERROR} IS NULL THEN {rule_list('text')} END AS raw
     FROM dreq
 ),
 d AS (SELECT *, {dedup('raw')} AS ner FROM r),
@@ -254,11 +254,11 @@ FROM e
 UNION ALL
 SELECT {_ID}, key, uuid, lang, NULL, NULL, NULL, error_message FROM d WHERE ner IS NULL OR len(ner) = 0"""
 
-INFERENCE_DECODE = _with(OUTPUTS) + "\nSELECT output_id, ner, error_message, ts_start, ts_end, process_time, malformed FROM inf"
+INFERENCE_DECODE = with_ctes(OUTPUTS) + "\nSELECT output_id, ner, error_message, ts_start, ts_end, process_time, malformed FROM inf"
 
-ENTITY_DEDUP = _with(OUTPUTS) + f"\nSELECT output_id, {dedup('ner')} AS ner FROM inf"
+ENTITY_DEDUP = with_ctes(OUTPUTS) + f"\nSELECT output_id, {dedup('ner')} AS ner FROM inf"
 
-ENTITY_TEXT_SET = _with(OUTPUTS) + f"\nSELECT output_id, {texts('ner')} AS texts FROM inf"
+ENTITY_TEXT_SET = with_ctes(OUTPUTS) + f"\nSELECT output_id, {texts('ner')} AS texts FROM inf"
 
 _ASSEMBLED = f"""
 assembled AS (
@@ -266,10 +266,10 @@ assembled AS (
     FROM inf i LEFT JOIN dreq r USING (topic, "partition", "offset")
 )"""
 
-RESULT_ASSEMBLE = _with(MESSAGES, OUTPUTS, _ASSEMBLED) + """
+RESULT_ASSEMBLE = with_ctes(MESSAGES, OUTPUTS, _ASSEMBLED) + """
 SELECT output_id, dner AS ner, ts_start, ts_end, process_time, uuid, lang, error_message FROM assembled"""
 
-RESULT_ENCODE = _with(MESSAGES, OUTPUTS, _ASSEMBLED) + "\nSELECT output_id, " + result_json(
+RESULT_ENCODE = with_ctes(MESSAGES, OUTPUTS, _ASSEMBLED) + "\nSELECT output_id, " + result_json(
     "dner", "ts_start", "ts_end", "process_time", "uuid", "lang", "error_message"
 ) + " AS value FROM assembled"
 
@@ -279,34 +279,34 @@ ca AS (
     FROM chosen c LEFT JOIN dreq r USING (topic, "partition", "offset")
 )"""
 
-MODEL_OUTPUT_ASSEMBLY = _with(MESSAGES, OUTPUTS, _CHOSEN_ASSEMBLED) + f"\nSELECT {_ID}, key_text AS key, " + result_json(
+MODEL_OUTPUT_ASSEMBLY = with_ctes(MESSAGES, OUTPUTS, _CHOSEN_ASSEMBLED) + f"\nSELECT {_ID}, key_text AS key, " + result_json(
     "dner", "ts_start", "ts_end", "process_time", "uuid", "lang", "error_message"
 ) + " AS value FROM ca"
 
-RESULT_LATEST_PER_KEY = _with(MESSAGES, OUTPUTS, _CHOSEN_ASSEMBLED) + f""",
+RESULT_LATEST_PER_KEY = with_ctes(MESSAGES, OUTPUTS, _CHOSEN_ASSEMBLED) + f""",
 v AS (SELECT key_text AS key, {_ID}, {result_json("dner", "ts_start", "ts_end", "process_time", "uuid", "lang", "error_message")} AS value FROM ca)
 SELECT key, {_ID}, value FROM v WHERE key IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY key ORDER BY "partition" DESC, "offset" DESC) = 1"""
 
-RESULTS_MERGE_BY_UUID = _with(MESSAGES, OUTPUTS, _ASSEMBLED) + """
+RESULTS_MERGE_BY_UUID = with_ctes(MESSAGES, OUTPUTS, _ASSEMBLED) + """
 SELECT a.uuid, a.output_id, r."timestamp" AS message_timestamp, a.dner AS ner, a.error_message,
        a.ts_start, a.ts_end, a.process_time
 FROM assembled a JOIN dreq r USING (topic, "partition", "offset")
 WHERE a.uuid IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY a.uuid ORDER BY r."timestamp" DESC, a.output_id DESC) = 1"""
 
-MODEL_ERROR_SUMMARY = _with(OUTPUTS) + f"""
+MODEL_ERROR_SUMMARY = with_ctes(OUTPUTS) + f"""
 SELECT CASE WHEN strpos(error_message, ': ') > 0 THEN substr(error_message, 1, strpos(error_message, ': ') - 1)
             ELSE error_message END AS error_class,
        CAST(timezone('UTC', received_at) AS DATE) AS day,
        count(*) AS responses, count(DISTINCT ({_ID})) AS messages
 FROM inf WHERE error_message IS NOT NULL GROUP BY 1, 2"""
 
-ERROR_RATE_BY_LANG = _with(MESSAGES, OUTPUTS) + """
+ERROR_RATE_BY_LANG = with_ctes(MESSAGES, OUTPUTS) + """
 SELECT r.lang, count(*) AS messages, count(c.error_message) AS errors, count(c.error_message) / count(*) AS error_rate
 FROM chosen c LEFT JOIN dreq r USING (topic, "partition", "offset") GROUP BY r.lang"""
 
-INFERENCE_TIMING_PROFILE = _with(OUTPUTS) + """
+INFERENCE_TIMING_PROFILE = with_ctes(OUTPUTS) + """
 SELECT worker, count(*) FILTER (WHERE NOT malformed) AS calls,
        count(*) FILTER (WHERE NOT malformed AND error_message IS NOT NULL) AS errors,
        avg(process_time) FILTER (WHERE NOT malformed) AS mean_ms,
@@ -314,11 +314,11 @@ SELECT worker, count(*) FILTER (WHERE NOT malformed) AS calls,
        count(*) FILTER (WHERE NOT malformed AND (ts_end < ts_start OR process_time < 0)) AS bad_clock
 FROM inf GROUP BY worker"""
 
-ENTITY_MENTION_COUNTS = _with(OUTPUTS) + f"""
+ENTITY_MENTION_COUNTS = with_ctes(OUTPUTS) + f"""
 SELECT entity, category, count(*) AS mentions, count(DISTINCT ({_ID})) AS messages
 FROM chosen_mentions GROUP BY entity, category"""
 
-TOP_ENTITIES_PER_CATEGORY = _with(OUTPUTS) + f""",
+TOP_ENTITIES_PER_CATEGORY = with_ctes(OUTPUTS) + f""",
 c AS (
     SELECT entity, category, count(DISTINCT ({_ID})) AS messages FROM chosen_mentions
     WHERE entity IS NOT NULL AND category IS NOT NULL GROUP BY ALL
@@ -327,19 +327,19 @@ SELECT category, CAST(rank AS INTEGER) AS rank, entity, messages FROM (
     SELECT *, row_number() OVER (PARTITION BY category ORDER BY messages DESC, entity ASC) AS rank FROM c
 ) WHERE rank <= 10"""
 
-ENTITY_CATEGORY_CONFLICTS = _with(OUTPUTS) + """
+ENTITY_CATEGORY_CONFLICTS = with_ctes(OUTPUTS) + """
 SELECT entity, list_sort(list(DISTINCT category)) AS categories, count(*) AS mentions
 FROM chosen_mentions WHERE entity IS NOT NULL AND category IS NOT NULL
 GROUP BY entity HAVING count(DISTINCT category) >= 2"""
 
-ENTITY_COOCCURRENCE_PAIRS = _with(OUTPUTS) + f""",
+ENTITY_COOCCURRENCE_PAIRS = with_ctes(OUTPUTS) + f""",
 s AS (SELECT DISTINCT {_ID}, entity FROM chosen_mentions WHERE entity IS NOT NULL)
 SELECT a.entity AS entity_a, b.entity AS entity_b, count(*) AS messages
 FROM s a JOIN s b ON a.topic = b.topic AND a."partition" = b."partition" AND a."offset" = b."offset"
                  AND a.entity < b.entity
 GROUP BY 1, 2 HAVING count(*) >= 2"""
 
-ENTITY_MENTIONS_INDEX = _with(MESSAGES, OUTPUTS, _CHOSEN_ASSEMBLED) + f"""
+ENTITY_MENTIONS_INDEX = with_ctes(MESSAGES, OUTPUTS, _CHOSEN_ASSEMBLED) + f"""
 SELECT {_ID}, uuid, CAST(p AS INTEGER) AS position, m.entity AS entity, m.category AS category
 FROM (SELECT {_ID}, uuid, unnest(dner) AS m, generate_subscripts(dner, 1) - 1 AS p FROM ca)"""
 
@@ -365,19 +365,19 @@ rule_rows AS (
     FROM (SELECT {_ID}, unnest(ner) AS m, generate_subscripts(ner, 1) - 1 AS p FROM rl)
 )"""
 
-GAZETTEER_RELABEL = _with(MESSAGES, _RULE_ROWS, _GAZ) + f"""
+GAZETTEER_RELABEL = with_ctes(MESSAGES, _RULE_ROWS, _GAZ) + f"""
 SELECT r.topic, r."partition", r."offset", r.position, r.entity,
        CASE WHEN r.category = 'NAME' AND g.category IS NOT NULL THEN g.category ELSE r.category END AS category
 FROM rule_rows r LEFT JOIN gz g ON r.category = 'NAME' AND r.entity = g.phrase"""
 
-GAZETTEER_COVERAGE = _with(MESSAGES, _RULE_ROWS, _GAZ) + """,
+GAZETTEER_COVERAGE = with_ctes(MESSAGES, _RULE_ROWS, _GAZ) + """,
 n AS (
     SELECT coalesce(g.category, 'NAME') AS category FROM rule_rows r
     LEFT JOIN gz g ON r.entity = g.phrase WHERE r.category = 'NAME'
 )
 SELECT category, count(*) AS mentions, count(*) / (SELECT count(*) FROM n) AS share FROM n GROUP BY category"""
 
-SET_JACCARD = _with(GOLD) + f""",
+SET_JACCARD = with_ctes(GOLD) + f""",
 t AS (SELECT {_ID}, annotation_id, CASE WHEN entities IS NOT NULL THEN {texts('entities')} END AS tx FROM gold)
 SELECT a.annotation_id AS annotation_id_a, b.annotation_id AS annotation_id_b, {jaccard('a.tx', 'b.tx')} AS score
 FROM t a JOIN t b ON a.topic = b.topic AND a."partition" = b."partition" AND a."offset" = b."offset"
@@ -391,11 +391,11 @@ scores AS (
     FROM gt g JOIN pt p USING (topic, "partition", "offset")
 )"""
 
-MODEL_QUALITY_SCORES = _with(OUTPUTS, GOLD, _SCORES) + "\nSELECT * FROM scores"
+MODEL_QUALITY_SCORES = with_ctes(OUTPUTS, GOLD, _SCORES) + "\nSELECT * FROM scores"
 
-LOW_SCORE_FILTER = _with(OUTPUTS, GOLD, _SCORES) + "\nSELECT * FROM scores WHERE score IS NULL OR score <= 0.5"
+LOW_SCORE_FILTER = with_ctes(OUTPUTS, GOLD, _SCORES) + "\nSELECT * FROM scores WHERE score IS NULL OR score <= 0.5"
 
-EXTRACTION_QUALITY_GATE = _with(GOLD) + f""",
+EXTRACTION_QUALITY_GATE = with_ctes(GOLD) + f""",
 t AS (
     SELECT annotation_id,
            CASE WHEN entities IS NOT NULL THEN {texts('entities')} END AS gtx,
@@ -405,7 +405,7 @@ t AS (
 s AS (SELECT annotation_id, {jaccard('gtx', texts('pl'))} AS score FROM t)
 SELECT annotation_id, score, coalesce(score > 0.5, false) AS passed FROM s"""
 
-PER_CATEGORY_PRECISION_RECALL = _with(OUTPUTS, GOLD) + f""",
+PER_CATEGORY_PRECISION_RECALL = with_ctes(OUTPUTS, GOLD) + f""",
 both_sides AS (
     SELECT g.topic, g."partition", g."offset", g.entities, c.ner
     FROM current_gold g JOIN chosen c USING (topic, "partition", "offset") WHERE c.ner IS NOT NULL
@@ -429,7 +429,7 @@ pr AS (
 )
 SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1 FROM pr"""
 
-MODEL_RULE_AGREEMENT = _with(MESSAGES, OUTPUTS) + f""",
+MODEL_RULE_AGREEMENT = with_ctes(MESSAGES, OUTPUTS) + f""",
 rt AS (SELECT {_ID}, {rule_list('text')} AS rl FROM dreq),
 j AS (
     SELECT c.topic, c."partition", c."offset", {texts('c.ner')} AS m,
@@ -441,7 +441,7 @@ SELECT {_ID}, {jaccard('m', 'r')} AS score,
        CAST(len(list_filter(r, lambda x: NOT list_contains(m, x))) AS INTEGER) AS rule_only
 FROM j"""
 
-GOLD_ANNOTATION_UPSERT = _with(GOLD) + f"""
+GOLD_ANNOTATION_UPSERT = with_ctes(GOLD) + f"""
 SELECT {_ID}, annotation_id, annotator, annotated_at, entities FROM current_gold"""
 
 _PROGRESS = """
@@ -481,18 +481,18 @@ ends AS (
     WHERE p.value IS NOT NULL
 )"""
 
-PROGRESS_REPORT = _with(_PROGRESS) + """
+PROGRESS_REPORT = with_ctes(_PROGRESS) + """
 SELECT query_id, run_id, name, batch_id, num_input_rows, input_rows_per_second, processed_rows_per_second FROM dp"""
 
-THROUGHPUT_PER_RUN = _with(_PROGRESS) + """
+THROUGHPUT_PER_RUN = with_ctes(_PROGRESS) + """
 SELECT query_id, run_id, any_value(name) AS name, count(*) AS batches, sum(num_input_rows) AS rows,
        min(batch_id) AS first_batch, max(batch_id) AS last_batch, avg(processed_rows_per_second) AS mean_processed_rate
 FROM dp GROUP BY query_id, run_id"""
 
-OFFSET_REPORT = _with(_PROGRESS) + """
+OFFSET_REPORT = with_ctes(_PROGRESS) + """
 SELECT query_id, run_id, batch_id, topic, "partition", end_offset FROM ends"""
 
-CONSUMER_LAG = _with(_PROGRESS) + f""",
+CONSUMER_LAG = with_ctes(_PROGRESS) + f""",
 le AS (SELECT topic, "partition", max("offset") + 1 AS log_end_offset FROM request_messages GROUP BY ALL),
 c AS (
     SELECT topic, "partition", query_id, end_offset FROM ends
@@ -502,6 +502,73 @@ SELECT le.topic, le."partition", c.query_id, c.end_offset AS committed_offset, l
        le.log_end_offset - c.end_offset AS lag
 FROM le LEFT JOIN c USING (topic, "partition")"""
 
+KEYED_RESULTS = f"""
+kr AS (
+    SELECT key_text AS key, uuid, lang, {REQUEST_ERROR} AS err,
+           CASE WHEN {REQUEST_ERROR} IS NULL THEN {rule_list('text')} END AS raw
+    FROM req
+),
+kd AS (SELECT *, {dedup('raw')} AS ner FROM kr)"""
+
+STREAM_WINDOW_THROUGHPUT = """
+SELECT make_timestamp((epoch_us("timestamp") // 60000000) * 60000000) AS window_start,
+       make_timestamp((epoch_us("timestamp") // 60000000) * 60000000 + 60000000) AS window_end,
+       count(*) AS messages, count(*) FILTER (WHERE key IS NULL) AS keyless
+FROM request_messages GROUP BY 1, 2"""
+
+STREAM_ENTITY_WINDOW_COUNTS = with_ctes(OUTPUTS) + f""",
+d AS (SELECT received_at, {dedup('ner')} AS dner FROM inf),
+m AS (SELECT received_at, unnest(dner) AS x FROM d)
+SELECT make_timestamp((epoch_us(received_at) // 3600000000) * 3600000000) AS window_start,
+       x.category AS category, count(*) AS mentions
+FROM m GROUP BY 1, 2"""
+
+STREAM_ERROR_RATE_ALERTS = with_ctes(OUTPUTS) + """,
+w AS (
+    SELECT make_timestamp((epoch_us(received_at) // 300000000) * 300000000) AS window_start,
+           count(*) FILTER (WHERE NOT malformed) AS responses,
+           count(*) FILTER (WHERE error_message IS NOT NULL) AS errors
+    FROM inf GROUP BY 1
+)
+SELECT window_start, responses, errors, errors / responses AS error_rate
+FROM w WHERE responses > 0 AND errors / responses > 0.2"""
+
+STREAM_UUID_DEDUP = with_ctes(MESSAGES) + f"""
+SELECT uuid, {_ID}, key_text AS key, text, lang FROM req WHERE uuid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY "timestamp", "partition", "offset") = 1"""
+
+STREAM_VALIDATION_QUARANTINE = with_ctes(MESSAGES) + f"""
+SELECT {_ID}, {REQUEST_STATUS} AS status, v AS value FROM req WHERE {REQUEST_STATUS} <> 'ok'"""
+
+CONVERSATION_ENTITY_EXTRACTION = f"""
+WITH l AS (SELECT conv_id, turn, role, {rule_list('text')} AS raw FROM conversations),
+d AS (SELECT conv_id, turn, role, {dedup('raw')} AS ner FROM l)
+SELECT conv_id, turn, role, CAST(p AS INTEGER) AS position, m.entity AS entity, m.category AS category
+FROM (SELECT conv_id, turn, role, unnest(ner) AS m, generate_subscripts(ner, 1) - 1 AS p FROM d)"""
+
+
+def ingested_lines(carry: str) -> str:
+    """Request lines cleaned of one trailing CR and a leading BOM, blank ones dropped, decoded."""
+    return f"""
+WITH c AS (
+    SELECT {carry}, regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', '') AS value FROM request_lines
+),
+k AS (
+    SELECT *, coalesce(json_valid(value), false)
+              AND (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT' AS ok
+    FROM c WHERE NOT regexp_full_match(value, '[\\s\\x{{000B}}\\x{{0085}}\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]*')
+)
+SELECT {carry}, {{key}}value,
+       json_extract_string(CASE WHEN ok THEN value END, '$.uuid') AS uuid,
+       json_extract_string(CASE WHEN ok THEN value END, '$.text') AS text,
+       json_extract_string(CASE WHEN ok THEN value END, '$.lang') AS lang,
+       NOT ok AS malformed
+FROM k"""
+
+
+JSONL_REQUEST_INGEST = ingested_lines("file_name, line_no").replace("{key}", "CAST(NULL AS BLOB) AS key, ")
+
+
 # Exact answers keyed by job name.
 ORACLES = {
     "envelope_cast": ENVELOPE_CAST,
@@ -551,6 +618,13 @@ ORACLES = {
     "throughput_per_run": THROUGHPUT_PER_RUN,
     "offset_report": OFFSET_REPORT,
     "consumer_lag": CONSUMER_LAG,
+    "stream_window_throughput": STREAM_WINDOW_THROUGHPUT,
+    "stream_entity_window_counts": STREAM_ENTITY_WINDOW_COUNTS,
+    "stream_error_rate_alerts": STREAM_ERROR_RATE_ALERTS,
+    "stream_uuid_dedup": STREAM_UUID_DEDUP,
+    "stream_validation_quarantine": STREAM_VALIDATION_QUARANTINE,
+    "conversation_entity_extraction": CONVERSATION_ENTITY_EXTRACTION,
+    "jsonl_request_ingest": JSONL_REQUEST_INGEST,
 }
 
 
