@@ -21,7 +21,7 @@ def distinct_annotations(gold: DataFrame) -> DataFrame:
 def current_annotations(gold: DataFrame) -> DataFrame:
     """The latest non-pending annotation per message, ties to the larger annotation_id."""
     rows = distinct_annotations(gold).where(F.col("entities").isNotNull())
-    record = F.struct("annotation_id", "annotator", "annotated_at", "entities")
+    record = F.struct("annotation_id", "annotator", "annotated_at", "entities", "text")
     return (
         rows.groupBy(*MESSAGE_ID)
         .agg(F.max_by(record, F.struct("annotated_at", "annotation_id")).alias("_g"))

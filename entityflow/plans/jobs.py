@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from entityflow.context import new_work_dir, work_root
 from entityflow.operators import (
     aliases,
+    learning,
     extraction,
     gazetteer as gz,
     mentions,
@@ -366,3 +367,38 @@ def jsonl_request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = new_work_dir(spark, "ingested-topic")
     request_files.append_requests_to_topic(ingested, topic)
     return ingested
+
+
+# Learned models
+
+
+def _training_split(gold: DataFrame, held_out: bool = False) -> DataFrame:
+    """Current annotations of messages with even offsets (training) or odd offsets (held out)."""
+    current = quality.current_annotations(gold)
+    return current.where((F.col("offset") % 2 == 1) if held_out else (F.col("offset") % 2 == 0))
+
+
+def learned_entity_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the tagger on the training split, save it, and tag every distinct message text."""
+    keys = ["topic", "partition", "offset"]
+    model = learning.train_tagger(_training_split(_gold(spark, tables_dir)), keys)
+    path = new_work_dir(spark, "tagger")
+    model.save(spark, path)
+    saved = learning.NaiveBayes.load(spark, path)
+    texts = msg.distinct_messages(
+        msg.decode_requests(_messages(spark, tables_dir)).where(F.col("text").isNotNull()).select(*keys, "text")
+    )
+    return learning.tag_texts(saved, texts, keys)
+
+
+def entity_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn entity labels from the training split and label every text the model found."""
+    train = _training_split(_gold(spark, tables_dir)).select(
+        "topic", "partition", "offset", F.posexplode("entities").alias("pos", "g")
+    )
+    pairs = train.select(
+        F.struct("topic", "partition", "offset", "pos").alias("id"),
+        F.col("g.entity").alias("entity"), F.col("g.category").alias("category"),
+    )
+    model = learning.train_surface_classifier(pairs)
+    return learning.classify_surfaces(model, mentions.chosen_mentions(_outputs(spark, tables_dir)))
