@@ -59,3 +59,33 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Needed before any Python UDF from the package runs on executors that do
+    not have it installed. The archive is written next to the session's work
+    folder when that is a local path, else to a driver temporary folder, and
+    Spark distributes it to executors.
+    """
+    import os
+    import zipfile
+
+    import entityflow
+
+    conf_key = "spark.entityflow.shipped"
+    if spark.conf.get(conf_key, "false") == "true":
+        return
+    package = os.path.dirname(os.path.abspath(entityflow.__file__))
+    root = work_root(spark)
+    folder = root if "://" not in root else tempfile.mkdtemp(prefix="entityflow-")
+    archive = os.path.join(folder, f"entityflow-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(conf_key, "true")

@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityflow.context import new_work_dir, work_root
+from entityflow.context import new_work_dir, ship_package, spread, work_root
 from entityflow.operators import (
     aliases,
     learning,
@@ -22,6 +22,7 @@ from entityflow.operators import (
     mentions,
     merges,
     messages as msg,
+    model,
     progress,
     quality,
     responses,
@@ -378,13 +379,18 @@ def _training_split(gold: DataFrame, held_out: bool = False) -> DataFrame:
     return current.where((F.col("offset") % 2 == 1) if held_out else (F.col("offset") % 2 == 0))
 
 
+def train_and_save_tagger(spark: SparkSession, tables_dir: str) -> str:
+    """Train the tagger on the training split of the gold annotations and save it; returns its path."""
+    model = learning.train_tagger(_training_split(_gold(spark, tables_dir)), ["topic", "partition", "offset"])
+    path = new_work_dir(spark, "tagger")
+    model.save(spark, path)
+    return path
+
+
 def learned_entity_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the tagger on the training split, save it, and tag every distinct message text."""
     keys = ["topic", "partition", "offset"]
-    model = learning.train_tagger(_training_split(_gold(spark, tables_dir)), keys)
-    path = new_work_dir(spark, "tagger")
-    model.save(spark, path)
-    saved = learning.NaiveBayes.load(spark, path)
+    saved = learning.NaiveBayes.load(spark, train_and_save_tagger(spark, tables_dir))
     texts = msg.distinct_messages(
         msg.decode_requests(_messages(spark, tables_dir)).where(F.col("text").isNotNull()).select(*keys, "text")
     )
@@ -402,3 +408,15 @@ def entity_category_classifier(spark: SparkSession, tables_dir: str) -> DataFram
     )
     model = learning.train_surface_classifier(pairs)
     return learning.classify_surfaces(model, mentions.chosen_mentions(_outputs(spark, tables_dir)))
+
+
+def model_entity_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the saved tagger as a per-text model on every distinct request, with errors and timing."""
+    path = train_and_save_tagger(spark, tables_dir)
+    ship_package(spark)
+    decoded = msg.distinct_messages(
+        msg.decode_requests(_messages(spark, tables_dir)).select(
+            "topic", "partition", "offset", "key", "uuid", "text", "lang", "malformed"
+        )
+    )
+    return model.model_entity_extract(spread(decoded), model.TaggerLoader(path))

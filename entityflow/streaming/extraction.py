@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from entityflow.functions import as_text, dedup_entities, encode_result, parse_request, result_struct
 from entityflow.operators.extraction import ROWS_PER_TASK, keyed_results, sized_batch
+from entityflow.operators.model import model_entity_extract
 from entityflow.operators.messages import OK, request_status
 
 QUERY_NAME = "process"
@@ -26,19 +28,36 @@ class Sink(Protocol):
     def write(self, batch: DataFrame, batch_id: int) -> None: ...
 
 
-def process_batch(batch: DataFrame, sink: Sink, batch_id: int, rows_per_task: int = ROWS_PER_TASK) -> None:
+def model_keyed_results(messages: DataFrame, loader) -> DataFrame:
+    """``key, value`` results from a per-text model (see :mod:`entityflow.operators.model`), with timing."""
+    decoded = messages.select(
+        as_text(F.col("key")).alias("key"), parse_request(as_text(F.col("value"))).alias("_r")
+    ).select("key", "_r.*")
+    inferred = model_entity_extract(decoded, loader).withColumn("ner", dedup_entities(F.col("ner")))
+    record = result_struct(
+        F.col("ner"), F.col("ts_start"), F.col("ts_end"), F.col("process_time"),
+        F.col("uuid"), F.col("lang"), F.col("error_message"),
+    )
+    return inferred.select("key", encode_result(record).alias("value"))
+
+
+def process_batch(
+    batch: DataFrame, sink: Sink, batch_id: int, rows_per_task: int = ROWS_PER_TASK, loader=None
+) -> None:
     """Extract one micro-batch and write its ``key, value`` results to ``sink``.
 
-    The batch is cached for its count and its extraction and released
-    afterwards, whatever happens.
+    The offline rules extract by default; with a model ``loader`` each text
+    goes through that model instead. The batch is cached for its count and
+    its extraction and released afterwards, whatever happens.
     """
     with sized_batch(batch.select("key", "value"), rows_per_task) as sized:
-        sink.write(keyed_results(sized), batch_id)
+        results = keyed_results(sized) if loader is None else model_keyed_results(sized, loader)
+        sink.write(results, batch_id)
 
 
-def batch_processor(sink: Sink, rows_per_task: int = ROWS_PER_TASK) -> Callable[[DataFrame, int], None]:
+def batch_processor(sink: Sink, rows_per_task: int = ROWS_PER_TASK, loader=None) -> Callable[[DataFrame, int], None]:
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, sink, batch_id, rows_per_task)
+        process_batch(batch, sink, batch_id, rows_per_task, loader)
 
     return run
 
