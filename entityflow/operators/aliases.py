@@ -40,17 +40,18 @@ def alias_links(nodes: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
     Label propagation: each round a vertex takes the smallest label among
-    itself and its neighbours, until no label changes. Each round is
+    itself and its neighbours, until no label changes (at most the graph's
+    diameter plus one rounds; for alias stars that is three). Each round is
     checkpointed into the session's checkpoint folder, so lineage stays short
     and a lost executor recomputes at most one round. Minima combine
     map-side, so a vertex with many links is never gathered in one task.
     """
     labels = vertices.select(F.col("v"), F.col("v").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offers = edges.join(labels, edges["src"] == labels["v"]).select(
             F.col("dst").alias("v"), F.col("label")
         )

@@ -63,9 +63,12 @@ def extraction_results(decoded: DataFrame) -> DataFrame:
     success without entities. The language tag never changes extraction.
     """
     error = request_error(F.col("malformed"), F.col("text"))
-    return decoded.withColumn("error_message", error).withColumn(
-        "ner", F.when(F.col("error_message").isNull(), dedup_entities(rule_mentions(F.col("text"))))
+    # The mention list gets its own column: dedup reads it several times, and
+    # an inline extraction would be repeated for each read.
+    with_mentions = decoded.withColumn("error_message", error).withColumn(
+        "_mentions", F.when(F.col("error_message").isNull(), rule_mentions(F.col("text")))
     )
+    return with_mentions.withColumn("ner", dedup_entities(F.col("_mentions"))).drop("_mentions")
 
 
 def result_value(ner: Column, uuid: Column, lang: Column, error_message: Column) -> Column:
@@ -130,7 +133,7 @@ def sized_batch(batch: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Iterato
 def conversation_entity_extraction(conversations: DataFrame) -> DataFrame:
     """Deduplicated rule mentions of every conversation turn; repeated turns stay repeated."""
     turns = spread(conversations.select("conv_id", "turn", "role", "text"))
-    lists = turns.select(
-        "conv_id", "turn", "role", dedup_entities(rule_mentions(F.col("text"))).alias("ner")
+    lists = turns.select("conv_id", "turn", "role", rule_mentions(F.col("text")).alias("raw")).select(
+        "conv_id", "turn", "role", dedup_entities(F.col("raw")).alias("ner")
     )
     return flatten_mentions(lists)

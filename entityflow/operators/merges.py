@@ -8,8 +8,6 @@ newest complete version is the table.
 
 from __future__ import annotations
 
-from typing import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,26 +82,6 @@ def uuid_order() -> Column:
     return F.struct("message_timestamp", "output_id")
 
 
-def merge_results_by_uuid(table: VersionedTable, rows: DataFrame, batch_bounds: Iterable) -> DataFrame:
-    """Merge result rows into ``table`` by uuid, one batch of ``received_at`` range at a time.
-
-    ``batch_bounds`` is an increasing sequence of instants; batch ``i`` holds
-    rows received in ``[bounds[i-1], bounds[i])``, with open ends first and last.
-    """
-    bounds = list(batch_bounds)
-    edges = [None, *bounds, None]
-    result = None
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("received_at") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("received_at") < F.lit(hi))
-        batch = rows.where(cond).drop("received_at")
-        result = table.merge(batch, ["uuid"], uuid_order())
-    return result
-
-
 def gold_annotation_upsert(gold: DataFrame) -> DataFrame:
     """The current annotation per message (latest annotated_at, ties to larger id), pending ones skipped."""
     return current_annotations(gold).select(

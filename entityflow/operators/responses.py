@@ -12,6 +12,7 @@ from entityflow.functions import (
     parse_inference,
     result_struct,
 )
+from entityflow.context import spread
 from entityflow.operators.messages import decode_requests, distinct_messages
 from entityflow.schemas import INFERENCE_SCHEMA, MESSAGE_ID
 
@@ -19,8 +20,12 @@ INFERENCE_FIELDS = [f.name for f in INFERENCE_SCHEMA.fields]
 
 
 def decode_outputs(outputs: DataFrame, *extra: str) -> DataFrame:
-    """``output_id``, any ``extra`` columns, the inference record fields and ``malformed``."""
-    return outputs.select(
+    """``output_id``, any ``extra`` columns, the inference record fields and ``malformed``.
+
+    A response table read as fewer partitions than the session's parallelism
+    is spread first, so JSON decoding and list work use every core.
+    """
+    return spread(outputs.select("output_id", *extra, "body")).select(
         "output_id", *extra, parse_inference(F.col("body")).alias("_i")
     ).select("output_id", *extra, *[f"_i.{n}" for n in INFERENCE_FIELDS], "_i.malformed")
 

@@ -8,7 +8,6 @@ what they wrote.
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -347,16 +346,26 @@ def result_latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def results_merge_by_uuid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge assembled results into a uuid-keyed table one received day at a time."""
+    """Merge assembled results into a uuid-keyed table one received day at a time.
+
+    The assembled rows are written once, partitioned by UTC day of receipt,
+    so each merge reads only its own day; each merge writes a complete new
+    version of the table.
+    """
     outputs = _outputs(spark, tables_dir)
     messages = _messages(spark, tables_dir)
     assembled = responses.result_assemble(outputs, messages)
-    rows = merges.uuid_result_rows(assembled, outputs, messages)
-    day = F.floor(F.unix_micros("received_at") / 86_400_000_000).alias("day")
-    days = sorted(r["day"] for r in outputs.select(day).distinct().collect() if r["day"] is not None)
-    bounds = [datetime.fromtimestamp(d * 86_400, tz=timezone.utc) for d in days[1:]]
+    rows = merges.uuid_result_rows(assembled, outputs, messages).withColumn(
+        "received_day", F.floor(F.unix_micros("received_at") / 86_400_000_000)
+    )
+    staged = _written(rows, "results-by-day", day="received_day")
+    days = sorted(r["received_day"] for r in staged.select("received_day").distinct().collect())
     table = merges.VersionedTable(spark, new_work_dir(spark, "results-by-uuid"))
-    return merges.merge_results_by_uuid(table, rows, bounds)
+    result = None
+    for day in days:
+        batch = staged.where(F.col("received_day") == day).drop("received_day", "received_at")
+        result = table.merge(batch, ["uuid"], merges.uuid_order())
+    return result
 
 
 # Request files

@@ -52,6 +52,20 @@ class ProgressRecorder(StreamingQueryListener):
             time.sleep(0.1)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The records held since the last flush."""
         with self._lock:
             rows = list(self._records)
         return spark.createDataFrame(rows, "logged_at timestamp, progress string")
+
+    def flush(self, spark: SparkSession, path: str) -> int:
+        """Append the held records to the progress table at ``path`` and forget them.
+
+        Call it periodically from the driver (for example between
+        ``awaitTermination`` timeouts) so a long-running stream keeps a
+        bounded number of records in memory. Returns the number written.
+        """
+        with self._lock:
+            rows, self._records = list(self._records), []
+        if rows:
+            spark.createDataFrame(rows, "logged_at timestamp, progress string").write.mode("append").parquet(path)
+        return len(rows)
