@@ -17,11 +17,14 @@ EMPTY_TEXT = "empty_text"
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Rows repeated by overlapping reads of the log are identical, so any copy
-    may stay. Project the columns a job needs before calling this: the
-    aggregation shuffles only what is left, and combines copies map-side.
+    Rows repeated by overlapping reads of the log are whole copies, and so are
+    any columns derived from them, so deduplicating whole rows keeps exactly
+    one row per message. That runs as a hash aggregation that combines copies
+    map-side (keeping "any copy per identity" would need a sort-based
+    aggregation over the string columns). Project the columns a job needs
+    before calling this: the exchange moves only what is left.
     """
-    return messages.dropDuplicates(MESSAGE_ID)
+    return messages.distinct()
 
 
 def envelope_cast(messages: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ PASS_THRESHOLD = 0.5
 
 
 def distinct_annotations(gold: DataFrame) -> DataFrame:
-    """One row per annotation_id; exported repeats are whole copies."""
-    return gold.dropDuplicates(["annotation_id"])
+    """One row per annotation_id; exported repeats are whole copies, so whole rows are deduplicated."""
+    return gold.distinct()
 
 
 def current_annotations(gold: DataFrame) -> DataFrame:

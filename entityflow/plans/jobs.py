@@ -330,7 +330,7 @@ def batch_offset_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_annotation_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all annotations into an empty gold table keyed by message."""
     table = merges.VersionedTable(spark, new_work_dir(spark, "gold"))
-    gold = _gold(spark, tables_dir).where(F.col("entities").isNotNull()).dropDuplicates(["annotation_id"])
+    gold = quality.distinct_annotations(_gold(spark, tables_dir)).where(F.col("entities").isNotNull())
     rows = gold.select(
         "topic", "partition", "offset", "annotation_id", "annotator", "annotated_at", "entities"
     )
