@@ -29,11 +29,15 @@ def flatten_mentions(df: DataFrame, ner: str = "ner", *, keep_empty: bool = Fals
     """One row per list element with its 0-based ``position``.
 
     With ``keep_empty`` a row whose list is null or empty still gives one row,
-    with null position, entity and category.
+    with null position, entity and category. The outer explode is used in
+    both cases: a plain explode makes the optimizer add a non-empty filter
+    that repeats the list expression below earlier projections.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
     others = [c for c in df.columns if c != ner]
-    return df.select(*others, explode(F.col(ner)).alias("position", "_m")).select(
+    flat = df.select(*others, F.posexplode_outer(F.col(ner)).alias("position", "_m"))
+    if not keep_empty:
+        flat = flat.where(F.col("position").isNotNull())
+    return flat.select(
         *others,
         F.col("position").cast("int").alias("position"),
         F.col("_m.entity").alias("entity"),

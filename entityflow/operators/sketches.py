@@ -60,7 +60,7 @@ def approx_top_entities(outputs: DataFrame, support: float = 0.01) -> DataFrame:
     count exceeds ``support`` of all mentions.
     """
     decoded = decode_outputs(outputs).where(~F.col("malformed"))
-    texts = decoded.select(F.explode("ner.entity").alias("entity")).where(F.col("entity").isNotNull())
+    texts = decoded.select(F.explode_outer("ner.entity").alias("entity")).where(F.col("entity").isNotNull())
     total = texts.select(F.count(F.lit(1))).scalar()
     counts = texts.groupBy("entity").agg(F.count(F.lit(1)).alias("est_mentions"))
     return counts.where(F.col("est_mentions") > total * F.lit(support))

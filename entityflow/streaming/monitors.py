@@ -83,7 +83,10 @@ def entity_window_counts(outputs: DataFrame, width: str = "1 hour", watermark: s
     lists = _watermarked(
         decoded.select("received_at", F.col("_i.ner").alias("ner")), "received_at", watermark
     ).select("received_at", dedup_entities(F.col("ner")).alias("ner"))
-    mentions = lists.select("received_at", F.explode("ner.category").alias("category"))
+    # Outer explode: a plain one would add a filter that repeats the dedup below this projection.
+    mentions = lists.select("received_at", F.posexplode_outer("ner.category").alias("pos", "category")).where(
+        F.col("pos").isNotNull()
+    )
     return mentions.groupBy(F.window("received_at", width).alias("w"), "category").agg(
         F.count(F.lit(1)).alias("mentions")
     ).select(F.col("w.start").alias("window_start"), "category", "mentions")
