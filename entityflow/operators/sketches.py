@@ -46,7 +46,8 @@ def approx_process_time_quantiles(outputs: DataFrame, accuracy: int = QUANTILE_A
 def approx_text_length_quantiles(messages: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """p50, p99 and p99.9 of text length in code points per raw language tag."""
     q = F.percentile_approx("chars", [0.5, 0.99, 0.999], accuracy)
-    return text_lengths(messages).groupBy("lang").agg(q.alias("q")).select(
+    grouped = text_lengths(messages).groupBy("lang").agg(q.alias("q"), F.count("chars").alias("n"))
+    return grouped.where(F.col("n") > 0).select(
         "lang", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99"), F.col("q")[2].alias("p999")
     )
 

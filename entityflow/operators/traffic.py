@@ -31,14 +31,19 @@ def request_validation_daily(validated: DataFrame) -> DataFrame:
 
 
 def duplicate_uuid_report(messages: DataFrame) -> DataFrame:
-    """Request uuids sent in two or more messages, with their distinct texts and first time."""
+    """Request uuids sent in two or more messages, with their distinct texts and first time.
+
+    Messages without a uuid form one group whose ``count(uuid)`` is 0, so the
+    final filter drops it; filtering on the uuid earlier would be pushed below
+    the decoding and parse every value twice.
+    """
     decoded = distinct_messages(
         decode_requests(messages, "timestamp").select(*MESSAGE_ID, "uuid", "text", "timestamp")
-    ).where(F.col("uuid").isNotNull())
+    )
     return (
         decoded.groupBy("uuid")
         .agg(
-            F.count(F.lit(1)).alias("messages"),
+            F.count("uuid").alias("messages"),
             F.count_distinct("text").alias("distinct_texts"),
             F.min("timestamp").alias("first_timestamp"),
         )
@@ -161,21 +166,27 @@ def hourly_request_volume(messages: DataFrame) -> DataFrame:
 
 
 def text_lengths(messages: DataFrame) -> DataFrame:
-    """Identity, raw ``lang`` and text length in code points of each distinct message with text."""
-    decoded = decode_requests(messages).where(F.col("text").isNotNull())
+    """Identity, raw ``lang`` and text length in code points of each distinct message.
+
+    ``chars`` is null when the text is; aggregates over it skip those rows, and
+    callers drop groups without any text by an aggregate count. (A filter on
+    the text here would be pushed below the decoding and parse values twice.)
+    """
+    decoded = decode_requests(messages)
     return distinct_messages(
         decoded.select(*MESSAGE_ID, "lang", F.char_length("text").cast("bigint").alias("chars"))
     )
 
 
 def text_length_by_lang(messages: DataFrame) -> DataFrame:
-    """Exact text length statistics per raw language tag."""
-    return text_lengths(messages).groupBy("lang").agg(
-        F.count(F.lit(1)).alias("messages"),
+    """Exact text length statistics per raw language tag, over messages with text."""
+    stats = text_lengths(messages).groupBy("lang").agg(
+        F.count("chars").alias("messages"),
         F.min("chars").alias("min_chars"),
         F.max("chars").alias("max_chars"),
         F.avg("chars").alias("mean_chars"),
     )
+    return stats.where(F.col("messages") > 0)
 
 
 def model_output_coverage(messages: DataFrame, outputs: DataFrame) -> DataFrame:

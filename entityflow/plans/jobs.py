@@ -400,9 +400,8 @@ def learned_entity_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the tagger on the training split, save it, and tag every distinct message text."""
     keys = ["topic", "partition", "offset"]
     saved = learning.NaiveBayes.load(spark, train_and_save_tagger(spark, tables_dir))
-    texts = msg.distinct_messages(
-        msg.decode_requests(_messages(spark, tables_dir)).where(F.col("text").isNotNull()).select(*keys, "text")
-    )
+    # Null texts yield no candidates; no filter, which would re-parse every value.
+    texts = msg.distinct_messages(msg.decode_requests(_messages(spark, tables_dir)).select(*keys, "text"))
     return learning.tag_texts(saved, texts, keys)
 
 

@@ -122,9 +122,11 @@ def first_request_per_uuid(messages: DataFrame) -> DataFrame:
         *MESSAGE_ID, "timestamp",
         F.col("key").cast("string").alias("key"),
         parse_request(F.col("value").cast("string")).alias("_r"),
-    ).where(F.col("_r.uuid").isNotNull())
+    )
     record = F.struct(*MESSAGE_ID, "key", F.col("_r.text").alias("text"), F.col("_r.lang").alias("lang"))
     order = F.struct("timestamp", "partition", "offset")
+    # Requests without a uuid form one group with a zero count and are dropped
+    # after the aggregation, so the decoding is not repeated in a pushed filter.
     return decoded.groupBy(F.col("_r.uuid").alias("uuid")).agg(
-        F.min_by(record, order).alias("_m")
-    ).select("uuid", "_m.*")
+        F.min_by(record, order).alias("_m"), F.count(F.col("_r.uuid")).alias("_n")
+    ).where(F.col("_n") > 0).select("uuid", "_m.*")
