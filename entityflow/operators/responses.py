@@ -51,12 +51,17 @@ def chosen_responses(outputs: DataFrame) -> DataFrame:
     map-side, so a message answered many times never gathers its outputs in
     one place. Columns: identity, ``output_id, received_at`` and the record.
     """
-    decoded = decode_outputs(outputs, *MESSAGE_ID, "received_at").where(~F.col("malformed"))
+    decoded = decode_outputs(outputs, *MESSAGE_ID, "received_at")
+    usable = ~F.col("malformed")
     record = F.struct("output_id", "received_at", *INFERENCE_FIELDS)
-    order = F.struct("received_at", "output_id")
+    # A usable body outranks every unusable one, and messages without any are
+    # dropped after the aggregation: a filter before it would be pushed below
+    # the decoding and parse every body twice.
+    order = F.struct(usable.alias("usable"), "received_at", "output_id")
     return (
         decoded.groupBy(*MESSAGE_ID)
-        .agg(F.max_by(record, order).alias("_c"))
+        .agg(F.max_by(record, order).alias("_c"), F.bool_or(usable).alias("_usable"))
+        .where(F.col("_usable"))
         .select(*MESSAGE_ID, "_c.*")
     )
 

@@ -36,9 +36,13 @@ def approx_distinct_keys_per_day(messages: DataFrame, rsd: float = DISTINCT_RSD)
 
 def approx_process_time_quantiles(outputs: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """p50, p90 and p99 of model call time per worker; each an actual input value."""
-    timed = decode_outputs(outputs, "worker").where(F.col("process_time").isNotNull())
+    # The sketch skips null times; workers with none are dropped after the
+    # aggregation, as a filter before it would re-parse every body.
     q = F.percentile_approx("process_time", [0.5, 0.9, 0.99], accuracy)
-    return timed.groupBy("worker").agg(q.alias("q")).select(
+    grouped = decode_outputs(outputs, "worker").groupBy("worker").agg(
+        q.alias("q"), F.count("process_time").alias("n")
+    )
+    return grouped.where(F.col("n") > 0).select(
         "worker", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
 
@@ -60,8 +64,10 @@ def approx_top_entities(outputs: DataFrame, support: float = 0.01) -> DataFrame:
     returned counts carry no error at all. Texts are returned when their
     count exceeds ``support`` of all mentions.
     """
-    decoded = decode_outputs(outputs).where(~F.col("malformed"))
-    texts = decoded.select(F.explode_outer("ner.entity").alias("entity")).where(F.col("entity").isNotNull())
+    # Unusable bodies have a null list, which yields only a null text.
+    texts = decode_outputs(outputs).select(F.explode_outer("ner.entity").alias("entity")).where(
+        F.col("entity").isNotNull()
+    )
     total = texts.select(F.count(F.lit(1))).scalar()
     counts = texts.groupBy("entity").agg(F.count(F.lit(1)).alias("est_mentions"))
     return counts.where(F.col("est_mentions") > total * F.lit(support))

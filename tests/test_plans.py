@@ -37,3 +37,18 @@ def test_top_k_is_cut_before_the_shuffle(spark):
 def test_chosen_response_is_an_aggregate_not_a_window(spark):
     plan = _plan(jobs.entity_mention_counts(spark, data_dir("sf0.001")))
     assert "max_by" in plan and "Window" not in plan
+
+
+def test_request_and_response_bodies_are_parsed_once(spark):
+    folder = data_dir("sf0.001")
+    for job in (
+        jobs.entity_mention_counts,
+        jobs.approx_top_entities,
+        jobs.approx_process_time_quantiles,
+        jobs.text_length_by_lang,
+        jobs.duplicate_uuid_report,
+        jobs.error_rate_by_lang,
+    ):
+        plan = _plan(job(spark, folder))
+        parsing_filters = [line for line in plan.split("\n") if "Filter" in line and "from_json" in line]
+        assert not parsing_filters, (job.__name__, parsing_filters[0][:200])
