@@ -106,25 +106,16 @@ def sampled_quality_estimate(
     )
 
 
-def per_category_precision_recall(gold: DataFrame, outputs: DataFrame) -> DataFrame:
-    """tp, fp, fn, precision, recall and F1 of (entity, category) pairs per category.
+def pair_scores_by_category(gold_pairs: DataFrame, predicted_pairs: DataFrame) -> DataFrame:
+    """tp, fp, fn, precision, recall and F1 per category from two sets of ``identity, entity, category`` rows.
 
-    Gold and predicted pairs of each message are tagged, unioned and grouped
-    by message and pair, which needs no join of the two lists.
+    Both sides are tagged, unioned and grouped by message and pair, which
+    needs no join of the two; a pair repeated within a message counts once.
     """
-    current = current_annotations(gold).select(*MESSAGE_ID, "entities")
-    chosen = chosen_responses(outputs).where(F.col("ner").isNotNull()).select(*MESSAGE_ID, "ner")
-    scored = current.join(chosen.select(*MESSAGE_ID), MESSAGE_ID, "left_semi")
-    answered = chosen.join(current.select(*MESSAGE_ID), MESSAGE_ID, "left_semi")
-    g = scored.select(*MESSAGE_ID, F.explode("entities").alias("p"), F.lit(1).alias("in_gold"), F.lit(0).alias("in_pred"))
-    p = answered.select(*MESSAGE_ID, F.explode("ner").alias("p"), F.lit(0).alias("in_gold"), F.lit(1).alias("in_pred"))
-    pairs = g.unionByName(p).select(
-        *MESSAGE_ID, F.col("p.entity").alias("entity"), F.col("p.category").alias("category"),
-        "in_gold", "in_pred",
-    )
-    per_pair = pairs.groupBy(*MESSAGE_ID, "entity", "category").agg(
-        F.max("in_gold").alias("g"), F.max("in_pred").alias("pr")
-    )
+    cols = [*MESSAGE_ID, "entity", "category"]
+    g = gold_pairs.select(*cols, F.lit(1).alias("in_gold"), F.lit(0).alias("in_pred"))
+    p = predicted_pairs.select(*cols, F.lit(0).alias("in_gold"), F.lit(1).alias("in_pred"))
+    per_pair = g.unionByName(p).groupBy(*cols).agg(F.max("in_gold").alias("g"), F.max("in_pred").alias("pr"))
     counts = per_pair.groupBy("category").agg(
         F.count_if((F.col("g") == 1) & (F.col("pr") == 1)).alias("tp"),
         F.count_if((F.col("g") == 0) & (F.col("pr") == 1)).alias("fp"),
@@ -140,6 +131,36 @@ def per_category_precision_recall(gold: DataFrame, outputs: DataFrame) -> DataFr
     return with_pr.withColumn("f1", f1)
 
 
+def _pairs(lists: DataFrame, column: str) -> DataFrame:
+    return lists.select(*MESSAGE_ID, F.explode(column).alias("p")).select(
+        *MESSAGE_ID, F.col("p.entity").alias("entity"), F.col("p.category").alias("category")
+    )
+
+
+def per_category_precision_recall(gold: DataFrame, outputs: DataFrame) -> DataFrame:
+    """tp, fp, fn, precision, recall and F1 of (entity, category) pairs per category.
+
+    Only messages both annotated and answered are scored.
+    """
+    current = current_annotations(gold).select(*MESSAGE_ID, "entities")
+    chosen = chosen_responses(outputs).where(F.col("ner").isNotNull()).select(*MESSAGE_ID, "ner")
+    scored = current.join(chosen.select(*MESSAGE_ID), MESSAGE_ID, "left_semi")
+    answered = chosen.join(current.select(*MESSAGE_ID), MESSAGE_ID, "left_semi")
+    return pair_scores_by_category(_pairs(scored, "entities"), _pairs(answered, "ner"))
+
+
+def tagger_quality_by_category(held_out: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Per-label pair scores of a tagger on held-out annotations.
+
+    ``held_out`` holds the current annotation (``identity, entities``) of each
+    held-out message; ``tagged`` holds the tagger's ``identity, entity,
+    category`` rows for any messages. Every held-out message counts, so one
+    the tagger found nothing in contributes only misses.
+    """
+    predicted = tagged.join(held_out.select(*MESSAGE_ID), MESSAGE_ID, "left_semi")
+    return pair_scores_by_category(_pairs(held_out, "entities"), predicted)
+
+
 def model_rule_agreement(outputs: DataFrame, messages: DataFrame) -> DataFrame:
     """Per answered message: Jaccard of the model's and the rules' entity texts, and one-sided counts."""
     chosen = chosen_responses(outputs).where(F.col("ner").isNotNull()).select(

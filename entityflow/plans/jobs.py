@@ -28,6 +28,7 @@ from entityflow.operators import (
     sketches,
     traffic,
 )
+from entityflow.schemas import MESSAGE_ID
 from entityflow.sources import request_files, tables
 
 log = logging.getLogger(__name__)
@@ -405,6 +406,17 @@ def learned_entity_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learning.tag_texts(saved, texts, keys)
 
 
+def tagger_quality_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-label precision, recall and F1 of the learned tagger on the held-out annotations.
+
+    The tagger is trained on the training split only, so these figures track
+    how well it generalises between retrainings.
+    """
+    held_out = _training_split(_gold(spark, tables_dir), held_out=True).select(*MESSAGE_ID, "entities")
+    tagged = learned_entity_tagger(spark, tables_dir).select(*MESSAGE_ID, "entity", "category")
+    return quality.tagger_quality_by_category(held_out, tagged)
+
+
 def entity_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn entity labels from the training split and label every text the model found."""
     train = _training_split(_gold(spark, tables_dir)).select(

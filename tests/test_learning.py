@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from entityflow.functions import entity_texts, jaccard
 from entityflow.operators import model as model_backend
+from entityflow.operators import quality
 from entityflow.operators.messages import decode_requests
 from entityflow.operators.quality import current_annotations
 from entityflow.plans import jobs
@@ -112,3 +113,58 @@ def test_rule_jobs_run_without_python(spark, name):
     df = getattr(jobs, name)(spark, data_dir("sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in text
+
+
+def _brute_scores(gold_rows, predicted_rows):
+    """tp, fp, fn per category from (message, entity, category) tuples, counted in Python."""
+    gold, predicted = set(gold_rows), set(predicted_rows)
+    out = {}
+    for pair in gold | predicted:
+        c = out.setdefault(pair[2], [0, 0, 0])
+        c[0 if pair in gold and pair in predicted else 1 if pair in predicted else 2] += 1
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def test_pair_scores_match_a_brute_force_count(spark):
+    # Small hand-made rows: a repeated pair, null texts and labels, one-sided messages.
+    gold = [
+        ("t", 0, 1, "Ada", "PER"), ("t", 0, 1, "Ada", "PER"), ("t", 0, 1, "Paris", "LOC"),
+        ("t", 0, 2, None, "ORG"), ("t", 0, 2, "Acme", None), ("t", 1, 3, "Rome", "LOC"),
+    ]
+    predicted = [
+        ("t", 0, 1, "Ada", "PER"), ("t", 0, 1, "Paris", "ORG"), ("t", 0, 2, "Acme", None),
+        ("t", 0, 4, "Oslo", "LOC"), ("t", 0, 4, "Oslo", "LOC"),
+    ]
+    schema = "topic string, partition int, offset long, entity string, category string"
+    got = quality.pair_scores_by_category(
+        spark.createDataFrame(gold, schema), spark.createDataFrame(predicted, schema)
+    ).collect()
+    expected = _brute_scores(
+        [(g[:3], g[3], g[4]) for g in gold], [(p[:3], p[3], p[4]) for p in predicted]
+    )
+    assert {r["category"]: (r["tp"], r["fp"], r["fn"]) for r in got} == expected
+    for r in got:
+        if r["tp"] + r["fp"]:
+            assert r["precision"] == pytest.approx(r["tp"] / (r["tp"] + r["fp"]))
+        else:
+            assert r["precision"] is None
+
+
+def test_tagger_quality_counts_every_held_out_pair(spark):
+    folder = data_dir("sf0.01")
+    keys = ["topic", "partition", "offset"]
+    got = {r["category"]: (r["tp"], r["fp"], r["fn"]) for r in jobs.tagger_quality_by_category(spark, folder).collect()}
+    held = _split(spark, folder, True).select(*keys, "entities").collect()
+    held_ids = {(r["topic"], r["partition"], r["offset"]) for r in held}
+    gold = [
+        ((r["topic"], r["partition"], r["offset"]), e["entity"], e["category"])
+        for r in held for e in (r["entities"] or [])
+    ]
+    predicted = [
+        ((r["topic"], r["partition"], r["offset"]), r["entity"], r["category"])
+        for r in jobs.learned_entity_tagger(spark, folder).collect()
+        if (r["topic"], r["partition"], r["offset"]) in held_ids
+    ]
+    assert got == _brute_scores(gold, predicted)
+    tp = sum(v[0] for v in got.values())
+    assert tp / max(1, sum(v[0] + v[2] for v in got.values())) >= 0.5
