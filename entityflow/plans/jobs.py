@@ -296,6 +296,18 @@ def gazetteer_relabel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gz.gazetteer_relabel(rule_entity_extract(spark, tables_dir), normalized)
 
 
+def gazetteer_batch_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch extraction whose NAME mentions take their category from the cleaned gazetteer.
+
+    Same rows and columns as ``batch_entity_extraction``; the relabelling is
+    one left join on the mention text, broadcast only when the phrase list
+    passes its size check. The result is written once and read back.
+    """
+    normalized = gz.gazetteer_normalize(tables.gazetteer(spark, tables_dir))
+    flat = extraction.batch_entity_extraction(_messages(spark, tables_dir))
+    return _written(gz.gazetteer_relabel(flat, normalized), "gazetteer_entities")
+
+
 def gazetteer_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     normalized = gz.gazetteer_normalize(tables.gazetteer(spark, tables_dir))
     names = rule_entity_extract(spark, tables_dir).where(F.col("category") == gz.NAME)

@@ -238,7 +238,7 @@ l AS (SELECT {_ID}, {rule_list('text')} AS ner FROM dreq)
 SELECT {_ID}, CAST(p AS INTEGER) AS position, m.entity AS entity, m.category AS category
 FROM (SELECT {_ID}, unnest(ner) AS m, generate_subscripts(ner, 1) - 1 AS p FROM l)"""
 
-BATCH_ENTITY_EXTRACTION = with_ctes(MESSAGES) + f""",
+_BATCH_ROWS = f"""
 r AS (
     SELECT {_ID}, key_text AS key, uuid, lang, {REQUEST_ERROR} AS error_message,
            CASE WHEN {REQUEST_ERROR} IS NULL THEN {rule_list('text')} END AS raw
@@ -248,11 +248,16 @@ d AS (SELECT *, {dedup('raw')} AS ner FROM r),
 e AS (
     SELECT {_ID}, key, uuid, lang, error_message, unnest(ner) AS m, generate_subscripts(ner, 1) - 1 AS p
     FROM d WHERE len(ner) > 0
-)
-SELECT {_ID}, key, uuid, lang, CAST(p AS INTEGER) AS position, m.entity AS entity, m.category AS category, error_message
-FROM e
-UNION ALL
-SELECT {_ID}, key, uuid, lang, NULL, NULL, NULL, error_message FROM d WHERE ner IS NULL OR len(ner) = 0"""
+),
+batch_rows AS (
+    SELECT {_ID}, key, uuid, lang, CAST(p AS INTEGER) AS position, m.entity AS entity, m.category AS category,
+           error_message
+    FROM e
+    UNION ALL
+    SELECT {_ID}, key, uuid, lang, NULL, NULL, NULL, error_message FROM d WHERE ner IS NULL OR len(ner) = 0
+)"""
+
+BATCH_ENTITY_EXTRACTION = with_ctes(MESSAGES, _BATCH_ROWS) + "\nSELECT * FROM batch_rows"
 
 INFERENCE_DECODE = with_ctes(OUTPUTS) + "\nSELECT output_id, ner, error_message, ts_start, ts_end, process_time, malformed FROM inf"
 
@@ -370,6 +375,12 @@ SELECT r.topic, r."partition", r."offset", r.position, r.entity,
        CASE WHEN r.category = 'NAME' AND g.category IS NOT NULL THEN g.category ELSE r.category END AS category
 FROM rule_rows r LEFT JOIN gz g ON r.category = 'NAME' AND r.entity = g.phrase"""
 
+GAZETTEER_BATCH_EXTRACTION = with_ctes(MESSAGES, _BATCH_ROWS, _GAZ) + """
+SELECT b.topic, b."partition", b."offset", b.key, b.uuid, b.lang, b.position, b.entity,
+       CASE WHEN b.category = 'NAME' AND g.category IS NOT NULL THEN g.category ELSE b.category END AS category,
+       b.error_message
+FROM batch_rows b LEFT JOIN gz g ON b.category = 'NAME' AND b.entity = g.phrase"""
+
 GAZETTEER_COVERAGE = with_ctes(MESSAGES, _RULE_ROWS, _GAZ) + """,
 n AS (
     SELECT coalesce(g.category, 'NAME') AS category FROM rule_rows r
@@ -606,6 +617,7 @@ ORACLES = {
     "entity_mentions_index": ENTITY_MENTIONS_INDEX,
     "gazetteer_normalize": GAZETTEER_NORMALIZE,
     "gazetteer_relabel": GAZETTEER_RELABEL,
+    "gazetteer_batch_extraction": GAZETTEER_BATCH_EXTRACTION,
     "gazetteer_coverage": GAZETTEER_COVERAGE,
     "set_jaccard": SET_JACCARD,
     "model_quality_scores": MODEL_QUALITY_SCORES,
