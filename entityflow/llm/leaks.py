@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 from entityflow.llm.arrowmap import add_text_columns
 from entityflow.llm.textarrays import LOWER, mix, text_bytes
 
-#: Bytes of a seed. With at most one edit in ten bytes, some seeds of an item always survive.
+#: Bytes of a seed. With at most one edit in sixteen bytes, half of an item's seeds survive at least.
 _SEED = 8
-_EDIT_SHARE = 10
+_EDIT_SHARE = 16
 #: Shorter items must occur unchanged.
 _LEAST_EDITED = 40
 _SEED_BITS = 22
@@ -71,6 +71,18 @@ def infix_distance(pattern: bytes, text: bytes, limit: int) -> tuple[int, int]:
     return best, end
 
 
+def _matched_length(pattern: bytes, text: bytes, distance: int) -> int:
+    """Length of the shortest beginning of ``text`` that is ``distance`` edits from ``pattern``."""
+    row = list(range(len(pattern) + 1))
+    for k, symbol in enumerate(text, start=1):
+        last, row = row, [k]
+        for j, own in enumerate(pattern):
+            row.append(min(last[j] + (own != symbol), last[j + 1] + 1, row[j] + 1))
+        if row[-1] == distance:
+            return k
+    return len(text)
+
+
 @dataclass
 class LeakIndex:
     """Benchmark items prepared for look-up; made once, sent to every task."""
@@ -79,32 +91,38 @@ class LeakIndex:
     texts: list[bytes]
     recall: float = 0.98
     walks: int = 4
-    sampled: int = 6
+    sampled: int = 8
     seed: int = 5
-    classes: list[tuple[int, int, int, int]] = field(default_factory=list)
+    filters: list[tuple[int, int, int]] = field(default_factory=list)
 
     def __post_init__(self):
         rng = np.random.default_rng(self.seed)
         lengths = np.array([len(t) for t in self.texts])
         self.steps = rng.integers(0, 2, (self.walks, 2 * int(lengths.max()), 256), dtype=np.uint8)
-        # Edited items agree with their source in six of ten places or more.
-        bands = int(np.ceil(np.log(1 - self.recall) / np.log(1 - 0.6**self.sampled) / self.walks))
+        # Walks over an item and over an edited copy agree in seven of ten places or more.
+        bands = int(np.ceil(np.log(1 - self.recall) / np.log(1 - 0.7**self.sampled) / self.walks))
         self.seeds = np.zeros(1 << _SEED_BITS, bool)
         for text in self.texts:
             self.seeds[_seeds(np.frombuffer(text, np.uint8))] = True
-        # Items of similar length share windows: shortest, longest, edits, seeds that survive them.
+        # Items of similar length share windows, and samples over somewhat wider ranges of length.
         rank = np.floor(np.log(lengths) / np.log(1.3)).astype(int)
-        self.samples, self.tables = [], []
+        fine = np.floor(np.log(lengths) / np.log(1.3) * 5).astype(int)
+        self.samples, self.tables, self.places = [], [], 0
+        for f in np.unique(fine):
+            own = lengths[fine == f].tolist()
+            surviving = min(n - _SEED + 1 - _SEED * allowed_edits(n) for n in own)
+            self.filters.append((int(f // 5 - rank.min()), max(own) + allowed_edits(max(own)), max(surviving, 1)))
+        self.groups = np.unique(rank) - rank.min()
         for r in np.unique(rank):
             own = np.flatnonzero(rank == r)
-            low, high = int(lengths[own].min()), int(lengths[own].max())
-            surviving = min(n - _SEED + 1 - _SEED * allowed_edits(n) for n in lengths[own].tolist())
-            self.classes.append((low, high, allowed_edits(high), max(surviving, 1)))
-            places = rng.integers(0, max(2, int(1.6 * low)), (self.walks, bands, self.sampled))
+            within = int(1.6 * lengths[own].min())
+            self.places = max(self.places, within)
+            # A walk moves on at every other byte, so these places lie within even the shortest item.
+            places = rng.integers(0, within, (self.walks, bands, self.sampled))
             self.samples.append(places)
             data = np.concatenate([np.frombuffer(self.texts[k], np.uint8) for k in own])
             begin = np.concatenate(([0], np.cumsum(lengths[own])[:-1]))
-            keys = self._keys(self._embed(data, begin, begin + lengths[own], int(1.6 * low) + 1), places)
+            keys = self._keys(self._embed(data, begin, begin + lengths[own], within), places)
             flat, owner = keys.ravel(), np.tile(own, keys.shape[0])
             order = np.argsort(flat, kind="stable")
             self.tables.append((flat[order], owner[order]))
@@ -141,18 +159,27 @@ class LeakIndex:
         heads[1:] &= ~letter[:-1]
         heads[offsets[:-1][offsets[:-1] < len(data)]] = True
         heads = np.flatnonzero(heads)
+        likely = np.zeros((int(self.groups.max()) + 1, len(heads)), bool)
+        before = hits[np.minimum(heads, len(hits) - 1)]
+        for group, length, surviving in self.filters:
+            likely[group] |= hits[np.minimum(heads + length, len(hits) - 1)] - before >= surviving
+        likely = likely[self.groups]
+        some = likely.any(0)
+        heads, likely = heads[some], likely[:, some]
+        owners = np.searchsorted(offsets, heads, side="right") - 1
         found = []
-        for (low, high, edits, surviving), places, (keys, items) in zip(self.classes, self.samples, self.tables, strict=True):
-            until = np.minimum(heads + high + edits, len(hits) - 1)
-            begin = heads[hits[until] - hits[np.minimum(heads, len(hits) - 1)] >= surviving]
-            for k in range(0, len(begin), 4096):
-                some = begin[k : k + 4096]
-                owner = np.searchsorted(offsets, some, side="right") - 1
-                own = self._keys(self._embed(data, some, np.minimum(offsets[owner + 1], some + high + edits), int(1.6 * low) + 1), places)
-                left, right = np.searchsorted(keys, own, side="left"), np.searchsorted(keys, own, side="right")
-                for row, column in zip(*np.nonzero(right > left), strict=True):
-                    for item in items[left[row, column] : right[row, column]]:
-                        found.append((owner[column], some[column], item))
+        for k in range(0, len(heads), 4096):
+            begin, owner = heads[k : k + 4096], owners[k : k + 4096]
+            embedded = self._embed(data, begin, offsets[owner + 1], self.places)
+            for own, places, (keys, items) in zip(likely[:, k : k + 4096], self.samples, self.tables, strict=True):
+                own = np.flatnonzero(own)
+                sampled = self._keys(embedded[:, :, own], places)
+                left = np.searchsorted(keys, sampled)
+                for row, column in zip(*np.nonzero(keys[np.minimum(left, len(keys) - 1)] == sampled), strict=True):
+                    at = left[row, column]
+                    while at < len(keys) and keys[at] == sampled[row, column]:
+                        found.append((owner[own[column]], begin[own[column]], items[at]))
+                        at += 1
         return np.unique(np.array(found, np.int64).reshape(-1, 3), axis=0)
 
     def find(self, texts: pa.Array) -> list[list[dict]]:
@@ -162,22 +189,24 @@ class LeakIndex:
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         whole = data.tobytes()
-        for text, start, item in self.candidates(data, offsets).tolist():
+        found = self.candidates(data, offsets).tolist()
+        for text, start, item in found:
+            end = start + len(self.texts[item])
+            if end <= offsets[text + 1] and (text, item) not in best and whole[start:end] == self.texts[item]:
+                best[text, item] = (0, start, end)
+        seen: dict[tuple[int, int], int] = {}
+        for text, start, item in found:
             pattern = self.texts[item]
-            limit = allowed_edits(len(pattern))
-            known = best.get((text, item))
-            if known and known[0] == 0:
-                continue
-            if whole[start : start + len(pattern)] == pattern and start + len(pattern) <= offsets[text + 1]:
-                best[text, item] = (0, start, start + len(pattern))
+            limit, known = allowed_edits(len(pattern)), best.get((text, item))
+            if (known and known[0] == 0) or start < seen.get((text, item), 0):
                 continue
-            if known and start < known[2]:
-                continue  # the same place once more
-            low, high = max(int(offsets[text]), start - limit), min(int(offsets[text + 1]), start + len(pattern) + limit)
+            # One comparison covers the windows that begin in the next half item, too.
+            low, high = max(int(offsets[text]), start - limit), min(int(offsets[text + 1]), start + len(pattern) * 3 // 2 + limit)
+            seen[text, item] = start + len(pattern) // 2
             distance, end = infix_distance(pattern, whole[low:high], limit)
             if distance <= limit and (not known or distance < known[0]):
-                _, length = infix_distance(pattern[::-1], whole[low : low + end][::-1], limit)
-                best[text, item] = (distance, low + end - length, low + end)
+                reach = whole[low : low + end][::-1]
+                best[text, item] = (distance, low + end - _matched_length(pattern[::-1], reach, distance), low + end)
         for (text, item), (distance, begin, end) in sorted(best.items()):
             base = int(offsets[text])
             before, inside = (len(original[a:b].tobytes().decode("utf-8", "ignore")) for a, b in ((base, begin), (begin, end)))
@@ -189,7 +218,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, leaks: str = "leaks", keep
     """``docs`` with ``leaks``: the benchmark items that each whole ``text`` holds.
 
     ``benchmark`` has ``item_id`` and ``text``. An item counts where a part of the text is within
-    one edit per ten bytes of it, A-Z in lower case and white space as spaces; items under 40 bytes
+    one edit per sixteen bytes of it, A-Z in lower case and white space as spaces; items under 40 bytes
     must occur unchanged, and those under 8 bytes, null or empty match nothing. Items that repeat
     are reported once. Each leak has ``item_id, start, length`` (characters) and ``distance``.
 
