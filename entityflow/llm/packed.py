@@ -13,6 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from entityflow.llm.textarrays import mix
+
 SCHEMA = "bucket int, docs binary, runs binary, tokens binary, extra binary"
 _ARROW = pa.schema([("bucket", pa.int32()), *[(n, pa.binary()) for n in ("docs", "runs", "tokens", "extra")]])
 
@@ -78,3 +80,11 @@ def unpack(table: pa.Table, doc_type, token_bytes: int = 8, extra_type=np.uint8)
     tokens[:, :token_bytes] = raw
     docs = np.repeat(joined("docs", doc_type), joined("runs", np.int32))
     return docs, tokens.view(np.uint64).ravel(), joined("extra", extra_type)
+
+
+def repack(docs: np.ndarray, tokens: np.ndarray, n_buckets: int, extra: np.ndarray | None = None, token_bytes: int = 8) -> pa.Table:
+    """What a bucket found, as packed rows again: everything about one document (field ``key``) goes to one bucket."""
+    order = np.argsort(docs["key"], kind="stable")
+    packer = Packer(n_buckets, token_bytes)
+    rows = [*packer.add(docs[order], tokens[order], None if extra is None else extra[order], mix(docs["key"][order].view(np.uint64))), *packer.flush()]
+    return pa.Table.from_batches(rows, _ARROW)

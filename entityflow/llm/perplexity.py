@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from entityflow.context import ship_package
-from entityflow.llm.packed import SCHEMA, Packer, bucket_count, unpack
+from entityflow.llm.packed import SCHEMA, Packer, bucket_count, repack, unpack
 from entityflow.llm.tables import stored
 from entityflow.llm.textarrays import LOWER, mix, pieces, span_hashes, text_bytes, word_spans
 
@@ -160,24 +160,26 @@ def count_words(rows: DataFrame) -> WordCounts:
         by_class = [np.bincount(kinds, weights=w, minlength=CLASSES).astype(np.int64) for w in (counts, counts > 0)]
         own = counts[place]
         order = np.argsort(texts["key"], kind="stable")
-        keys = texts["key"][order]
-        heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        texts = texts[order]
+        heads = np.flatnonzero(np.concatenate(([True], texts["key"][1:] != texts["key"][:-1])))
         log_counts = np.add.reduceat((np.log10(own + 1) * times)[order], heads)
         known = np.add.reduceat((times * (own > 0))[order], heads)
-        return pa.table({
-            "class": pa.array([*[-1] * len(heads), *range(CLASSES)], pa.int32()),
-            "key": np.concatenate((keys[heads], by_class[0])),
-            "known": np.concatenate((known, by_class[1])),
-            "log_counts": np.concatenate((log_counts, np.zeros(CLASSES))),
-        })
-
-    answers = stored(
-        rows.select("key", "learns", "text").mapInArrow(send, SCHEMA).groupBy("bucket").applyInArrow(meet, "class int, key long, known long, log_counts double"), "word-counts"
-    )
+        answers = repack(texts[heads], log_counts.view(np.uint64), n_buckets, known.astype(np.uint32))
+        totals = pa.table([pa.array([-1], pa.int32()), *[pa.array([x.tobytes()], pa.binary()) for x in (*by_class, texts[:0], texts[:0])]], names=answers.column_names)
+        return pa.concat_tables([answers, totals])
+
+    def add(table: pa.Table) -> pa.Table:
+        texts, log_counts, known = unpack(table, _TEXT, extra_type=np.uint32)
+        every, place = np.unique(texts["key"], return_inverse=True)
+        sums = [np.bincount(place, weights=w, minlength=len(every)) for w in (known, log_counts.view(np.float64))]
+        return pa.table({"key": every, "known": sums[0].astype(np.int64), "log_counts": sums[1]})
+
+    answers = stored(rows.select("key", "learns", "text").mapInArrow(send, SCHEMA).groupBy("bucket").applyInArrow(meet, SCHEMA), "word-counts")
     tokens, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in answers.filter("class >= 0").groupBy("class").agg(F.sum("key").alias("n"), F.sum("known").alias("v")).collect():
-        tokens[row["class"]], distinct[row["class"]] = row.n, row.v
-    texts = answers.filter("class < 0").groupBy("key").agg(F.sum("known").alias("known"), F.sum("log_counts").alias("log_counts"))
+    for row in answers.filter("bucket < 0").toLocalIterator():  # a few hundred bytes from each bucket
+        tokens += np.frombuffer(row.docs, np.int64)
+        distinct += np.frombuffer(row.runs, np.int64)
+    texts = answers.filter("bucket >= 0").groupBy("bucket").applyInArrow(add, "key long, known long, log_counts double")
     return WordCounts(texts, tokens, distinct)
 
 
