@@ -20,13 +20,15 @@ from pyspark.sql.window import Window
 from entityflow.context import ship_package
 from entityflow.llm.arrowmap import add_text_columns
 from entityflow.llm.components import connected_components
-from entityflow.llm.packed import SCHEMA, Packer, bucket_count, unpack
+from entityflow.llm.packed import SCHEMA, Packer, bucket_count, repack, unpack
 from entityflow.llm.tables import stored
 from entityflow.llm.textarrays import mix, pieces, shingle_hashes, word_hashes
 
 _SET = np.dtype([("key", "<i8"), ("size", "<i4")])
 _TOKEN_BYTES = 6
 _TOKEN_MASK = np.uint64((1 << 48) - 1)
+#: Sets that a task compares with each other at once.
+_PART = 512
 #: An n-gram in one of so many documents, or a text copied to one of so many, is handled apart.
 _HOT_NGRAM, _HOT_COPIES = 50, 20_000
 
@@ -71,7 +73,7 @@ def _needed(size, percent: int):
     return -(-percent * size // 100)
 
 
-def shared_ngrams(docs: DataFrame, found: DataFrame, size: int, percent: int) -> DataFrame:
+def shared_ngrams(docs: DataFrame, found: DataFrame, percent: int, size: int) -> DataFrame:
     """``key, n, tokens``: sets with enough n-grams that other sets have too, those n-grams rare first."""
     n_docs, total = found.filter("n_shingles >= 0").agg(F.count("*"), F.sum("n_shingles")).first()
     hot = found.filter("n_shingles = -1").groupBy("set_key").agg(F.sum("doc_id").alias("n")).filter(F.col("n") >= n_docs / (2 * _HOT_NGRAM))
@@ -122,111 +124,132 @@ def shared_ngrams(docs: DataFrame, found: DataFrame, size: int, percent: int) ->
         shared = count > 1
         sets, grams = sets[shared], grams[shared]
         values = np.minimum(np.log2(count[shared]) * 6, 254).astype(np.uint64) << np.uint64(48) | grams
-        order = np.argsort(sets["key"], kind="stable")
+        return repack(sets, values, n_buckets, token_bytes=7)
+
+    def choose(table: pa.Table) -> pa.Table:
+        sets, values, _ = unpack(table, _SET, 7)
+        order = np.lexsort((values, sets["key"]))
         sets, values = sets[order], values[order]
         heads = np.flatnonzero(np.concatenate((np.ones(min(1, len(sets)), bool), sets["key"][1:] != sets["key"][:-1])))
-        raw = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
-        ends = np.append(heads[1:], len(sets))
-        parts = pa.array([raw[7 * a : 7 * b] for a, b in zip(heads.tolist(), ends.tolist(), strict=True)][: len(heads)], pa.binary())
-        return pa.table({"key": sets["key"][heads], "n": sets["size"][heads], "part": parts})
-
-    def order(batches):
-        for batch in batches:
-            rows = []
-            for part in map(b"".join, batch.column(2).to_pylist()):
-                raw = np.zeros((len(part) // 7, 8), np.uint8)
-                raw[:, :7] = np.frombuffer(part, np.uint8).reshape(-1, 7)
-                rows.append(np.sort(raw.view(np.int64).ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.list_(pa.int64()))], names=["key", "n", "tokens"])
+        length = np.diff(heads, append=len(sets))
+        enough = length >= _needed(sets["size"][heads].astype(np.int64), percent)
+        kept = np.repeat(enough, length)
+        offsets = np.concatenate(([0], np.cumsum(length[enough])))
+        tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[kept].view(np.int64)))
+        return pa.table({"key": sets["key"][heads][enough], "n": sets["size"][heads][enough], "tokens": tokens})
 
     sent = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(send, SCHEMA)
-    parts = sent.groupBy("bucket").applyInArrow(meet, "key long, n int, part binary")
-    whole = parts.groupBy("key", "n").agg(F.collect_list("part").alias("parts"), F.sum(F.length("part")).alias("length"))
-    enough = whole.filter(F.col("length") >= 7 * F.ceil(F.col("n") * percent / 100))
-    return enough.select("key", "n", "parts").mapInArrow(order, "key long, n int, tokens array<long>")
-
-
-def tree_search(probe: np.ndarray, probe_size: int, sets: list[np.ndarray], sizes: list[int], percent: int, step: int = 64) -> list[bool]:
-    """Which of ``sets`` are similar to ``probe``; all are in global order, rare n-grams first."""
-    probe = -probe[::-1]
-    paths = [-s[::-1] for s in sets]
-    order = sorted(range(len(sets)), key=lambda k: paths[k].astype(">i8").tobytes())
-    similar = [False] * len(sets)
-    last, counted, cut = np.empty(0, np.int64), np.zeros(1, np.int64), None
-    for k in order:
-        path = paths[k]
-        both = min(len(path), len(last))
-        differ = np.flatnonzero(path[:both] != last[:both])
-        common = int(differ[0]) if len(differ) else both
-        needed = -(-percent * (probe_size + sizes[k]) // (100 + percent))
-        if cut is not None and common >= cut[0] and cut[1] + min(len(path) - cut[0], cut[2]) < needed:
-            continue  # the walk left this branch before, and what remains here can't suffice either
-        cut = None
-        depth = min(common, len(counted) - 1)
-        totals = [counted[: depth + 1]]
-        overlap = int(counted[depth])
-        while depth < len(path):
-            part = path[depth : depth + step]
-            at = np.minimum(np.searchsorted(probe, part), len(probe) - 1)
-            hits = np.cumsum(probe[at] == part) + overlap
-            totals.append(hits)
-            depth, overlap = depth + len(part), int(hits[-1])
-            left = len(probe) - int(np.searchsorted(probe, part[-1], side="right"))
-            if overlap + min(len(path) - depth, left) < needed:
-                cut = (depth, overlap, left)
-                break
-        last, counted = path, np.concatenate(totals)
-        similar[k] = cut is None and overlap >= needed
-    return similar
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the candidate pairs ``a, b`` that are similar. Candidates of one ``a`` form groups of about 500."""
-
-    def search(candidates: pa.Table, probes: pa.Table) -> pa.Table:
-        keys = candidates.column("b").to_pylist()
-        if keys and probes.num_rows:
-            lists = candidates.column("tokens").combine_chunks()
-            flat, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
-            own = [flat[x:y] for x, y in zip(offsets[:-1], offsets[1:], strict=True)]
-            probe = np.array(probes.column("probe_tokens")[0].as_py(), np.int64)
-            similar = tree_search(probe, probes.column("probe_n")[0].as_py(), own, candidates.column("n").to_pylist(), percent)
-            keys = [b for b, is_similar in zip(keys, similar, strict=True) if is_similar]
-            return pa.table({"a": pa.array([probes.column("probe_a")[0].as_py()] * len(keys), pa.int64()), "b": pa.array(keys, pa.int64())})
-        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-
-    groups = pairs.groupBy("a").agg(F.ceil(F.count("*") / 500).cast("int").alias("groups"))
-    probes = groups.join(sets.withColumnRenamed("key", "a"), "a").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
-    candidates = pairs.join(groups, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("groups")).cast("int")).join(sets.withColumnRenamed("key", "b"), "b")
-    candidates = candidates.select("a", "part", "b", "n", "tokens").groupBy("a", "part")
-    probes = probes.select(*[F.col(c).alias(f"probe_{c}") for c in ("a", "part", "n", "tokens")]).groupBy("probe_a", "probe_part")
-    return candidates.cogroup(probes).applyInArrow(search, "a long, b long")
+    return sent.groupBy("bucket").applyInArrow(meet, SCHEMA).groupBy("bucket").applyInArrow(choose, "key long, n int, tokens array<long>")
+
+
+def tree_join(left: list[np.ndarray], left_sizes: np.ndarray, right: list[np.ndarray], right_sizes: np.ndarray, percent: int, step: int = 64) -> list[tuple[int, int]]:
+    """Places (left, right) of similar sets: enough of them to connect all that are connected.
+
+    Sets hold n-grams in global order, rare ones first. The sets on the right form a tree, frequent
+    n-grams nearest the root. A walk carries the overlaps of all sets on the left along at once.
+    """
+    paths = [s[::-1] for s in right]
+    order = sorted(range(len(paths)), key=lambda k: paths[k].astype(">i8").tobytes())
+    every, place = np.unique(np.concatenate(paths), return_inverse=True)
+    paths = np.split(place, np.cumsum([len(p) for p in paths])[:-1])
+    group = list(range(len(left) + len(right)))
+
+    def top(x: int) -> int:
+        while group[x] != x:
+            group[x] = x = group[group[x]]
+        return x
+
+    links = []
+    width = max(1, (32 << 20) // max(len(every), 1))
+    for start in range(0, len(left), width):
+        probes, sizes = left[start : start + width], left_sizes[start : start + width].astype(np.int64)
+        held = np.zeros((len(every), len(probes)), np.uint8)
+        for k, probe in enumerate(probes):
+            at = np.minimum(np.searchsorted(every, probe), len(every) - 1)
+            held[at[every[at] == probe], k] = 1
+        last = np.empty(0, np.int64)
+        walk = [(0, np.zeros(len(probes), np.int64))]  # depths on the last path, with the overlaps up to there
+        for k in order:
+            path = paths[k]
+            both = min(len(path), len(last))
+            differ = np.flatnonzero(path[:both] != last[:both])
+            common = int(differ[0]) if len(differ) else both
+            while walk[-1][0] > common:
+                walk.pop()
+            last = path
+            needed = -(-percent * (sizes + int(right_sizes[k])) // (100 + percent))
+            depth, overlap = walk[-1]
+            while depth < len(path) and (overlap + (len(path) - depth) >= needed).any():
+                until = min(depth + step, len(path)) if depth >= common else common
+                overlap = overlap + held[path[depth:until]].sum(0, dtype=np.int64)
+                depth = until
+                walk.append((depth, overlap))
+            if depth < len(path):
+                continue  # what remains of this branch can't suffice for any set
+            for probe in np.flatnonzero(overlap >= needed).tolist():
+                a, b = top(start + probe), top(len(left) + k)
+                if a != b:
+                    group[a] = b
+                    links.append((start + probe, k))
+    return links
+
+
+def _parts(sets: DataFrame) -> DataFrame:
+    """``sets`` with ``part``, which splits each block into parts of about ``_PART``; and ``parts``, their number."""
+    parts = sets.groupBy("block").agg(F.ceil(F.count("*") / _PART).cast("int").alias("parts"))
+    return sets.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
+
+
+def _similar(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect similar sets of a block: within each part if both sides are one table, else across all parts."""
+
+    def arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        lists = table.column("tokens").combine_chunks()
+        offsets = lists.offsets.to_numpy()
+        return table.column("key").to_numpy(), table.column("n").to_numpy(), np.split(lists.flatten().to_numpy(), (offsets - offsets[0])[1:-1])
+
+    def linked(a: pa.Table, b: pa.Table) -> pa.Table:
+        found = np.empty((0, 2), np.int64)
+        if a.num_rows and b.num_rows:
+            (keys_a, sizes_a, sets_a), (keys_b, sizes_b, sets_b) = arrays(a), arrays(b)
+            found = np.array(tree_join(sets_a, sizes_a, sets_b, sizes_b, percent), np.int64).reshape(-1, 2)
+            found = np.column_stack([keys_a[found[:, 0]], keys_b[found[:, 1]]])
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    schema, columns = "a long, b long", ["key", "n", "tokens"]
+    if left is right:
+        return _parts(left).select("block", "part", *columns).groupBy("block", "part").applyInArrow(lambda table: linked(table, table), schema)
+    left, right = _parts(left), _parts(right)
+    n_left, n_right = (x.select("block", F.col("parts").alias(name)).distinct() for x, name in ((left, "others_a"), (right, "others_b")))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = left.join(n_right, "block").select("block", F.col("part").alias("a"), every("others_b").alias("b"), *columns)
+    right = right.join(n_left, "block").select("block", every("others_a").alias("a"), F.col("part").alias("b"), *columns)
+    right = right.toDF("right_block", "right_a", "right_b", *columns)
+    return left.groupBy("block", "a", "b").cogroup(right.groupBy("right_block", "right_a", "right_b")).applyInArrow(linked, schema)
 
 
 def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, set_key, root`` for each row; rows with one ``root`` are linked."""
     ship_package(docs.sparkSession)
     found = stored(ngram_sets(docs, size), "ngram-sets")
-    sets = stored(shared_ngrams(docs, found, size, percent), "shared-ngrams")
+    sets = stored(shared_ngrams(docs, found, percent, size), "shared-ngrams")
     first = F.size("tokens") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
-    postings = stored(sets.select("key", "n", F.explode(F.slice("tokens", F.lit(1), first)).alias("token")), "postings")
-
-    # One set of each list stands for it first, which links most copies without comparing them all.
-    leaders = postings.groupBy("token").agg(F.min("key").alias("a"), F.count("*").alias("n")).filter("n > 1").select("token", "a")
-    pairs = postings.join(leaders, "token").filter("a != key").select("a", F.col("key").alias("b")).distinct()
-    links = stored(similar_pairs(stored(pairs, "pairs"), sets, percent), "similar")
+    postings = stored(sets.select("key", F.explode(F.slice("tokens", F.lit(1), first)).alias("token")), "postings")
+    lists = postings.groupBy("token").agg(F.min("key").alias("a"), F.count("*").alias("n")).filter("n > 1").select("token", "a")
+    blocks = connected_components(postings.join(lists, "token").select("a", F.col("key").alias("b")))
+    placed = stored(sets.join(blocks.withColumnRenamed("node", "key"), "key").withColumnRenamed("root", "block"), "blocks")
+
+    # Large blocks are joined part by part: each part with itself first, which connects most copies,
+    # then whatever is not with its block's largest component, with the whole block.
+    links = stored(_similar(placed, placed, percent), "similar")
     roots = stored(connected_components(links), "components")
-
-    # Then every pair that shares a list but is not connected yet.
-    placed = postings.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    open_lists = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("token")
-    rest = placed.join(open_lists, "token")
-    right = rest.select("token", F.col("key").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"))
-    alike = (F.col("root") < F.col("other")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
-    pairs = rest.join(right, "token").filter(alike).select(F.col("key").alias("a"), "b").distinct()
-    more = stored(similar_pairs(stored(pairs, "pairs"), sets, percent), "similar")
-    if more.limit(1).count():
-        roots = stored(connected_components(links.union(more)), "components")
+    large = placed.groupBy("block").agg(F.count("*").alias("members")).filter(F.col("members") > _PART)
+    members = placed.join(large, "block").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    members = stored(members, "large-blocks")
+    main = members.groupBy("block", "root").agg(F.count("*").alias("n")).groupBy("block").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
+    rest = members.join(main, "block").filter("root != main").drop("main")
+    more = stored(_similar(rest, members, percent), "similar")
+    roots = stored(connected_components(links.union(more)), "components")
 
     rows = found.filter("n_shingles >= 0").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
     return rows.select("doc_id", "n_shingles", "set_key", F.coalesce("root", "set_key").alias("root"))
