@@ -16,7 +16,17 @@ _CORRUPT = "_corrupt_record"
 
 _REQUEST_PARSE_SCHEMA = StructType(REQUEST_SCHEMA.fields + [StructField(_CORRUPT, StringType(), True)])
 _INFERENCE_PARSE_SCHEMA = StructType(INFERENCE_SCHEMA.fields + [StructField(_CORRUPT, StringType(), True)])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether nothing follows the first JSON value; the parser itself stops reading there."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
 def as_text(col: Column) -> Column:
@@ -32,7 +42,7 @@ def parse_request(value: Column) -> Column:
     non-string value keeps its JSON text. Malformed values give null fields.
     """
     parsed = F.from_json(value, _REQUEST_PARSE_SCHEMA, _PARSE_OPTIONS)
-    malformed = parsed.isNull() | parsed[_CORRUPT].isNotNull()
+    malformed = parsed.isNull() | parsed[_CORRUPT].isNotNull() | ~_is_one_value(value)
     keep = ~malformed
     return F.struct(
         F.when(keep, parsed["uuid"]).alias("uuid"),
@@ -52,9 +62,9 @@ def parse_inference(body: Column) -> Column:
     parsed = F.from_json(body, _INFERENCE_PARSE_SCHEMA, _PARSE_OPTIONS)
     # A corrupt marker alone can mean a single mistyped field; only then is
     # the (rare) second look at the outer object needed.
-    malformed = F.when(parsed.isNull(), F.lit(True)).when(
+    malformed = F.when(parsed.isNull() | ~_is_one_value(body), F.lit(True)).when(
         parsed[_CORRUPT].isNull(), F.lit(False)
-    ).otherwise(F.json_object_keys(body).isNull())
+    ).otherwise(F.json_object_keys(body).isNull() | ~F.rlike(body, F.lit(r'^\s*\{\s*["}]')))
     keep = ~malformed
     return F.struct(
         *[F.when(keep, parsed[f.name]).alias(f.name) for f in INFERENCE_SCHEMA.fields],

@@ -74,7 +74,8 @@ def entity_alias_groups(outputs: DataFrame) -> DataFrame:
     """Per PERSON text: its group (smallest member by code point) and the group size."""
     nodes = person_nodes(outputs)
     vertices = nodes.select(F.col("entity").alias("v")).distinct()
-    labels = connected_components(vertices, alias_links(nodes))
+    links = alias_links(nodes).checkpoint(eager=True)  # each round reads them again
+    labels = connected_components(vertices, links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("v").alias("entity"), F.col("label").alias("group_id"), "size"

@@ -35,13 +35,20 @@ class VersionedTable:
     """A table stored as numbered Parquet versions under ``base``.
 
     Each merge writes a complete new version, so a failed merge leaves the
-    previous version intact and a rerun starts from it.
+    previous version intact. Opening a table continues from its newest complete version.
     """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
-        self.version = -1
+        self.version = self._newest()
+
+    def _newest(self) -> int:
+        """Number of the last version whose write has finished, or -1."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        pattern = hadoop.Path(f"{self.base}/v*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        return max((int(f.getPath().getParent().getName()[1:]) for f in found), default=-1)
 
     def path(self, version: int) -> str:
         return f"{self.base}/v{version:06d}"
@@ -53,7 +60,7 @@ class VersionedTable:
 
     def merge(self, updates: DataFrame, keys: list[str], order: Column) -> DataFrame:
         merged = upsert(self.read(), updates, keys, order)
-        merged.write.mode("errorifexists").parquet(self.path(self.version + 1))
+        merged.write.mode("overwrite").parquet(self.path(self.version + 1))
         self.version += 1
         return self.read()
 

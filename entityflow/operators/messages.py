@@ -24,7 +24,8 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     aggregation over the string columns). Project the columns a job needs
     before calling this: the exchange moves only what is left.
     """
-    return messages.distinct()
+    # Copies of a message meet by its identity, which later joins and groupings reuse.
+    return messages.repartition("topic", "partition", "offset").distinct()
 
 
 def envelope_cast(messages: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def model_quality_scores(gold: DataFrame, outputs: DataFrame) -> DataFrame:
     annotations = distinct_annotations(gold).select(
         *MESSAGE_ID, "annotation_id", entity_texts(F.col("entities")).alias("gold")
     )
-    predicted = decode_outputs(outputs, *MESSAGE_ID).select(
+    wanted = outputs.join(gold.select(*MESSAGE_ID).distinct(), MESSAGE_ID, "left_semi")  # few messages are annotated
+    predicted = decode_outputs(wanted, *MESSAGE_ID).select(
         *MESSAGE_ID, "output_id", entity_texts(F.col("ner")).alias("predicted")
     )
     joined = annotations.join(predicted, MESSAGE_ID)
@@ -102,7 +103,7 @@ def sampled_quality_estimate(
     return scores.agg(
         F.count(F.lit(1)).alias("sampled"),
         F.avg("score").alias("mean_score"),
-        (F.count_if(F.col("score") <= PASS_THRESHOLD) / F.count(F.lit(1))).alias("fail_share"),
+        F.try_divide(F.count_if(F.col("score") <= PASS_THRESHOLD), F.count(F.lit(1))).alias("fail_share"),
     )
 
 

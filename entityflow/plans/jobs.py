@@ -409,12 +409,18 @@ def train_and_save_tagger(spark: SparkSession, tables_dir: str) -> str:
     return path
 
 
-def learned_entity_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the tagger on the training split, save it, and tag every distinct message text."""
+def learned_entity_tagger(spark: SparkSession, tables_dir: str, only: DataFrame | None = None) -> DataFrame:
+    """Train the tagger on the training split, save it, and tag every distinct message text.
+
+    ``only`` limits tagging to the messages whose identity it lists.
+    """
     keys = ["topic", "partition", "offset"]
+    messages = _messages(spark, tables_dir)
+    if only is not None:
+        messages = messages.join(only.select(*keys).distinct(), keys, "left_semi")
     saved = learning.NaiveBayes.load(spark, train_and_save_tagger(spark, tables_dir))
     # Null texts yield no candidates; no filter, which would re-parse every value.
-    texts = msg.distinct_messages(msg.decode_requests(_messages(spark, tables_dir)).select(*keys, "text"))
+    texts = msg.distinct_messages(msg.decode_requests(messages).select(*keys, "text"))
     return learning.tag_texts(saved, texts, keys)
 
 
@@ -425,7 +431,7 @@ def tagger_quality_by_category(spark: SparkSession, tables_dir: str) -> DataFram
     how well it generalises between retrainings.
     """
     held_out = _training_split(_gold(spark, tables_dir), held_out=True).select(*MESSAGE_ID, "entities")
-    tagged = learned_entity_tagger(spark, tables_dir).select(*MESSAGE_ID, "entity", "category")
+    tagged = learned_entity_tagger(spark, tables_dir, only=held_out).select(*MESSAGE_ID, "entity", "category")
     return quality.tagger_quality_by_category(held_out, tagged)
 
 

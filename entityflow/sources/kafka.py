@@ -47,3 +47,17 @@ def write_results_to_kafka(results: DataFrame, servers: str, topic: str) -> None
     for k, v in result_sink_options(servers, topic).items():
         writer = writer.option(k, v)
     writer.save()
+
+
+class KafkaSink:
+    """Result sink of the extraction stream: appends each micro-batch to a topic.
+
+    A batch replayed after a failure is written again, so readers may see a
+    result twice; its content is the same.
+    """
+
+    def __init__(self, servers: str, topic: str):
+        self.servers, self.topic = servers, topic
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        write_results_to_kafka(batch, self.servers, self.topic)

@@ -10,7 +10,7 @@ from entityflow.functions import parse_request
 
 def clean_line(line: Column) -> Column:
     """Drop one trailing carriage return and a byte-order mark at the start."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.regexp_replace(no_cr, "^\\ufeff", "")
 
 
@@ -35,7 +35,7 @@ def ingest_request_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_request_files(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the ``.jsonl`` files under ``root`` as ``file_name, line`` rows, ``files_per_trigger`` per batch.
+    """Stream all files under ``root`` as ``file_name, line`` rows, ``files_per_trigger`` per batch.
 
     ``file_name`` is the path relative to ``root``. Only ``\\n`` ends a line,
     so a stray carriage return never splits one.
@@ -44,7 +44,6 @@ def read_request_files(spark: SparkSession, root: str, files_per_trigger: int =
         spark.readStream.format("text")
         .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.jsonl")
         .option("maxFilesPerTrigger", files_per_trigger)
         .load(root)
     )

@@ -72,16 +72,20 @@ def start_extraction(
     query_name: str = QUERY_NAME,
     rows_per_task: int = ROWS_PER_TASK,
     processor: Callable[[DataFrame, int], None] | None = None,
+    loader=None,
 ) -> StreamingQuery:
     """Start the extraction stream over a streaming message frame.
 
+    Rules extract by default, and the model of ``loader`` if one is given.
+
+
     ``available_now`` processes everything present at start, in the source's
     capped micro-batches, then stops; otherwise batches start every ``trigger``.
     """
     writer = (
         messages.writeStream.queryName(query_name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(processor or batch_processor(sink, rows_per_task))
+        .foreachBatch(processor or batch_processor(sink, rows_per_task, loader))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()

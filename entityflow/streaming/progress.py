@@ -46,9 +46,11 @@ class ProgressRecorder(StreamingQueryListener):
             return {json.loads(p)["batchId"] for _, p in self._records}
 
     def wait_for(self, batch_id: int, timeout_s: float = 30.0) -> None:
-        """Block until the report of ``batch_id`` has arrived (listener events are asynchronous)."""
+        """Block until the report of ``batch_id`` has arrived (listener events are asynchronous); raise if it does not."""
         deadline = time.monotonic() + timeout_s
-        while batch_id not in self.batch_ids() and time.monotonic() < deadline:
+        while batch_id not in self.batch_ids():
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"no progress report of batch {batch_id} within {timeout_s} s")
             time.sleep(0.1)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

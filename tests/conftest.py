@@ -17,11 +17,6 @@ if TESTS not in sys.path:
     sys.path.insert(0, TESTS)
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1``) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="entityflow-tests-")

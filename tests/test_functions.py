@@ -162,3 +162,26 @@ def test_result_encoding_escapes_and_keeps_unicode(spark):
     (value,) = [r[0] for r in df.select(encode_result(F.struct(F.col("u").alias("uuid")))).collect()]
     assert value == '{"uuid":"Zoë \\"q\\" \\\\ \\n"}'
     assert json.loads(value)["uuid"] == 'Zoë "q" \\ \n'
+
+
+def test_only_a_single_json_object_is_a_request_or_response(spark):
+    from pyspark.sql import functions as F
+
+    from entityflow.functions import parse_inference, parse_request
+
+    # Made-up values: one good object, then text after it, two objects, and single quotes.
+    values = ['{"uuid":"a"}', '{"uuid":"a"} more', '{"uuid":"a"}{"uuid":"b"}', "{'uuid':'a'}"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    for parse in (parse_request, parse_inference):
+        assert [r[0] for r in df.select(parse(F.col("v"))["malformed"]).collect()] == [False, True, True, True]
+
+
+def test_versioned_table_continues_from_what_another_writer_left(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from entityflow.operators.merges import VersionedTable
+
+    rows = lambda *r: spark.createDataFrame(r, "k int, at int, v string")
+    VersionedTable(spark, scratch_dir).merge(rows((1, 1, "a"), (2, 1, "b")), ["k"], F.col("at"))
+    merged = VersionedTable(spark, scratch_dir).merge(rows((2, 2, "c"), (3, 1, "d")), ["k"], F.col("at"))
+    assert sorted((r.k, r.v) for r in merged.collect()) == [(1, "a"), (2, "c"), (3, "d")]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from stored_tables import data_dir
 from pyspark.sql import functions as F
 
 from entityflow.functions import entity_texts, jaccard

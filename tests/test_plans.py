@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from stored_tables import data_dir
 from pyspark.sql import functions as F
 
 from entityflow.operators import mentions, traffic

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import diff, duckdb_rows
-from conftest import data_dir
+from stored_tables import data_dir
 
 from entityflow.plans import jobs, streams
 from entityflow.plans.oracles import ORACLES

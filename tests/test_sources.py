@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from stored_tables import data_dir
 from pyspark.sql import functions as F
 
 from entityflow.sources.kafka import request_source_options, result_sink_options
@@ -74,3 +75,25 @@ def test_decode_results_counts_entities(spark):
     rows = decode_results(df).orderBy(F.col("key").asc_nulls_last()).collect()
     assert rows[0]["entity_count"] == 1 and rows[0]["uuid"] == "u" and rows[0]["ts_start"] is None
     assert rows[1]["entity_count"] is None and rows[1]["error_message"] == "E: x"
+
+
+def test_table_stream_reads_one_file_and_many_alike(spark, scratch_dir):
+    from entityflow.schemas import MESSAGE_SCHEMA
+    from entityflow.sources.file_topic import read_table_stream
+
+    source = spark.read.parquet(f"{data_dir('sf0.001')}/request_messages.parquet")
+    source.repartition(3).write.parquet(f"{scratch_dir}/request_messages.parquet")
+    found = []
+    for k, folder in enumerate((data_dir("sf0.001"), scratch_dir)):
+        stream = read_table_stream(spark, folder, "request_messages", MESSAGE_SCHEMA).select("partition", "offset")
+        query = stream.writeStream.format("memory").queryName(f"table_{k}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        found.append(sorted(map(tuple, spark.table(f"table_{k}").collect())))
+    assert found[0] == found[1] and len(found[0]) == source.count()
+
+
+def test_only_one_carriage_return_goes(spark):
+    from entityflow.sources.request_files import clean_line
+
+    lines = spark.createDataFrame([("a\r",), ("a\r\r",), ("a",)], "line string")
+    assert [r[0] for r in lines.select(clean_line(lines.line)).collect()] == ["a", "a\r", "a"]
