@@ -26,7 +26,7 @@ _WORDS = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Distinct words that a task remembers before it starts a new table.
-_TABLE_WORDS = 400_000
+_TABLE_WORDS = 200_000
 
 
 def read_vocabulary(path: str) -> str:

@@ -20,7 +20,7 @@ _ARROW = pa.schema([("bucket", pa.int32()), *[(n, pa.binary()) for n in ("docs",
 
 #: Tokens that a bucket holds on average; a few hundred MB at most while it is worked on.
 BUCKET_TOKENS = 4_000_000
-_FLUSH_TOKENS = 2_000_000
+_FLUSH_TOKENS = 1_500_000
 
 
 def bucket_count(total_tokens: int) -> int:

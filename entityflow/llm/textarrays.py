@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a single longer text is handled alone.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -76,7 +76,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def _power_series(base: int, length: int) -> np.ndarray:
     known = _powers.get(base)
     if known is None or len(known) < length:
-        series = np.full(max(length, PIECE_BYTES // 4), base, dtype=np.uint64)
+        series = np.full(max(length, PIECE_BYTES // 2), base, dtype=np.uint64)
         series[0] = 1
         known = np.multiply.accumulate(series)
         if length <= PIECE_BYTES:
@@ -90,7 +90,7 @@ def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     at = 0
     while at < len(begin):
         low = begin[at]
-        stop = max(int(np.searchsorted(end, low + PIECE_BYTES // 4, side="right")), at + 1)
+        stop = max(int(np.searchsorted(end, low + PIECE_BYTES // 2, side="right")), at + 1)
         high = end[stop - 1]
         sums = np.zeros(high - low + 1, dtype=np.uint64)
         np.cumsum(_BYTE_CODES[data[low:high]] * _power_series(_BASE, high - low), out=sums[1:])

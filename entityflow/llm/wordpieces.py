@@ -45,13 +45,16 @@ def read_pieces(vocabulary: str, word_end: str = "</w>") -> list[tuple[int, ...]
 
 
 class PieceCounter:
-    """A trie with failure links; ``popped`` pieces are complete when a link is followed."""
+    """A trie with failure links; ``popped`` pieces are complete when a link is followed.
+
+    A word's end that is left over after the last piece is no piece of its own.
+    """
 
     def __init__(self, pieces: list[tuple[int, ...]]):
         step: dict[int, int] = {}
         children: list[list[tuple[int, int]]] = [[]]
         is_piece = [False]
-        for piece in pieces:
+        for piece in [*pieces, (_WORD_END,)]:
             node = 0
             for symbol in piece:
                 key = node * _SYMBOLS + symbol
@@ -69,7 +72,7 @@ class PieceCounter:
             for symbol, node in children[parent]:
                 queue.append(node)
                 if is_piece[node]:
-                    link[node], popped[node] = 0, 1
+                    link[node], popped[node] = 0, int((parent, symbol) != (0, _WORD_END))
                     continue
                 back, count = link[parent], popped[parent]
                 while back != _DEAD and back * _SYMBOLS + symbol not in step:
