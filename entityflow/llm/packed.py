@@ -19,7 +19,7 @@ SCHEMA = "bucket int, docs binary, runs binary, tokens binary, extra binary"
 _ARROW = pa.schema([("bucket", pa.int32()), *[(n, pa.binary()) for n in ("docs", "runs", "tokens", "extra")]])
 
 #: Tokens that a bucket holds on average; a few hundred MB at most while it is worked on.
-BUCKET_TOKENS = 4_000_000
+BUCKET_TOKENS = 2_500_000
 _FLUSH_TOKENS = 1_500_000
 
 
