@@ -39,7 +39,8 @@ def parse_request(value: Column) -> Column:
 
     A value is malformed when it is null, empty or anything but one JSON
     object. Field names are case-sensitive, unknown fields are ignored and a
-    non-string value keeps its JSON text. Malformed values give null fields.
+    non-string value keeps its JSON text, fractions in their shortest form
+    (``1.10`` gives ``1.1``). Malformed values give null fields.
     """
     parsed = F.from_json(value, _REQUEST_PARSE_SCHEMA, _PARSE_OPTIONS)
     malformed = parsed.isNull() | parsed[_CORRUPT].isNotNull() | ~_is_one_value(value)
@@ -87,8 +88,19 @@ def result_struct(
 
 
 def encode_result(result: Column) -> Column:
-    """Compact JSON of a result record: nulls left out, ``[]`` kept, 12 ms as ``12.0``."""
-    return F.to_json(result)
+    """Compact JSON of a result record: nulls left out, ``[]`` kept, 12 ms as ``12.0``.
+
+    Spark writes long call times with an exponent; they are written out. Quotes
+    inside strings are escaped, so the pattern meets the member itself only.
+    """
+    exponent = F.lit(r'(?<="process_time":)-?[0-9.]+E-?[0-9]+')
+
+    def written_out(text: Column) -> Column:
+        plain = F.regexp_substr(text, exponent).try_cast("decimal(38,20)").cast("string")
+        return F.coalesce(F.regexp_replace(text, exponent, F.regexp_replace(plain, r"(\.[0-9]+?)0+$", "$1")), text)
+
+    # A one-element list binds the text, so the record is encoded once.
+    return F.transform(F.array(F.to_json(result)), written_out)[0]
 
 
 def error_class(message: Column) -> Column:

@@ -104,8 +104,12 @@ def entity_mentions_index(outputs: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def write_mentions_index(index: DataFrame, path: str) -> None:
-    """Store the mention index as Parquet, one folder per category, for label-scoped search."""
-    index.write.mode("errorifexists").partitionBy("category").parquet(path)
+    """Store the mention index as Parquet, one folder per category, for label-scoped search.
+
+    Folder names can't tell an empty category from a missing one, nor ``7``
+    from ``07``, so they come from a copy, ``category_folder``.
+    """
+    index.withColumn("category_folder", F.col("category")).write.mode("errorifexists").partitionBy("category_folder").parquet(path)
 
 
 def model_error_summary(outputs: DataFrame) -> DataFrame:

@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityflow.operators.messages import distinct_messages
-from entityflow.operators.quality import current_annotations
-from entityflow.schemas import MESSAGE_ID
+from entityflow.operators.responses import result_assemble
 
 
 def upsert(table: DataFrame | None, updates: DataFrame, keys: list[str], order: Column) -> DataFrame:
@@ -62,24 +60,13 @@ class VersionedTable:
         merged = upsert(self.read(), updates, keys, order)
         merged.write.mode("overwrite").parquet(self.path(self.version + 1))
         self.version += 1
-        return self.read()
+        return self.spark.read.schema(merged.schema).parquet(self.path(self.version))
 
 
-def result_latest_per_key(assembled: DataFrame) -> DataFrame:
-    """One row per non-null key: the result of the message with the largest (partition, offset)."""
-    keyed = assembled.where(F.col("key").isNotNull()).select("key", *MESSAGE_ID, "value")
-    return upsert(None, keyed, ["key"], F.struct("partition", "offset"))
-
-
-def uuid_result_rows(assembled: DataFrame, outputs: DataFrame, messages: DataFrame) -> DataFrame:
-    """Assembled results with the message timestamp and the output's ``received_at``, uuid not null."""
-    stamps = distinct_messages(messages.select(*MESSAGE_ID, F.col("timestamp").alias("message_timestamp")))
-    ids = outputs.select("output_id", *MESSAGE_ID, "received_at")
-    rows = assembled.where(F.col("uuid").isNotNull()).join(ids, "output_id").join(
-        stamps, MESSAGE_ID, "left"
-    )
-    return rows.select(
-        "uuid", "output_id", "message_timestamp", "ner", "error_message",
+def uuid_result_rows(outputs: DataFrame, messages: DataFrame) -> DataFrame:
+    """Assembled results with the message timestamp and the output's ``received_at``; rows without a uuid stay."""
+    return result_assemble(outputs, messages, ("received_at",), ("timestamp",)).select(
+        "uuid", "output_id", F.col("timestamp").alias("message_timestamp"), "ner", "error_message",
         "ts_start", "ts_end", "process_time", "received_at",
     )
 
@@ -89,13 +76,6 @@ def uuid_order() -> Column:
     return F.struct("message_timestamp", "output_id")
 
 
-def gold_annotation_upsert(gold: DataFrame) -> DataFrame:
-    """The current annotation per message (latest annotated_at, ties to larger id), pending ones skipped."""
-    return current_annotations(gold).select(
-        *MESSAGE_ID, "annotation_id", "annotator", "annotated_at", "entities"
-    )
-
-
 def gold_order() -> Column:
     """Latest annotation wins; equal times go to the larger annotation id."""
     return F.struct("annotated_at", "annotation_id")

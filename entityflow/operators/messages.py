@@ -14,7 +14,7 @@ NULL_TEXT_STATUS = "null_text"
 EMPTY_TEXT = "empty_text"
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
+def distinct_messages(messages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per (topic, partition, offset).
 
     Rows repeated by overlapping reads of the log are whole copies, and so are
@@ -23,9 +23,13 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     map-side (keeping "any copy per identity" would need a sort-based
     aggregation over the string columns). Project the columns a job needs
     before calling this: the exchange moves only what is left.
+
+    ``partitions`` fixes the number of partitions, for CPU-heavy work that
+    follows; otherwise adaptive execution may merge small ones.
     """
     # Copies of a message meet by its identity, which later joins and groupings reuse.
-    return messages.repartition("topic", "partition", "offset").distinct()
+    number = [] if partitions is None else [partitions]
+    return messages.repartition(*number, *MESSAGE_ID).distinct()
 
 
 def envelope_cast(messages: DataFrame) -> DataFrame:
@@ -77,9 +81,9 @@ def request_status(value: Column) -> Column:
 
 
 def validate_requests(messages: DataFrame) -> DataFrame:
-    """Status and raw value per input row: ``topic, partition, offset, timestamp, status, value``."""
-    raw = messages.select(*MESSAGE_ID, "timestamp", as_text(F.col("value")).alias("value"))
-    return raw.select(*MESSAGE_ID, "timestamp", request_status(F.col("value")).alias("status"), "value")
+    """Status and raw value per input row: ``topic, partition, offset, timestamp, key, status, value``."""
+    raw = messages.select(*MESSAGE_ID, "timestamp", "key", as_text(F.col("value")).alias("value"))
+    return raw.select(*MESSAGE_ID, "timestamp", "key", request_status(F.col("value")).alias("status"), "value")
 
 
 def split_valid(validated: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -162,6 +162,21 @@ def tagger_quality_by_category(held_out: DataFrame, tagged: DataFrame) -> DataFr
     return pair_scores_by_category(_pairs(held_out, "entities"), predicted)
 
 
+def tagger_quality_gate(held_out: DataFrame, tagged: DataFrame, threshold: float = PASS_THRESHOLD) -> DataFrame:
+    """Per held-out message: Jaccard of its annotated and tagged texts, and whether it passes.
+
+    Takes the inputs of :func:`tagger_quality_by_category`. A message without
+    any tagged text is scored against an empty set.
+    """
+    found = tagged.where(F.col("entity").isNotNull()).groupBy(*MESSAGE_ID).agg(F.collect_set("entity").alias("found"))
+    score = jaccard(
+        entity_texts(F.col("entities")), F.coalesce(F.col("found"), F.array().cast("array<string>"))
+    )
+    return held_out.join(found, MESSAGE_ID, "left").select(*MESSAGE_ID, score.alias("score")).withColumn(
+        "passed", F.coalesce(F.col("score") > threshold, F.lit(False))
+    )
+
+
 def model_rule_agreement(outputs: DataFrame, messages: DataFrame) -> DataFrame:
     """Per answered message: Jaccard of the model's and the rules' entity texts, and one-sided counts."""
     chosen = chosen_responses(outputs).where(F.col("ner").isNotNull()).select(

@@ -95,15 +95,20 @@ def model_output_assembly(outputs: DataFrame, messages: DataFrame) -> DataFrame:
     return joined.select(*MESSAGE_ID, "key", value.alias("value"))
 
 
-def result_assemble(outputs: DataFrame, messages: DataFrame) -> DataFrame:
-    """Result record per output: deduplicated entities, inference fields, request uuid and lang."""
-    decoded = decode_outputs(outputs, *MESSAGE_ID)
-    requests = message_requests(messages).drop("key")
+def result_assemble(
+    outputs: DataFrame, messages: DataFrame, output_extra: tuple[str, ...] = (), message_extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Result record per output: deduplicated entities, inference fields, request uuid and lang.
+
+    ``output_extra`` and ``message_extra`` name further columns of either side to carry along.
+    """
+    decoded = decode_outputs(outputs, *MESSAGE_ID, *output_extra)
+    requests = message_requests(messages, *message_extra).drop("key")
     joined = decoded.join(requests, MESSAGE_ID, "left")
     return joined.select(
         "output_id",
         dedup_entities(F.col("ner")).alias("ner"),
-        "ts_start", "ts_end", "process_time", "uuid", "lang", "error_message",
+        "ts_start", "ts_end", "process_time", "uuid", "lang", "error_message", *output_extra, *message_extra,
     )
 
 
@@ -127,8 +132,6 @@ def chosen_with_requests(outputs: DataFrame, messages: DataFrame, *extra: str) -
     )
 
 
-
-
 def inference_timing_profile(outputs: DataFrame) -> DataFrame:
     """Per worker: decodable calls, errors, mean and longest call time and clock anomalies.
 

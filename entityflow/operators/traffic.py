@@ -19,7 +19,7 @@ def redelivered_row_dedup(messages: DataFrame) -> DataFrame:
 
 
 def request_validation(messages: DataFrame) -> DataFrame:
-    """Status of each distinct message with its timestamp and raw value."""
+    """Status of each distinct message with its timestamp, key and raw value."""
     return distinct_messages(validate_requests(messages))
 
 

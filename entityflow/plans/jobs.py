@@ -68,13 +68,17 @@ def request_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status per distinct message; the bad ones are written to a quarantine table."""
-    validated = traffic.request_validation(_messages(spark, tables_dir)).drop("timestamp")
-    _, bad = msg.split_valid(validated)
-    quarantine = new_work_dir(spark, "quarantine")
-    bad.write.mode("errorifexists").parquet(quarantine)
-    log.info("quarantined requests written to %s", quarantine)
-    return validated
+    """Status per distinct message; bad ones go to a quarantine table, good ones through extraction.
+
+    The classified messages are stored once, so both ways read them without classifying again.
+    """
+    validated = _written(traffic.request_validation(_messages(spark, tables_dir)).drop("timestamp"), "validated")
+    good, bad = msg.split_valid(validated)
+    quarantine, extracted = new_work_dir(spark, "quarantine"), new_work_dir(spark, "entities")
+    bad.drop("key").write.mode("errorifexists").parquet(quarantine)
+    extraction.batch_entity_extraction(good).write.mode("errorifexists").parquet(extracted)
+    log.info("quarantined requests written to %s, entities of the others to %s", quarantine, extracted)
+    return validated.drop("key")
 
 
 def request_validation_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,11 +371,11 @@ def results_merge_by_uuid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     outputs = _outputs(spark, tables_dir)
     messages = _messages(spark, tables_dir)
-    assembled = responses.result_assemble(outputs, messages)
-    rows = merges.uuid_result_rows(assembled, outputs, messages).withColumn(
+    rows = merges.uuid_result_rows(outputs, messages).withColumn(
         "received_day", F.floor(F.unix_micros("received_at") / 86_400_000_000)
     )
-    staged = _written(rows, "results-by-day", day="received_day")
+    # Rows without a uuid go after storing: a filter here would parse every request twice.
+    staged = _written(rows, "results-by-day", day="received_day").where(F.col("uuid").isNotNull())
     days = sorted(r["received_day"] for r in staged.select("received_day").distinct().collect())
     table = merges.VersionedTable(spark, new_work_dir(spark, "results-by-uuid"))
     result = None
@@ -415,13 +419,14 @@ def learned_entity_tagger(spark: SparkSession, tables_dir: str, only: DataFrame
     ``only`` limits tagging to the messages whose identity it lists.
     """
     keys = ["topic", "partition", "offset"]
-    messages = _messages(spark, tables_dir)
-    if only is not None:
+    messages = _messages(spark, tables_dir).select(*keys, "key", "value")
+    if only is None:
+        messages = spread(messages)
+    else:
         messages = messages.join(only.select(*keys).distinct(), keys, "left_semi")
     saved = learning.NaiveBayes.load(spark, train_and_save_tagger(spark, tables_dir))
     # Null texts yield no candidates; no filter, which would re-parse every value.
-    texts = msg.distinct_messages(msg.decode_requests(messages).select(*keys, "text"))
-    return learning.tag_texts(saved, texts, keys)
+    return learning.tag_texts(saved, msg.decode_requests(messages).select(*keys, "text"), keys)
 
 
 def tagger_quality_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,15 +440,18 @@ def tagger_quality_by_category(spark: SparkSession, tables_dir: str) -> DataFram
     return quality.tagger_quality_by_category(held_out, tagged)
 
 
+def tagger_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does the learned tagger find the annotated texts of each held-out message?
+
+    A retrained tagger should go into service only when nearly all messages pass.
+    """
+    held_out = _training_split(_gold(spark, tables_dir), held_out=True).select(*MESSAGE_ID, "entities")
+    return quality.tagger_quality_gate(held_out, learned_entity_tagger(spark, tables_dir, only=held_out))
+
+
 def entity_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn entity labels from the training split and label every text the model found."""
-    train = _training_split(_gold(spark, tables_dir)).select(
-        "topic", "partition", "offset", F.posexplode("entities").alias("pos", "g")
-    )
-    pairs = train.select(
-        F.struct("topic", "partition", "offset", "pos").alias("id"),
-        F.col("g.entity").alias("entity"), F.col("g.category").alias("category"),
-    )
+    pairs = _training_split(_gold(spark, tables_dir)).select(F.inline("entities"))
     model = learning.train_surface_classifier(pairs)
     return learning.classify_surfaces(model, mentions.chosen_mentions(_outputs(spark, tables_dir)))
 
@@ -452,9 +460,6 @@ def model_entity_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the saved tagger as a per-text model on every distinct request, with errors and timing."""
     path = train_and_save_tagger(spark, tables_dir)
     ship_package(spark)
-    decoded = msg.distinct_messages(
-        msg.decode_requests(_messages(spark, tables_dir)).select(
-            "topic", "partition", "offset", "key", "uuid", "text", "lang", "malformed"
-        )
-    )
-    return model.model_entity_extract(spread(decoded), model.TaggerLoader(path))
+    messages = _messages(spark, tables_dir)
+    tasks = max(spark.sparkContext.defaultParallelism, messages.rdd.getNumPartitions())
+    return model.model_entity_extract(msg.distinct_messages(msg.decode_requests(messages), tasks), model.TaggerLoader(path))

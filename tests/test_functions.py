@@ -185,3 +185,25 @@ def test_versioned_table_continues_from_what_another_writer_left(spark, scratch_
     VersionedTable(spark, scratch_dir).merge(rows((1, 1, "a"), (2, 1, "b")), ["k"], F.col("at"))
     merged = VersionedTable(spark, scratch_dir).merge(rows((2, 2, "c"), (3, 1, "d")), ["k"], F.col("at"))
     assert sorted((r.k, r.v) for r in merged.collect()) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_long_call_times_are_written_without_an_exponent(spark):
+    from pyspark.sql import functions as F
+
+    times = [12345678.0, 10000000.25, 12.0, -20000000.0, None]
+    df = spark.createDataFrame([(t,) for t in times], "process_time double")
+    # Made-up text that looks like the member: it must stay as it is.
+    text = '"process_time":1.0E7'
+    values = [r[0] for r in df.select(encode_result(F.struct("process_time", F.lit(text).alias("uuid")))).collect()]
+    numbers = ["12345678.0", "10000000.25", "12.0", "-20000000.0"]
+    assert [v.split(",")[0] for v in values[:4]] == [f'{{"process_time":{n}' for n in numbers]
+    assert [json.loads(v)["uuid"] for v in values] == [text] * 5
+
+
+def test_mention_index_keeps_empty_and_numeric_categories(spark, scratch_dir):
+    from entityflow.operators.mentions import write_mentions_index
+
+    rows = [("a", ""), ("b", None), ("c", "07")]
+    path = f"{scratch_dir}/index"
+    write_mentions_index(spark.createDataFrame(rows, "entity string, category string"), path)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("entity", "category").collect()) == rows

@@ -168,3 +168,35 @@ def test_tagger_quality_counts_every_held_out_pair(spark):
     assert got == _brute_scores(gold, predicted)
     tp = sum(v[0] for v in got.values())
     assert tp / max(1, sum(v[0] + v[2] for v in got.values())) >= 0.5
+
+
+def test_both_forms_of_the_tagger_agree(spark):
+    folder = data_dir("sf0.01")
+    keys = ["topic", "partition", "offset"]
+    columns = jobs.learned_entity_tagger(spark, folder).select(*keys, "position", "entity", "category")
+    per_text = jobs.model_entity_extract(spark, folder).select(*keys, F.posexplode("ner").alias("position", "m")).select(
+        *keys, "position", "m.entity", "m.category"
+    )
+    assert {tuple(r) for r in columns.collect()} == {tuple(r) for r in per_text.collect()}
+
+
+def test_neighbouring_words_count_at_any_length_and_distance(spark):
+    from entityflow.operators.learning import tagger_candidates
+
+    long_word = "x" * 60
+    texts = spark.createDataFrame([(1, f"{long_word} ,  --  Ana Rui  ...  then 5th"), (2, None), (3, "")], "id int, text string")
+    rows = [(r.id, r.span, r.prev, r.next) for r in tagger_candidates(texts, ["id"]).orderBy("idx", "variant").collect()]
+    assert rows == [(1, "Ana Rui", long_word, "then"), (1, "Rui", "Ana", "then"), (1, "5th", "then", "")]
+
+
+def test_tagger_gate_scores_each_held_out_message(spark):
+    entity = "array<struct<entity:string,category:string>>"
+    held = spark.createDataFrame(
+        [("t", 0, 1, [("Ada", "PER"), ("Rome", "LOC")]), ("t", 0, 3, [("Oslo", "LOC")])], f"topic string, partition int, offset long, entities {entity}"
+    )
+    tagged = spark.createDataFrame(
+        [("t", 0, 1, "Ada", "PER"), ("t", 0, 1, "Rome", "ORG"), ("t", 0, 5, "Oslo", "LOC")],
+        "topic string, partition int, offset long, entity string, category string",
+    )
+    got = {r["offset"]: (r["score"], r["passed"]) for r in quality.tagger_quality_gate(held, tagged).collect()}
+    assert got == {1: (1.0, True), 3: (0.0, False)}
