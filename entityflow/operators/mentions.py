@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from entityflow.functions import dedup_entities, error_class, utc_date
 from entityflow.operators.extraction import flatten_mentions
+from entityflow.operators.messages import distinct_messages
 from entityflow.operators.responses import chosen_responses, chosen_with_requests, decode_outputs
 from entityflow.schemas import MESSAGE_ID
 
@@ -46,6 +47,38 @@ def top_entities_per_category(counts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def daily_entity_messages(outputs: DataFrame, messages: DataFrame) -> DataFrame:
+    """``day, category, entity, messages``: how many messages of each UTC day mention an entity under a category.
+
+    A row with null category and entity counts all answered messages of the
+    day; mentions without a text or a category are left out.
+    """
+    days = distinct_messages(messages.select(*MESSAGE_ID, utc_date(F.col("timestamp")).alias("day")))
+    chosen = chosen_responses(outputs).select(*MESSAGE_ID, "ner").join(days, MESSAGE_ID)
+    named = F.filter("ner", lambda m: m["entity"].isNotNull() & m["category"].isNotNull())
+    every = F.array(F.lit(None).cast("struct<entity:string,category:string>"))
+    listed = chosen.select("day", F.explode(F.concat(every, F.coalesce(F.array_distinct(named), F.array()))).alias("m"))
+    return listed.groupBy("day", "m.category", "m.entity").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def entity_trends_daily(daily: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` entities per day and category whose messages rose most since the day before.
+
+    Takes the counts of :func:`daily_entity_messages`. Days that follow one
+    without answered messages are left out, as nothing is known to rise from.
+    """
+    following = F.date_add("day", 1).alias("day")
+    now = daily.select("day", "category", "entity", "messages", F.lit(0).cast("long").alias("previous"))
+    before = daily.select(following, "category", "entity", F.lit(0).cast("long").alias("messages"), F.col("messages").alias("previous"))
+    both = now.unionByName(before).where(F.col("entity").isNotNull())
+    changes = both.groupBy("day", "category", "entity").agg(F.sum("messages").alias("messages"), F.sum("previous").alias("previous"))
+    rising = changes.withColumn("rise", F.col("messages") - F.col("previous")).where(F.col("rise") > 0)
+    known = daily.where(F.col("entity").isNull()).select(following)
+    by_rise = Window.partitionBy("day", "category").orderBy(F.col("rise").desc(), F.col("entity").asc())
+    ranked = rising.join(known, "day", "left_semi").withColumn("rank", F.row_number().over(by_rise)).where(F.col("rank") <= k)
+    return ranked.select("day", "category", F.col("rank").cast("int").alias("rank"), "entity", "messages", "previous", "rise")
+
+
 def entity_category_conflicts(outputs: DataFrame) -> DataFrame:
     """Entity texts labelled with two or more categories across chosen responses."""
     labelled = chosen_mentions(outputs).where(

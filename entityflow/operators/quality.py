@@ -79,10 +79,10 @@ def extraction_quality_gate(gold: DataFrame, threshold: float = PASS_THRESHOLD)
 
 
 def gate_verdict(gated: DataFrame) -> DataFrame:
-    """One row: the number of failing annotations and whether the gate passes."""
+    """One row: how many rows fail, how many there are, and whether the gate passes."""
     return gated.agg(
         F.count_if(~F.col("passed")).alias("failing"),
-        F.count(F.lit(1)).alias("annotations"),
+        F.count(F.lit(1)).alias("rows"),
     ).withColumn("passed", F.col("failing") == 0)
 
 
@@ -163,16 +163,19 @@ def tagger_quality_by_category(held_out: DataFrame, tagged: DataFrame) -> DataFr
 
 
 def tagger_quality_gate(held_out: DataFrame, tagged: DataFrame, threshold: float = PASS_THRESHOLD) -> DataFrame:
-    """Per held-out message: Jaccard of its annotated and tagged texts, and whether it passes.
+    """Per held-out message: its annotated and its tagged texts, their Jaccard, and whether it passes.
 
     Takes the inputs of :func:`tagger_quality_by_category`. A message without
     any tagged text is scored against an empty set.
     """
-    found = tagged.where(F.col("entity").isNotNull()).groupBy(*MESSAGE_ID).agg(F.collect_set("entity").alias("found"))
-    score = jaccard(
-        entity_texts(F.col("entities")), F.coalesce(F.col("found"), F.array().cast("array<string>"))
+    found = tagged.where(F.col("entity").isNotNull()).groupBy(*MESSAGE_ID).agg(
+        F.array_sort(F.collect_set("entity")).alias("predicted")
     )
-    return held_out.join(found, MESSAGE_ID, "left").select(*MESSAGE_ID, score.alias("score")).withColumn(
+    sets = held_out.join(found, MESSAGE_ID, "left").select(
+        *MESSAGE_ID, entity_texts(F.col("entities")).alias("gold"),
+        F.coalesce(F.col("predicted"), F.array().cast("array<string>")).alias("predicted"),
+    )
+    return sets.withColumn("score", jaccard(F.col("gold"), F.col("predicted"))).withColumn(
         "passed", F.coalesce(F.col("score") > threshold, F.lit(False))
     )
 

@@ -11,9 +11,10 @@ from entityflow.functions import (
     entity_texts,
     parse_inference,
     result_struct,
+    rule_mentions,
 )
 from entityflow.context import spread
-from entityflow.operators.messages import decode_requests, distinct_messages
+from entityflow.operators.messages import decode_requests, distinct_messages, request_error
 from entityflow.schemas import INFERENCE_SCHEMA, MESSAGE_ID
 
 INFERENCE_FIELDS = [f.name for f in INFERENCE_SCHEMA.fields]
@@ -112,6 +113,35 @@ def result_assemble(
     )
 
 
+def complete_results(outputs: DataFrame, messages: DataFrame) -> DataFrame:
+    """One keyed result for every stored message: the model's where it succeeded, else the offline rules'.
+
+    Columns: ``topic, partition, offset, key, source, value`` with ``source``
+    model or rules. The latest successful response counts, so a later failed
+    call never replaces it. Texts are only searched for messages without one.
+    """
+    decoded = decode_outputs(outputs, *MESSAGE_ID, "received_at")
+    succeeded = F.col("ner").isNotNull() & F.col("error_message").isNull()
+    record = F.struct("ner", "ts_start", "ts_end", "process_time")
+    # Failed calls rank last and go after the aggregation; an earlier filter would parse every body twice.
+    best = decoded.groupBy(*MESSAGE_ID).agg(
+        F.max_by(record, F.struct(succeeded.alias("succeeded"), "received_at", "output_id")).alias("call"), F.bool_or(succeeded).alias("answered")
+    ).where("answered")
+    requests = distinct_messages(decode_requests(spread(messages.select(*MESSAGE_ID, "key", "value"))))
+    answered = F.coalesce("answered", F.lit(False))
+    error = F.when(~answered, request_error(F.col("malformed"), F.col("text")))
+    joined = requests.join(best, MESSAGE_ID, "left").select(
+        *MESSAGE_ID, "key", "uuid", "lang", "call", error.alias("error_message"),
+        F.when(answered, "model").otherwise("rules").alias("source"),
+        F.when(answered, F.col("call.ner")).when(error.isNull(), rule_mentions(F.col("text"))).alias("mentions"),
+    )
+    value = result_struct(
+        dedup_entities(F.col("mentions")), F.col("call.ts_start"), F.col("call.ts_end"),
+        F.col("call.process_time"), F.col("uuid"), F.col("lang"), F.col("error_message"),
+    )
+    return joined.select(*MESSAGE_ID, "key", "source", encode_result(value).alias("value"))
+
+
 def result_encode(assembled: DataFrame) -> DataFrame:
     """``output_id, value`` with the result JSON of each assembled record."""
     return assembled.select(
@@ -153,6 +183,7 @@ def inference_timing_profile(outputs: DataFrame) -> DataFrame:
 __all__ = [
     "chosen_responses",
     "chosen_with_requests",
+    "complete_results",
     "decode_outputs",
     "entity_dedup",
     "entity_text_set",

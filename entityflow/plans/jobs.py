@@ -25,7 +25,9 @@ from entityflow.operators import (
     progress,
     quality,
     responses,
+    service,
     sketches,
+    spans,
     traffic,
 )
 from entityflow.schemas import MESSAGE_ID
@@ -125,6 +127,14 @@ def model_output_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.model_output_coverage(_messages(spark, tables_dir), _outputs(spark, tables_dir))
 
 
+def account_usage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service.account_usage_daily(_messages(spark, tables_dir), _outputs(spark, tables_dir))
+
+
+def response_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service.response_latency_profile(_messages(spark, tables_dir), _outputs(spark, tables_dir))
+
+
 def replayed_batch_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.replayed_batch_outputs(_outputs(spark, tables_dir))
 
@@ -173,6 +183,11 @@ def model_output_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(assembled, "results")
 
 
+def result_gap_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One keyed result per stored message, written to a result sink folder."""
+    return _written(responses.complete_results(_outputs(spark, tables_dir), _messages(spark, tables_dir)), "results")
+
+
 def result_assemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.result_assemble(_outputs(spark, tables_dir), _messages(spark, tables_dir))
 
@@ -222,6 +237,17 @@ def entity_mentions_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def entity_span_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The places of all mentions in their texts, written as a table."""
+    return _written(spans.entity_span_index(_outputs(spark, tables_dir), _messages(spark, tables_dir)), "spans")
+
+
+def entity_trends_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The entities that rose most each day; the daily counts behind them are stored once."""
+    daily = mentions.daily_entity_messages(_outputs(spark, tables_dir), _messages(spark, tables_dir))
+    return mentions.entity_trends_daily(_written(daily, "daily-entities"))
+
+
 def entity_alias_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     work_root(spark)
     return aliases.entity_alias_groups(_outputs(spark, tables_dir))
@@ -271,13 +297,16 @@ def low_score_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extraction_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-annotation scores; the failing count and overall verdict are logged."""
-    gated = quality.extraction_quality_gate(_gold(spark, tables_dir))
-    verdict = quality.gate_verdict(gated).first()
-    log.info(
-        "quality gate %s: %d of %d annotations fail",
-        "passed" if verdict["passed"] else "failed", verdict["failing"], verdict["annotations"],
-    )
-    return gated
+    return _gated(quality.extraction_quality_gate(_gold(spark, tables_dir)), "extraction")
+
+
+def _gated(scores: DataFrame, what: str) -> DataFrame:
+    """``scores``, stored, after logging how many of them fail their gate."""
+    scores = _written(scores, f"{what}-gate")
+    verdict = quality.gate_verdict(scores).first()
+    level = logging.INFO if verdict["passed"] else logging.WARNING
+    log.log(level, "%s gate %s: %d of %d fail", what, "passed" if verdict["passed"] else "failed", verdict["failing"], verdict["rows"])
+    return scores
 
 
 def per_category_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,6 +370,12 @@ def batch_offset_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return progress.batch_offset_continuity(tables.progress_log(spark, tables_dir))
 
 
+def batch_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return progress.batch_delivery_audit(
+        tables.progress_log(spark, tables_dir), _messages(spark, tables_dir), _outputs(spark, tables_dir)
+    )
+
+
 # Upserts
 
 
@@ -413,20 +448,19 @@ def train_and_save_tagger(spark: SparkSession, tables_dir: str) -> str:
     return path
 
 
-def learned_entity_tagger(spark: SparkSession, tables_dir: str, only: DataFrame | None = None) -> DataFrame:
-    """Train the tagger on the training split, save it, and tag every distinct message text.
-
-    ``only`` limits tagging to the messages whose identity it lists.
-    """
-    keys = ["topic", "partition", "offset"]
-    messages = _messages(spark, tables_dir).select(*keys, "key", "value")
-    if only is None:
-        messages = spread(messages)
-    else:
-        messages = messages.join(only.select(*keys).distinct(), keys, "left_semi")
+def learned_entity_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the tagger on the training split, save it, and tag every distinct message text."""
+    messages = spread(_messages(spark, tables_dir).select(*MESSAGE_ID, "key", "value"))
     saved = learning.NaiveBayes.load(spark, train_and_save_tagger(spark, tables_dir))
     # Null texts yield no candidates; no filter, which would re-parse every value.
-    return learning.tag_texts(saved, msg.decode_requests(messages).select(*keys, "text"), keys)
+    return learning.tag_texts(saved, msg.decode_requests(messages).select(*MESSAGE_ID, "text"), MESSAGE_ID)
+
+
+def _tagged_held_out(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The held-out annotations, and what a tagger trained on the others finds in their texts."""
+    held_out = _training_split(_gold(spark, tables_dir), held_out=True).select(*MESSAGE_ID, "text", "entities")
+    saved = learning.NaiveBayes.load(spark, train_and_save_tagger(spark, tables_dir))
+    return held_out, learning.tag_texts(saved, held_out.select(*MESSAGE_ID, "text"), MESSAGE_ID)
 
 
 def tagger_quality_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,18 +469,16 @@ def tagger_quality_by_category(spark: SparkSession, tables_dir: str) -> DataFram
     The tagger is trained on the training split only, so these figures track
     how well it generalises between retrainings.
     """
-    held_out = _training_split(_gold(spark, tables_dir), held_out=True).select(*MESSAGE_ID, "entities")
-    tagged = learned_entity_tagger(spark, tables_dir, only=held_out).select(*MESSAGE_ID, "entity", "category")
-    return quality.tagger_quality_by_category(held_out, tagged)
+    return quality.tagger_quality_by_category(*_tagged_held_out(spark, tables_dir))
 
 
 def tagger_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Does the learned tagger find the annotated texts of each held-out message?
 
-    A retrained tagger should go into service only when nearly all messages pass.
+    The failing count and overall verdict are logged, to decide whether a
+    retrained tagger goes into service.
     """
-    held_out = _training_split(_gold(spark, tables_dir), held_out=True).select(*MESSAGE_ID, "entities")
-    return quality.tagger_quality_gate(held_out, learned_entity_tagger(spark, tables_dir, only=held_out))
+    return _gated(quality.tagger_quality_gate(*_tagged_held_out(spark, tables_dir)), "tagger")
 
 
 def entity_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

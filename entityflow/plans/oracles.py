@@ -580,8 +580,102 @@ FROM k"""
 JSONL_REQUEST_INGEST = ingested_lines("file_name, line_no").replace("{key}", "CAST(NULL AS BLOB) AS key, ")
 
 
+_DAY = """CAST(timezone('UTC', r."timestamp") AS DATE)"""
+
+ACCOUNT_USAGE_DAILY = with_ctes(MESSAGES, OUTPUTS) + f"""
+SELECT {_DAY} AS day, r.key_text AS key, count(*) AS messages, CAST(coalesce(sum(length(r.text)), 0) AS BIGINT) AS text_chars,
+       count(c.output_id) AS answered, coalesce(sum(c.process_time), 0.0) AS model_ms
+FROM dreq r LEFT JOIN chosen c USING (topic, "partition", "offset") GROUP BY 1, 2"""
+
+RESPONSE_LATENCY_PROFILE = f"""
+WITH d AS (SELECT DISTINCT {_ID}, "timestamp" FROM request_messages),
+f AS (SELECT {_ID}, min(received_at) AS first FROM model_outputs GROUP BY ALL),
+w AS (
+    SELECT make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS hour,
+           (epoch_us(first) - epoch_us("timestamp")) / 1e6 AS delay
+    FROM d LEFT JOIN f USING (topic, "partition", "offset")
+),
+k AS (
+    SELECT *, row_number() OVER (PARTITION BY hour ORDER BY delay NULLS LAST) AS place, count(delay) OVER (PARTITION BY hour) AS n FROM w
+)
+SELECT hour, count(*) AS messages, count(delay) AS answered,
+       min(delay) FILTER (WHERE place * 100 >= n * 50) AS p50, min(delay) FILTER (WHERE place * 100 >= n * 95) AS p95,
+       min(delay) FILTER (WHERE place * 100 >= n * 99) AS p99, max(delay) AS max_delay
+FROM k GROUP BY hour"""
+
+BATCH_DELIVERY_AUDIT = with_ctes(_PROGRESS) + f""",
+kept AS (SELECT * FROM dp QUALIFY row_number() OVER (PARTITION BY query_id, batch_id ORDER BY logged_at DESC, run_id DESC) = 1),
+kept_ends AS (SELECT query_id, batch_id, topic, "partition", end_offset FROM ends SEMI JOIN kept USING (query_id, run_id, batch_id)),
+start_topics AS (
+    SELECT query_id, batch_id, unnest(map_entries(TRY_CAST(json_extract(s, '$.startOffset') AS MAP(VARCHAR, MAP(VARCHAR, BIGINT))))) AS t
+    FROM src SEMI JOIN kept USING (query_id, run_id, batch_id)
+),
+starts AS (
+    SELECT query_id, batch_id, t.key AS topic, CAST(p.key AS INTEGER) AS "partition", p.value AS start_offset
+    FROM (SELECT *, unnest(map_entries(t.value)) AS p FROM start_topics)
+),
+ranges AS (
+    SELECT e.query_id, e.batch_id, e.topic, e."partition", coalesce(s.start_offset, b.end_offset) AS start_offset, e.end_offset
+    FROM kept_ends e
+    LEFT JOIN starts s USING (query_id, batch_id, topic, "partition")
+    LEFT JOIN kept_ends b ON b.query_id = e.query_id AND b.batch_id = e.batch_id - 1 AND b.topic = e.topic AND b."partition" = e."partition"
+),
+d AS (SELECT DISTINCT {_ID} FROM request_messages),
+calls AS (SELECT DISTINCT {_ID}, batch_id AS answered_in FROM model_outputs),
+hits AS (
+    SELECT r.query_id, r.batch_id, r.topic, r."partition", count(*) AS stored, count(c.answered_in) AS answered
+    FROM ranges r JOIN d ON d.topic = r.topic AND d."partition" = r."partition" AND d."offset" < r.end_offset
+                        AND (r.start_offset IS NULL OR d."offset" >= r.start_offset)
+    LEFT JOIN calls c ON c.topic = d.topic AND c."partition" = d."partition" AND c."offset" = d."offset" AND c.answered_in = r.batch_id
+    GROUP BY ALL
+)
+SELECT query_id, batch_id, topic, "partition", start_offset, end_offset, coalesce(stored, 0) AS stored, coalesce(answered, 0) AS answered
+FROM ranges LEFT JOIN hits USING (query_id, batch_id, topic, "partition")"""
+
+ENTITY_TRENDS_DAILY = with_ctes(MESSAGES, OUTPUTS) + f""",
+n AS (
+    SELECT {_DAY} AS day, m.category, m.entity, count(DISTINCT ({_ID})) AS messages
+    FROM chosen_mentions m JOIN dreq r USING (topic, "partition", "offset")
+    WHERE m.category IS NOT NULL AND m.entity IS NOT NULL GROUP BY ALL
+),
+known AS (SELECT DISTINCT {_DAY} + 1 AS day FROM chosen JOIN dreq r USING (topic, "partition", "offset")),
+c AS (
+    SELECT a.*, coalesce(b.messages, 0) AS previous, a.messages - coalesce(b.messages, 0) AS rise
+    FROM n a LEFT JOIN n b ON b.day = a.day - 1 AND b.category = a.category AND b.entity = a.entity
+)
+SELECT day, category, CAST(row_number() OVER (PARTITION BY day, category ORDER BY rise DESC, entity) AS INTEGER) AS rank,
+       entity, messages, previous, rise
+FROM c SEMI JOIN known USING (day) WHERE rise > 0 QUALIFY rank <= 10"""
+
+RESULT_GAP_BACKFILL = with_ctes(MESSAGES, OUTPUTS) + f""",
+best AS (
+    SELECT * FROM inf WHERE ner IS NOT NULL AND error_message IS NULL
+    QUALIFY row_number() OVER (PARTITION BY {_ID} ORDER BY received_at DESC, output_id DESC) = 1
+),
+open AS (
+    SELECT r.*, b.output_id, b.ts_start, b.ts_end, b.process_time,
+           CASE WHEN b.output_id IS NULL THEN {REQUEST_ERROR.replace("malformed T", "r.malformed T")} END AS err,
+           CASE WHEN b.output_id IS NOT NULL THEN b.ner WHEN NOT r.malformed AND text IS NOT NULL THEN {rule_list('text')} END AS raw
+    FROM dreq r LEFT JOIN best b USING (topic, "partition", "offset")
+),
+filled AS (SELECT *, {dedup('raw')} AS dner FROM open)
+SELECT {_ID}, key_text AS key, CASE WHEN output_id IS NULL THEN 'rules' ELSE 'model' END AS source,
+       {result_json("dner", "ts_start", "ts_end", "process_time", "uuid", "lang", "err")} AS value
+FROM filled"""
+
+STREAM_RESPONSE_JOIN = with_ctes(MESSAGES, OUTPUTS) + f"""
+SELECT i.output_id, {_ID}, r.key_text AS key, r.uuid, r.text, r.lang, {dedup('ner')} AS ner, i.error_message
+FROM inf i JOIN dreq r USING (topic, "partition", "offset")"""
+
+
 # Exact answers keyed by job name.
 ORACLES = {
+    "account_usage_daily": ACCOUNT_USAGE_DAILY,
+    "response_latency_profile": RESPONSE_LATENCY_PROFILE,
+    "batch_delivery_audit": BATCH_DELIVERY_AUDIT,
+    "entity_trends_daily": ENTITY_TRENDS_DAILY,
+    "result_gap_backfill": RESULT_GAP_BACKFILL,
+    "stream_response_join": STREAM_RESPONSE_JOIN,
     "envelope_cast": ENVELOPE_CAST,
     "request_decode": REQUEST_DECODE,
     "request_validation": REQUEST_VALIDATION,

@@ -25,10 +25,10 @@ def _outputs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_stream(spark, tables_dir, "model_outputs", MODEL_OUTPUT_SCHEMA)
 
 
-def _run_update(spark: SparkSession, aggregated: DataFrame, keys: list[str], purpose: str) -> DataFrame:
+def _run_update(spark: SparkSession, aggregated: DataFrame, keys: list[str], purpose: str, output_mode: str = "update") -> DataFrame:
     work = new_work_dir(spark, purpose)
     log = monitors.UpdateLog(f"{work}/out", keys)
-    query = monitors.start_update_stream(aggregated, log, f"{work}/checkpoint", available_now=True)
+    query = monitors.start_update_stream(aggregated, log, f"{work}/checkpoint", output_mode=output_mode, available_now=True)
     query.awaitTermination()
     return log.current(spark)
 
@@ -53,6 +53,11 @@ def stream_uuid_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_update(spark, firsts, ["uuid"], "uuid-dedup")
 
 
+def stream_response_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    joined = monitors.responses_with_requests(_outputs_stream(spark, tables_dir), _messages_stream(spark, tables_dir))
+    return _run_update(spark, joined, ["output_id"], "response-join", output_mode="append")
+
+
 def stream_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bad rows go to a quarantine sink, ok rows to extraction; returns the quarantine sink."""
     work = new_work_dir(spark, "validation")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from entityflow.functions import dedup_entities, parse_inference, parse_request
+from entityflow.functions import as_text, dedup_entities, parse_inference, parse_request
 from entityflow.schemas import MESSAGE_ID
 
 ALERT_ERROR_RATE = 0.2
@@ -46,13 +46,14 @@ def start_update_stream(
     log: UpdateLog,
     checkpoint: str,
     *,
+    output_mode: str = "update",
     available_now: bool = False,
     trigger: str = "1 minute",
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into ``log``."""
+    """Run a stateful stream into ``log``; joins of two streams need the output mode ``append``."""
     writer = (
-        aggregated.writeStream.outputMode("update")
+        aggregated.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(log.write)
     )
@@ -130,3 +131,23 @@ def first_request_per_uuid(messages: DataFrame) -> DataFrame:
     return decoded.groupBy(F.col("_r.uuid").alias("uuid")).agg(
         F.min_by(record, order).alias("_m"), F.count(F.col("_r.uuid")).alias("_n")
     ).where(F.col("_n") > 0).select("uuid", "_m.*")
+
+
+def responses_with_requests(outputs: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each model response with the request it answers, whichever of the two arrives first.
+
+    Both sides wait in the join state for as long as the query lives, already
+    decoded, as a response can come any time later. Large inputs want the
+    RocksDB state store. A message read twice gives equal rows, which a log
+    keyed by ``output_id`` keeps once.
+    """
+    requests = messages.select(
+        *MESSAGE_ID, as_text(F.col("key")).alias("key"), parse_request(as_text(F.col("value"))).alias("_r")
+    ).select(*MESSAGE_ID, "key", "_r.uuid", "_r.text", "_r.lang")
+    decoded = outputs.select("output_id", *MESSAGE_ID, parse_inference(F.col("body")).alias("_i")).select(
+        "output_id", *MESSAGE_ID, F.col("_i.ner").alias("ner"), F.col("_i.error_message").alias("error_message")
+    )
+    answers = decoded.withColumn("ner", dedup_entities(F.col("ner")))
+    return answers.join(requests, MESSAGE_ID).select(
+        "output_id", *MESSAGE_ID, "key", "uuid", "text", "lang", "ner", "error_message"
+    )

@@ -11,6 +11,7 @@ from entityflow.operators import model as model_backend
 from entityflow.operators import quality
 from entityflow.operators.messages import decode_requests
 from entityflow.operators.quality import current_annotations
+from entityflow.operators.model import TaggerLoader
 from entityflow.plans import jobs
 
 
@@ -154,17 +155,14 @@ def test_tagger_quality_counts_every_held_out_pair(spark):
     folder = data_dir("sf0.01")
     keys = ["topic", "partition", "offset"]
     got = {r["category"]: (r["tp"], r["fp"], r["fn"]) for r in jobs.tagger_quality_by_category(spark, folder).collect()}
-    held = _split(spark, folder, True).select(*keys, "entities").collect()
-    held_ids = {(r["topic"], r["partition"], r["offset"]) for r in held}
+    held = _split(spark, folder, True).select(*keys, "text", "entities").collect()
     gold = [
         ((r["topic"], r["partition"], r["offset"]), e["entity"], e["category"])
         for r in held for e in (r["entities"] or [])
     ]
-    predicted = [
-        ((r["topic"], r["partition"], r["offset"]), r["entity"], r["category"])
-        for r in jobs.learned_entity_tagger(spark, folder).collect()
-        if (r["topic"], r["partition"], r["offset"]) in held_ids
-    ]
+    # Annotators see texts with tidied white space, so it is those texts that the tagger is scored on.
+    tag = TaggerLoader(jobs.train_and_save_tagger(spark, folder))()
+    predicted = [((r["topic"], r["partition"], r["offset"]), e, c) for r in held for e, c in tag(r["text"])]
     assert got == _brute_scores(gold, predicted)
     tp = sum(v[0] for v in got.values())
     assert tp / max(1, sum(v[0] + v[2] for v in got.values())) >= 0.5
@@ -198,5 +196,5 @@ def test_tagger_gate_scores_each_held_out_message(spark):
         [("t", 0, 1, "Ada", "PER"), ("t", 0, 1, "Rome", "ORG"), ("t", 0, 5, "Oslo", "LOC")],
         "topic string, partition int, offset long, entity string, category string",
     )
-    got = {r["offset"]: (r["score"], r["passed"]) for r in quality.tagger_quality_gate(held, tagged).collect()}
-    assert got == {1: (1.0, True), 3: (0.0, False)}
+    got = {r["offset"]: tuple(r)[3:] for r in quality.tagger_quality_gate(held, tagged).collect()}
+    assert got == {1: (["Ada", "Rome"], ["Ada", "Rome"], 1.0, True), 3: (["Oslo"], [], 0.0, False)}
