@@ -33,19 +33,26 @@ def account_usage_daily(messages: DataFrame, outputs: DataFrame) -> DataFrame:
     )
 
 
-def response_latency_profile(messages: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Per UTC hour of producer time: exact percentiles of the wait for a message's first response, in seconds.
+def response_delays(messages: DataFrame, outputs: DataFrame) -> DataFrame:
+    """``hour, delay, n``: how many messages of each UTC hour got their first response after so many microseconds.
 
-    Equal delays are counted together, then summed within each second of
-    delay and across seconds. So the percentiles are exact, and no task holds
-    all delays of a busy hour.
+    Messages without a response have a null delay; clock differences can make one negative.
     """
     first = outputs.groupBy(*MESSAGE_ID).agg(F.min("received_at").alias("received_at"))
     sent = distinct_messages(messages.select(*MESSAGE_ID, "timestamp"))
     delays = sent.join(first, MESSAGE_ID, "left").select(
         utc_hour(F.col("timestamp")).alias("hour"), (F.unix_micros("received_at") - F.unix_micros("timestamp")).alias("delay")
     )
-    counts = delays.groupBy("hour", "delay").agg(F.count(F.lit(1)).alias("n"), F.count("delay").alias("known")).withColumn(
+    return delays.groupBy("hour", "delay").agg(F.count(F.lit(1)).alias("n"))
+
+
+def response_latency_profile(delays: DataFrame) -> DataFrame:
+    """Per hour of :func:`response_delays`: messages, answered ones, and exact percentiles of the delay in seconds.
+
+    Counts are summed within each second of delay and then across seconds, so
+    no task sorts all delays of a busy hour.
+    """
+    counts = delays.withColumn("known", F.when(F.col("delay").isNotNull(), F.col("n")).otherwise(0)).withColumn(
         "second", F.coalesce(F.floor(F.col("delay") / 1_000_000), F.lit(0))
     )
     hour = Window.partitionBy("hour")

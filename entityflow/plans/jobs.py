@@ -132,7 +132,9 @@ def account_usage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return service.response_latency_profile(_messages(spark, tables_dir), _outputs(spark, tables_dir))
+    """Waiting times per hour; the counts of equal delays behind them are stored once."""
+    delays = service.response_delays(_messages(spark, tables_dir), _outputs(spark, tables_dir))
+    return service.response_latency_profile(_written(delays, "delays"))
 
 
 def replayed_batch_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -371,9 +373,9 @@ def batch_offset_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return progress.batch_delivery_audit(
-        tables.progress_log(spark, tables_dir), _messages(spark, tables_dir), _outputs(spark, tables_dir)
-    )
+    """Did each reported batch answer its messages? The batches' offset ranges are stored once."""
+    ranges = _written(progress.batch_ranges(tables.progress_log(spark, tables_dir)), "batch-ranges")
+    return progress.batch_delivery_audit(ranges, _messages(spark, tables_dir), _outputs(spark, tables_dir))
 
 
 # Upserts
