@@ -44,7 +44,9 @@ def docs(spark):
     texts += [texts[5], texts[5].upper(), *ODD, *ODD]
     rows = [(k, t, 1.0, "kept", "xx") for k, t in enumerate(texts)]
     rows += [rows[7], (3, "another text under a used id", 1.0, "kept", None), (None, texts[8], None, None, None), (None, None, None, None, None)]
-    return spark.createDataFrame(rows, DOCS).repartition(3).cache()
+    table = spark.createDataFrame(rows, DOCS).repartition(3).cache()
+    yield table
+    table.unpersist(blocking=True)
 
 
 def test_words_and_shingles_match_plain_python():
