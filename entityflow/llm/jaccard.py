@@ -99,8 +99,8 @@ def shared_ngrams(docs: DataFrame, found: DataFrame, percent: int, size: int) ->
                 ids = piece.column(0).fill_null(-1).to_numpy()
                 at, is_hot = place(keys, hot_keys)
                 wanted = ~is_hot if not len(hot_keys) else ~is_hot | (hot_first[at] == ids)
-                first = np.zeros(len(keys), bool)
-                first[np.unique(keys, return_index=True)[1]] = True
+                first = np.zeros(len(keys), bool)  # of the rows that may send a set, one in each piece does
+                first[np.flatnonzero(wanted)[np.unique(keys[wanted], return_index=True)[1]]] = True
                 entry = (wanted & (first | ~is_hot))[owner]
                 grams, owner = grams[entry], owner[entry]
                 sets = np.empty(len(keys), _SET)

@@ -83,6 +83,17 @@ def test_near_duplicates_match_brute_force(docs, size, percent):
     assert Counter(map(tuple, jaccard.link_near_duplicates(docs, size, percent).collect())) == expected
 
 
+def test_near_copies_of_a_text_with_many_copies_in_any_order(spark):
+    rng = random.Random(8)
+    text = prose(rng, 80)
+    near = [" ".join([*text.split()[:-1], f"end{k}"]) for k in range(3)]
+    rows = [*enumerate([text] * 25 + near), *((100 + k, prose(rng, 80)) for k in range(5))]
+    rng.shuffle(rows)
+    rows.sort(key=lambda r: r[0] == 0)  # the smallest id comes last
+    found = jaccard.link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: 0 if k < 100 else k for k, _ in rows}
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = jaccard.drop_near_duplicates(docs, 4, 85)
     assert kept.columns == docs.columns
