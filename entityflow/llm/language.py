@@ -107,8 +107,9 @@ def train(labelled: DataFrame, max_contexts: int = 8192, max_codes: int = 2_000_
     """Learn from the columns ``text`` and ``lang``, over all rows that have both.
 
     The model keeps the ``max_contexts`` most frequent three-byte contexts and every shorter one.
-    Four bytes seen in less than one of ``max_codes`` positions are left out, which bounds what
-    reaches the driver by ``max_codes`` rows however large the corpus is.
+    Four bytes seen in less than one of ``max_codes`` positions are left out. Besides, each language
+    has an equal share of both numbers for what is frequent in its own texts, however small its part
+    of the corpus is. So at most twice ``max_codes`` rows reach the driver.
     """
     from entityflow.context import new_work_dir
 
@@ -116,8 +117,10 @@ def train(labelled: DataFrame, max_contexts: int = 8192, max_codes: int = 2_000_
     path = new_work_dir(spark, "language-contexts")
     count_contexts(labelled).write.parquet(path)
     counts = spark.read.parquet(path)
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    rows = counts.filter(F.col("n") >= F.lit(total / max_codes)).toPandas()
+    sizes = counts.groupBy("lang").agg(F.sum("n").cast("double").alias("size"))
+    n_lang, total = sizes.agg(F.count("*"), F.sum("size")).first()
+    least = sizes.select("lang", (F.least(F.lit(total or 0.0), F.col("size") * n_lang) / max_codes).alias("least"))
+    rows = counts.join(F.broadcast(least), "lang").filter("n >= least").select("lang", "code", "n").toPandas()
     return build_model(rows["lang"].to_numpy(), rows["code"].to_numpy(np.int64), rows["n"].to_numpy(np.float64), max_contexts)
 
 
@@ -148,7 +151,12 @@ def build_model(lang: np.ndarray, code: np.ndarray, n: np.ndarray, max_contexts:
     triple = (a * size + b) * size + c
     triples, place = np.unique(triple, return_inverse=True)
     weight = np.bincount(place, weights=n, minlength=len(triples))
-    best = np.sort(np.argsort(-weight, kind="stable")[:max_contexts])
+    frequent = [np.argsort(-weight, kind="stable")[:max_contexts]]
+    for k in range(len(languages)):
+        own = np.bincount(place[which == k], weights=n[which == k], minlength=len(triples))
+        first = np.argsort(-own, kind="stable")[: -(-max_contexts // n_lang)]
+        frequent.append(first[own[first] > 0])
+    best = np.unique(np.concatenate(frequent))
     kept = triples[best]
     at = np.full(len(triples), -1)
     at[best] = np.arange(len(best))

@@ -242,6 +242,17 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language.predict_language(docs, empty).collect()} == {"und"}
 
 
+def test_a_rare_language_keeps_its_statistics(spark):
+    rng = random.Random(7)
+    rare = [prose(rng, 20, "tsch ung er ein ß") for _ in range(4)]
+    docs = spark.createDataFrame([(prose(rng, 2000), "aa") for _ in range(20)] + [(t, "bb") for t in rare[1:]], "text string, lang string")
+    model = language.train(docs, max_codes=1000)
+    assert model.languages == ["aa", "bb"] and np.argmin(model.code_lengths(pa.array([rare[0]]))) == 1
+    codes = np.array([int.from_bytes(b"abcd", "big"), int.from_bytes(b"wxyz", "big")])
+    model = language.build_model(np.array(["aa", "bb"], object), codes, np.array([1000.0, 2.0]), max_contexts=1)
+    assert (model.node >= len(np.unique(model.symbol)) + 2).sum() == 2  # one context for each language
+
+
 def test_quality_holds_on_documents_not_learned_from(spark):
     rng = random.Random(6)
     texts = [prose(rng, 40).capitalize() + "." if k % 3 else " | ".join(prose(rng, 20).upper().split()) + " !!" for k in range(240)]
