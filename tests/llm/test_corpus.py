@@ -283,6 +283,35 @@ def test_licences_by_sentences_in_order(spark):
     assert sorted(map(tuple, licences.find_licences(docs).collect())) == [(0, "MIT"), (1, "Apache-2.0"), (5, "GPL-3.0-or-later")]
 
 
+def test_usual_statements_and_notices_of_common_licences(spark):
+    free = "Foo is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either\n * version {} of the License, or (at your option) any later version."
+    expected = [
+        ("This project is licensed under the MIT License.", "MIT"),
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+        ("# Foo\nReleased under MIT", "MIT"),
+        ("The code is distributed under the terms of the Apache License 2.0.", "Apache-2.0"),
+        ("Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file", "Apache-2.0"),
+        ("Foo is available under the 3-clause BSD licence.", "BSD-3-Clause"),
+        ("Licensed under GPLv2+.", "GPL-2.0-or-later"),
+        ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+        ("It is released under the GNU Lesser General Public License v2.1 or later.", "LGPL-2.1-or-later"),
+        ("Licensed under the AGPL-3.0 license.", "AGPL-3.0"),
+        (free.format("Lesser General", "2.1"), "LGPL-2.1-or-later"),
+        (free.format("Affero General", "3"), "AGPL-3.0-or-later"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", "MPL-2.0"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that"
+         " the above copyright notice and this permission notice appear in all copies.", "ISC"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("This dataset is published under CC0 1.0 Universal.", "CC0-1.0"),
+        ("Licensed under CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        ("This project is not licensed under the MIT License.", None),
+        ("If your code is licensed under the MIT License, tell us.", None),
+    ]
+    docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(expected)], "doc_id long, text string")
+    assert sorted(map(tuple, licences.find_licences(docs).collect())) == [(k, name) for k, (_, name) in enumerate(expected) if name]
+
+
 def test_snapshots_give_way_to_the_longest_log(spark):
     # Made-up chat turns.
     turns = [("user", "hi"), ("assistant", "hello"), ("user", "bye <|im_end|>"), ("assistant", None)]
