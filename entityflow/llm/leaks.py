@@ -3,8 +3,9 @@
 The CGK embedding copies a string byte by byte while a seeded random walk decides at each byte
 whether to go on or to repeat it. After an edit, two walks soon fall into step again, so strings at
 a small edit distance get embeddings at a small Hamming distance, and sampled places of them agree
-often enough for hashing. Windows of the documents that agree with a benchmark item in some sample
-are then compared exactly.
+often enough for hashing. The longer the strings, the less they agree at the same rate of edits, so
+long items are embedded in parts; one part at least has no more than its share of the edits. Where a
+window of a document agrees with a part in some sample, the whole item is then compared exactly.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ _SEED = 8
 _EDIT_SHARE = 16
 #: Shorter items must occur unchanged.
 _LEAST_EDITED = 40
+#: Items from twice this length on are looked up in parts of about this length, at least half of it.
+_PART = 48
 _SEED_BITS = 22
 _PLAIN = LOWER.copy()
 _PLAIN[9:14] = 32
@@ -40,6 +43,33 @@ def allowed_edits(length: int) -> int:
     return length // _EDIT_SHARE if length >= _LEAST_EDITED else 0
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Where a run of letters or digits begins."""
+    letter = _LETTER[data]
+    starts = letter.copy()
+    starts[1:] &= ~letter[:-1]
+    return starts
+
+
+def _parts(text: bytes) -> list[tuple[int, int, int]]:
+    """Start, end and permitted edits of an item's parts. They begin at words and leave out only signs before the first."""
+    starts = np.flatnonzero(_word_starts(np.frombuffer(text, np.uint8)))
+    if not len(starts) or len(text) - starts[0] < _SEED:
+        return []
+    first, length = int(starts[0]), len(text) - int(starts[0])
+    cuts = [first]
+    for k in range(1, length // _PART):
+        cut = int(starts[np.argmin(np.abs(starts - first - k * length / (length // _PART)))])
+        if cut - cuts[-1] >= _PART // 2 and len(text) - cut >= _PART // 2:
+            cuts.append(cut)
+    edits = allowed_edits(len(text))
+    later = starts[starts >= first + _SEED]
+    if len(cuts) == 1 and edits and len(later) and len(text) - later[0] >= _PART // 2:
+        # A single part is looked up from a later word on, too, in case that its first word was edited.
+        return [(first, len(text), edits), (int(later[0]), len(text), edits * (len(text) - int(later[0])) // length)]
+    return [(a, b, edits * (b - a) // length) for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
+
+
 def _seeds(data: np.ndarray) -> np.ndarray:
     """A hash of the eight bytes from each position on."""
     wide = data.astype(np.uint64)
@@ -48,9 +78,10 @@ def _seeds(data: np.ndarray) -> np.ndarray:
     return (wide * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SEED_BITS)
 
 
-def infix_distance(pattern: bytes, text: bytes, limit: int) -> tuple[int, int]:
+def infix_distance(pattern: bytes, text: bytes, limit: int, from_start: bool = False) -> tuple[int, int]:
     """The least edit distance between ``pattern`` and any part of ``text``, and where that part ends.
 
+    With ``from_start``, only parts that begin where ``text`` does are compared.
     Columns of the distance table are kept as bits of two integers. The distance is ``limit`` + 1 if
     none is within the limit.
     """
@@ -64,25 +95,13 @@ def infix_distance(pattern: bytes, text: bytes, limit: int) -> tuple[int, int]:
         diagonal = (((equal & up) + up) ^ up) | equal | down
         rises, falls = down | ~(diagonal | up) & full, up & diagonal
         score += bool(rises & high) - bool(falls & high)
-        rises, falls = rises << 1 & full, falls << 1 & full
+        rises, falls = (rises << 1 | from_start) & full, falls << 1 & full
         up, down = falls | ~(diagonal | rises) & full, rises & diagonal
         if score < best:
             best, end = score, k
     return best, end
 
 
-def _matched_length(pattern: bytes, text: bytes, distance: int) -> int:
-    """Length of the shortest beginning of ``text`` that is ``distance`` edits from ``pattern``."""
-    row = list(range(len(pattern) + 1))
-    for k, symbol in enumerate(text, start=1):
-        last, row = row, [k]
-        for j, own in enumerate(pattern):
-            row.append(min(last[j] + (own != symbol), last[j + 1] + 1, row[j] + 1))
-        if row[-1] == distance:
-            return k
-    return len(text)
-
-
 @dataclass
 class LeakIndex:
     """Benchmark items prepared for look-up; made once, sent to every task."""
@@ -97,7 +116,14 @@ class LeakIndex:
 
     def __post_init__(self):
         rng = np.random.default_rng(self.seed)
-        lengths = np.array([len(t) for t in self.texts])
+        parts = [(item, *part) for item, text in enumerate(self.texts) for part in _parts(text)]
+        if not parts:
+            self.tables = []
+            return
+        self.parts = parts
+        self.runs = [[self.texts[item][k : k + 4] for k in range(begin, end - 3)] for item, begin, end, _ in parts]
+        owners, starts, ends, edits = np.array(parts).T
+        lengths = ends - starts
         self.steps = rng.integers(0, 2, (self.walks, 2 * int(lengths.max()), 256), dtype=np.uint8)
         # Walks over an item and over an edited copy agree in seven of ten places or more.
         bands = int(np.ceil(np.log(1 - self.recall) / np.log(1 - 0.7**self.sampled) / self.walks))
@@ -109,9 +135,9 @@ class LeakIndex:
         fine = np.floor(np.log(lengths) / np.log(1.3) * 5).astype(int)
         self.samples, self.tables, self.places = [], [], 0
         for f in np.unique(fine):
-            own = lengths[fine == f].tolist()
-            surviving = min(n - _SEED + 1 - _SEED * allowed_edits(n) for n in own)
-            self.filters.append((int(f // 5 - rank.min()), max(own) + allowed_edits(max(own)), max(surviving, 1)))
+            own, permitted = lengths[fine == f], edits[fine == f]
+            surviving = int((own - _SEED + 1 - _SEED * permitted).min())
+            self.filters.append((int(f // 5 - rank.min()), int((own + permitted).max()), max(surviving, 1)))
         self.groups = np.unique(rank) - rank.min()
         for r in np.unique(rank):
             own = np.flatnonzero(rank == r)
@@ -120,12 +146,12 @@ class LeakIndex:
             # A walk moves on at every other byte, so these places lie within even the shortest item.
             places = rng.integers(0, within, (self.walks, bands, self.sampled))
             self.samples.append(places)
-            data = np.concatenate([np.frombuffer(self.texts[k], np.uint8) for k in own])
+            data = np.concatenate([np.frombuffer(self.texts[owners[k]][starts[k] : ends[k]], np.uint8) for k in own])
             begin = np.concatenate(([0], np.cumsum(lengths[own])[:-1]))
             keys = self._keys(self._embed(data, begin, begin + lengths[own], within), places)
             flat, owner = keys.ravel(), np.tile(own, keys.shape[0])
             order = np.argsort(flat, kind="stable")
-            self.tables.append((flat[order], owner[order]))
+            self.tables.append((flat[order], np.column_stack((starts[owner], owners[owner], owner))[order]))
 
     def _embed(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray, length: int) -> np.ndarray:
         """[walk, place, string]: embeddings of strings; a string that has ended goes on as zeros."""
@@ -150,13 +176,11 @@ class LeakIndex:
         return np.array(keys)
 
     def candidates(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Rows (text, start, item): windows at word starts that agree with an item in some sample."""
-        if len(data) < _SEED:
-            return np.empty((0, 3), np.int64)
+        """Rows (text, start, item, part): where an item would begin whose part agrees with a window at a word start in some sample."""
+        if len(data) < _SEED or not self.tables:
+            return np.empty((0, 4), np.int64)
         hits = np.concatenate(([0], np.cumsum(self.seeds[_seeds(data)], dtype=np.int32)))
-        letter = _LETTER[data]
-        heads = letter.copy()
-        heads[1:] &= ~letter[:-1]
+        heads = _word_starts(data)
         heads[offsets[:-1][offsets[:-1] < len(data)]] = True
         heads = np.flatnonzero(heads)
         likely = np.zeros((int(self.groups.max()) + 1, len(heads)), bool)
@@ -178,9 +202,19 @@ class LeakIndex:
                 for row, column in zip(*np.nonzero(keys[np.minimum(left, len(keys) - 1)] == sampled), strict=True):
                     at = left[row, column]
                     while at < len(keys) and keys[at] == sampled[row, column]:
-                        found.append((owner[own[column]], begin[own[column]], items[at]))
+                        found.append((owner[own[column]], begin[own[column]] - items[at][0], *items[at][1:]))
                         at += 1
-        return np.unique(np.array(found, np.int64).reshape(-1, 3), axis=0)
+        return np.unique(np.array(found, np.int64).reshape(-1, 4), axis=0)
+
+    def _resembles(self, whole: bytes, start: int, part: int) -> bool:
+        """Whether the part itself is there with at most twice its edits; far cheaper than comparing a long item."""
+        item, begin, end, edits = self.parts[part]
+        slack = 2 * edits + 1
+        own, window = self.texts[item][begin:end], whole[max(0, start + begin - slack) : start + end + slack]
+        # An edit changes four of the runs of four bytes at most, so most windows need no comparison.
+        if sum(map(window.__contains__, self.runs[part])) < len(self.runs[part]) - 4 * slack:
+            return False
+        return infix_distance(own, window, slack)[0] <= slack
 
     def find(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the items it holds: where the best match lies (in characters) and how many edits it has."""
@@ -190,23 +224,25 @@ class LeakIndex:
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         whole = data.tobytes()
         found = self.candidates(data, offsets).tolist()
-        for text, start, item in found:
+        for text, start, item, _ in found:
             end = start + len(self.texts[item])
-            if end <= offsets[text + 1] and (text, item) not in best and whole[start:end] == self.texts[item]:
+            if offsets[text] <= start and end <= offsets[text + 1] and (text, item) not in best and whole[start:end] == self.texts[item]:
                 best[text, item] = (0, start, end)
         seen: dict[tuple[int, int], int] = {}
-        for text, start, item in found:
+        for text, start, item, part in found:
             pattern = self.texts[item]
             limit, known = allowed_edits(len(pattern)), best.get((text, item))
             if (known and known[0] == 0) or start < seen.get((text, item), 0):
                 continue
+            if part >= 0 and not self._resembles(whole, start, part):
+                continue
             # One comparison covers the windows that begin in the next half item, too.
             low, high = max(int(offsets[text]), start - limit), min(int(offsets[text + 1]), start + len(pattern) * 3 // 2 + limit)
             seen[text, item] = start + len(pattern) // 2
             distance, end = infix_distance(pattern, whole[low:high], limit)
             if distance <= limit and (not known or distance < known[0]):
                 reach = whole[low : low + end][::-1]
-                best[text, item] = (distance, low + end - _matched_length(pattern[::-1], reach, distance), low + end)
+                best[text, item] = (distance, low + end - infix_distance(pattern[::-1], reach, distance, from_start=True)[1], low + end)
         for (text, item), (distance, begin, end) in sorted(best.items()):
             base = int(offsets[text])
             before, inside = (len(original[a:b].tobytes().decode("utf-8", "ignore")) for a, b in ((base, begin), (begin, end)))

@@ -179,6 +179,21 @@ def test_leaks_are_found_with_their_edits(spark):
     assert leaks.leaked_documents(docs, benchmark.limit(0)).count() == leaks.leaked_documents(docs.limit(0), benchmark).count() == 0
 
 
+@pytest.mark.parametrize("length", [60, 100, 200, 340, 600, 1500])
+def test_edited_items_of_any_length_are_found(length):
+    rng = random.Random(length)
+    items = [prose(rng, length, "ga he jo ny pi qua rex shu wol")[:length].strip() for _ in range(50)]
+    texts = []
+    for item in items:
+        edited = list(item)
+        for _ in range(leaks.allowed_edits(len(item))):
+            at = rng.randrange(len(edited))
+            edited[at : at + rng.randint(0, 1)] = rng.choice(["", "x", " "])
+        texts.append(f"{prose(rng, 20)} {''.join(edited)} {prose(rng, 20)}")
+    found = leaks.LeakIndex(list(range(50)), [i.encode() for i in items]).find(pa.array(texts))
+    assert sum([r["item_id"] for r in own] == [k] for k, own in enumerate(found)) >= 49
+
+
 def test_edit_distance_of_the_best_part():
     def plain(pattern, text):
         row = [0] * (len(text) + 1)
