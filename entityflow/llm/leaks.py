@@ -117,6 +117,8 @@ class LeakIndex:
     def __post_init__(self):
         rng = np.random.default_rng(self.seed)
         parts = [(item, *part) for item, text in enumerate(self.texts) for part in _parts(text)]
+        #: Items with hardly a letter are searched for as they are.
+        self.signs = sorted(set(range(len(self.texts))) - {p[0] for p in parts})
         if not parts:
             self.tables = []
             return
@@ -206,6 +208,21 @@ class LeakIndex:
                         at += 1
         return np.unique(np.array(found, np.int64).reshape(-1, 4), axis=0)
 
+    def _sign_candidates(self, whole: bytes, offsets: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """The same, with part -1, for items without words: one of their equal pieces, one more than edits, is unchanged."""
+        found = set()
+        for item in self.signs:
+            length = len(self.texts[item])
+            n_pieces = allowed_edits(length) + 1
+            for begin in range(0, length // n_pieces * n_pieces, length // n_pieces):
+                piece = self.texts[item][begin : begin + length // n_pieces]
+                for text, (low, high) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+                    at = whole.find(piece, low, high)
+                    while at >= 0:
+                        found.add((text, at - begin, item, -1))
+                        at = whole.find(piece, at + length // 2, high)  # one comparison covers the next half item
+        return sorted(found)
+
     def _resembles(self, whole: bytes, start: int, part: int) -> bool:
         """Whether the part itself is there with at most twice its edits; far cheaper than comparing a long item."""
         item, begin, end, edits = self.parts[part]
@@ -223,7 +240,7 @@ class LeakIndex:
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         whole = data.tobytes()
-        found = self.candidates(data, offsets).tolist()
+        found = self.candidates(data, offsets).tolist() + self._sign_candidates(whole, offsets)
         for text, start, item, _ in found:
             end = start + len(self.texts[item])
             if offsets[text] <= start and end <= offsets[text + 1] and (text, item) not in best and whole[start:end] == self.texts[item]:

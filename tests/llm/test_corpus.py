@@ -194,6 +194,15 @@ def test_edited_items_of_any_length_are_found(length):
     assert sum([r["item_id"] for r in own] == [k] for k, own in enumerate(found)) >= 49
 
 
+def test_items_that_begin_with_signs_are_found():
+    items = ['"(quoted words) here', "!!! ??? $$$", "-" * 30 + "=+" * 20, "... [1] see below"]
+    texts = [f"so{gap}{item} it is" for item in items for gap in (" ", " (")]
+    found = leaks.LeakIndex([0, 1, 2, 3], [i.encode() for i in items]).find(pa.array(texts))
+    assert [[(r["item_id"], r["start"], r["length"], r["distance"]) for r in own] for own in found] == [
+        [(k, 2 + gap, len(item), 0)] for k, item in enumerate(items) for gap in (1, 2)
+    ]
+
+
 def test_edit_distance_of_the_best_part():
     def plain(pattern, text):
         row = [0] * (len(text) + 1)
