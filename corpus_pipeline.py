@@ -1,4 +1,4 @@
-"""From raw documents to token ids: drop poor, foreign, repeated and leaked texts, then encode the rest.
+"""From raw documents to token ids: drop poor, letterless, repeated and leaked texts, then encode the rest.
 
 Each stage takes the documents that the one before kept and returns a DataFrame, which is stored and
 read again in between.
@@ -22,7 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in one of the languages that the corpus names; those without letters go."""
+    """Documents with letters. Each counts as the named language that fits it best, so texts in other languages stay."""
     predicted = language.predict_language(docs, language.train(docs), prediction="__lang", score="__score")
     return predicted.filter(F.col("__lang") != language.UNDETERMINED).drop("__lang", "__score")
 
