@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityflow.llm import bpe, chat, jaccard, language, leaks, licences, neighbours, perplexity, quality, wordpieces
+from entityflow.llm import bpe, chat, divergence, inner_products, jaccard, language, leaks, licences, neighbours, perplexity, quality, whitening, wordpieces
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,20 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged conversation that no longer one continues, as one marked-up training text."""
     return chat.render_chats(_table(spark, tables_dir, "conversations"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight main components of every embedding, made uncorrelated and of unit variance."""
+    whitened = whitening.whiten(_table(spark, tables_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def largest_embedding_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth embedding, exactly."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return inner_products.largest_products(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How does each source differ from the others of its language, and which terms set it apart?"""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
