@@ -24,9 +24,20 @@ _PARSE_OPTIONS = {
 }
 
 
+# A bare number, and all before it back to the previous one; strings are skipped whole.
+_NEXT_NUMBER = r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
+_NUMBER_TEXT = r"\A-?[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?\z"
+
+
 def _is_one_value(text: Column) -> Column:
-    """Whether nothing follows the first JSON value; the parser itself stops reading there."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    """Whether the text is one JSON value and nothing else; the parser itself stops reading after the first.
+
+    As a list of its own it must have one element, and two with another behind it. A text that ends
+    the list early gives the same number both times.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
 
 
 def as_text(col: Column) -> Column:
@@ -39,18 +50,19 @@ def parse_request(value: Column) -> Column:
 
     A value is malformed when it is null, empty or anything but one JSON
     object. Field names are case-sensitive, unknown fields are ignored and a
-    non-string value keeps its JSON text, fractions in their shortest form
-    (``1.10`` gives ``1.1``). Malformed values give null fields.
+    non-string value keeps its JSON text, numbers as they were written.
+    Malformed values give null fields.
     """
     parsed = F.from_json(value, _REQUEST_PARSE_SCHEMA, _PARSE_OPTIONS)
     malformed = parsed.isNull() | parsed[_CORRUPT].isNotNull() | ~_is_one_value(value)
-    keep = ~malformed
-    return F.struct(
-        F.when(keep, parsed["uuid"]).alias("uuid"),
-        F.when(keep, parsed["text"]).alias("text"),
-        F.when(keep, parsed["lang"]).alias("lang"),
-        malformed.alias("malformed"),
-    )
+    # The parser writes 1.10 as 1.1. Values that look like numbers are read again, with all numbers put in quotes.
+    quoted = F.from_json(F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"'), _REQUEST_PARSE_SCHEMA, _PARSE_OPTIONS)
+
+    def field(name: str) -> Column:
+        as_written = F.when(parsed[name].rlike(_NUMBER_TEXT), quoted[name]).otherwise(parsed[name])
+        return F.when(~malformed, as_written).alias(name)
+
+    return F.struct(field("uuid"), field("text"), field("lang"), malformed.alias("malformed"))
 
 
 def parse_inference(body: Column) -> Column:

@@ -40,6 +40,13 @@ def _one(spark, values, schema, expr):
         ('[{"uuid":"e"}]', (None, None, None, True)),
         ("", (None, None, None, True)),
         (None, (None, None, None, True)),
+        ('{"uuid":"a"}]', (None, None, None, True)),
+        ('{"uuid":"a"},0]', (None, None, None, True)),
+        ('{"uuid":"a"}]{"uuid":"b"}', (None, None, None, True)),
+        ('{"uuid":"a"},{"uuid":"b"}', (None, None, None, True)),
+        ('{"uuid":1.10,"text":1e5,"lang":-0.50}', ("1.10", "1e5", "-0.50", False)),
+        ('{"text":"say \\"uuid\\": 3.30, no","x":[2.20,{"uuid":4.40}],"uuid" : 12345678901234567890.0}', ("12345678901234567890.0", 'say "uuid": 3.30, no', None, False)),
+        ('{"uuid":"1.1","text":"007","lang":{"v":[1]}}', ("1.1", "007", '{"v":[1]}', False)),
         ('{"uuid":"f","text":"  Z\\u00fcrich \\t","lang":" en"}', ("f", "  Zürich \t", " en", False)),
     ],
 )
@@ -48,6 +55,19 @@ def test_parse_request(spark, value, expected):
     assert (row["uuid"], row["text"], row["lang"], row["malformed"]) == expected
 
 
+def test_numbers_are_kept_beside_very_long_texts(spark):
+    value = '{"text":"' + 'a \\u00e9 3.10 \\" ' * 60_000 + '","uuid":2.50}'
+    (row,) = _one(spark, [value], "v string", parse_request(F.col("v")))
+    assert row["uuid"] == "2.50" and row["text"] == 'a é 3.10 " ' * 60_000
+
+
+@pytest.mark.parametrize("end", ["]", ",0]", "]{}", ",{}", " x"])
+def test_responses_with_more_behind_the_object_are_malformed(spark, end):
+    body = '{"ner":[{"entity":"A","category":"B"}],"ts_start":1,"ts_end":1,"process_time":3}'
+    good, bad = _one(spark, [body, body + end], "b string", parse_inference(F.col("b")))
+    assert (good["malformed"], bad["malformed"], bad["ner"]) == (False, True, None)
+
+
 def test_parse_inference_keeps_fields_and_flags_non_objects(spark):
     bodies = [
         '{"ner":[{"entity":"A"}],"error_message":null,"ts_start":1,"ts_end":2,"process_time":12}',
