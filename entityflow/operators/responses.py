@@ -15,6 +15,7 @@ from entityflow.functions import (
 )
 from entityflow.context import spread
 from entityflow.operators.messages import decode_requests, distinct_messages, request_error
+from entityflow.operators.phrases import replace_phrases
 from entityflow.schemas import INFERENCE_SCHEMA, MESSAGE_ID
 
 INFERENCE_FIELDS = [f.name for f in INFERENCE_SCHEMA.fields]
@@ -113,12 +114,12 @@ def result_assemble(
     )
 
 
-def complete_results(outputs: DataFrame, messages: DataFrame) -> DataFrame:
-    """One keyed result for every stored message: the model's where it succeeded, else the offline rules'.
+def completed_mentions(outputs: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each stored message with the mentions of its latest successful response, else those that the offline rules find.
 
-    Columns: ``topic, partition, offset, key, source, value`` with ``source``
-    model or rules. The latest successful response counts, so a later failed
-    call never replaces it. Texts are only searched for messages without one.
+    Columns: ``topic, partition, offset, key, uuid, lang, text, call`` (times of that response),
+    ``error_message, source`` (model or rules) and ``mentions``, which is null for unusable requests.
+    A later failed call never replaces a success. Texts are only searched for messages without one.
     """
     decoded = decode_outputs(outputs, *MESSAGE_ID, "received_at")
     succeeded = F.col("ner").isNotNull() & F.col("error_message").isNull()
@@ -130,16 +131,37 @@ def complete_results(outputs: DataFrame, messages: DataFrame) -> DataFrame:
     requests = distinct_messages(decode_requests(spread(messages.select(*MESSAGE_ID, "key", "value"))))
     answered = F.coalesce("answered", F.lit(False))
     error = F.when(~answered, request_error(F.col("malformed"), F.col("text")))
-    joined = requests.join(best, MESSAGE_ID, "left").select(
-        *MESSAGE_ID, "key", "uuid", "lang", "call", error.alias("error_message"),
+    return requests.join(best, MESSAGE_ID, "left").select(
+        *MESSAGE_ID, "key", "uuid", "lang", "text", "call", error.alias("error_message"),
         F.when(answered, "model").otherwise("rules").alias("source"),
         F.when(answered, F.col("call.ner")).when(error.isNull(), rule_mentions(F.col("text"))).alias("mentions"),
     )
+
+
+def complete_results(outputs: DataFrame, messages: DataFrame) -> DataFrame:
+    """One keyed result for every stored message: ``topic, partition, offset, key, source, value``; see :func:`completed_mentions`."""
     value = result_struct(
         dedup_entities(F.col("mentions")), F.col("call.ts_start"), F.col("call.ts_end"),
         F.col("call.process_time"), F.col("uuid"), F.col("lang"), F.col("error_message"),
     )
-    return joined.select(*MESSAGE_ID, "key", "source", encode_result(value).alias("value"))
+    return completed_mentions(outputs, messages).select(*MESSAGE_ID, "key", "source", encode_result(value).alias("value"))
+
+
+#: Labels under which a person can be mentioned; the rules know no better one than NAME.
+PERSON_LABELS = ("PERSON", "NAME")
+
+
+def redact_people(outputs: DataFrame, messages: DataFrame, by: str = "[PERSON]") -> DataFrame:
+    """``topic, partition, offset, text, replaced``: each stored text without the names mentioned in it.
+
+    A name goes everywhere in its text, not only where it was found. Names are those of
+    :func:`completed_mentions`, as far as the label of their first mention allows for a person.
+    """
+    found = completed_mentions(outputs, messages).select(*MESSAGE_ID, "text", dedup_entities(F.col("mentions")).alias("mentions"))
+    people = F.filter("mentions", lambda m: m["category"].isin(*PERSON_LABELS) & (F.length(m["entity"]) > 0))
+    named = found.select(*MESSAGE_ID, "text", F.coalesce(people["entity"], F.array().cast("array<string>")).alias("people"))
+    text, replaced = replace_phrases(F.col("text"), F.col("people"), by)
+    return named.select(*MESSAGE_ID, text.alias("text"), F.coalesce(replaced, F.lit(0)).alias("replaced"))
 
 
 def result_encode(assembled: DataFrame) -> DataFrame:
@@ -184,6 +206,7 @@ __all__ = [
     "chosen_responses",
     "chosen_with_requests",
     "complete_results",
+    "completed_mentions",
     "decode_outputs",
     "entity_dedup",
     "entity_text_set",

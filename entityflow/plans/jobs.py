@@ -22,6 +22,7 @@ from entityflow.operators import (
     merges,
     messages as msg,
     model,
+    phrases,
     progress,
     quality,
     responses,
@@ -190,6 +191,11 @@ def result_gap_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(responses.complete_results(_outputs(spark, tables_dir), _messages(spark, tables_dir)), "results")
 
 
+def request_redaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored request text without people's names, written as a table."""
+    return _written(responses.redact_people(_outputs(spark, tables_dir), _messages(spark, tables_dir)), "redacted")
+
+
 def result_assemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.result_assemble(_outputs(spark, tables_dir), _messages(spark, tables_dir))
 
@@ -349,6 +355,13 @@ def gazetteer_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gz.gazetteer_coverage(gz.gazetteer_relabel(names, normalized))
 
 
+def gazetteer_phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every gazetteer phrase in the request texts and its place, written as a table."""
+    curated = gz.gazetteer_normalize(tables.gazetteer(spark, tables_dir))
+    texts = msg.decode_requests(spread(_messages(spark, tables_dir).select(*MESSAGE_ID, "key", "value")))
+    return _written(phrases.find_phrases(texts, MESSAGE_ID, curated), "phrases")
+
+
 # Progress
 
 

@@ -667,9 +667,17 @@ STREAM_RESPONSE_JOIN = with_ctes(MESSAGES, OUTPUTS) + f"""
 SELECT i.output_id, {_ID}, r.key_text AS key, r.uuid, r.text, r.lang, {dedup('ner')} AS ner, i.error_message
 FROM inf i JOIN dreq r USING (topic, "partition", "offset")"""
 
+STREAM_UNANSWERED_REQUESTS = with_ctes(MESSAGES) + f"""
+SELECT {_ID}, key_text AS key, uuid, "timestamp" + INTERVAL 10 MINUTE AS due_at FROM dreq r
+WHERE NOT EXISTS (
+    SELECT 1 FROM model_outputs o
+    WHERE o.topic = r.topic AND o."partition" = r."partition" AND o."offset" = r."offset" AND o.received_at <= r."timestamp" + INTERVAL 10 MINUTE
+)"""
+
 
 # Exact answers keyed by job name.
 ORACLES = {
+    "stream_unanswered_requests": STREAM_UNANSWERED_REQUESTS,
     "account_usage_daily": ACCOUNT_USAGE_DAILY,
     "response_latency_profile": RESPONSE_LATENCY_PROFILE,
     "batch_delivery_audit": BATCH_DELIVERY_AUDIT,

@@ -7,13 +7,17 @@ work folder; the returned frame is what the sink holds afterwards.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from entityflow.context import new_work_dir
-from entityflow.schemas import MESSAGE_SCHEMA, MODEL_OUTPUT_SCHEMA
+from entityflow.schemas import MESSAGE_ID, MESSAGE_SCHEMA, MODEL_OUTPUT_SCHEMA
 from entityflow.sources.file_topic import read_table_stream
 from entityflow.sources.sinks import BatchFolderSink
-from entityflow.streaming import monitors
+from entityflow.sources.tables import model_outputs, request_messages
+from entityflow.streaming import deadlines, monitors
 from entityflow.streaming.extraction import quarantine_processor, start_extraction
 
 
@@ -58,6 +62,28 @@ def stream_response_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_update(spark, joined, ["output_id"], "response-join", output_mode="append")
 
 
+def stream_unanswered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An alert for every request that had no response within ten minutes, once all deadlines have passed.
+
+    Rows may arrive in any order within the time that the tables cover. When both are read, the clock
+    goes past the last deadline and the stream starts again from its checkpoint, where the undecided
+    requests wait.
+    """
+    times = request_messages(spark, tables_dir).select("timestamp").unionAll(model_outputs(spark, tables_dir).select("received_at"))
+    first, last = times.agg(F.min("timestamp"), F.max("timestamp")).first()
+    covered = (last - first if last else dt.timedelta()) + dt.timedelta(hours=1)
+    work = new_work_dir(spark, "unanswered")
+    log = monitors.UpdateLog(f"{work}/alerts", MESSAGE_ID)
+    clock = deadlines.file_clock(spark, f"{work}/clock")
+    for now in (None, (last or dt.datetime(2000, 1, 1)) + 2 * covered):
+        if now:
+            deadlines.advance_clock(spark, f"{work}/clock", now)
+        deadlines.start_unanswered_alerts(
+            _messages_stream(spark, tables_dir), _outputs_stream(spark, tables_dir), clock, log, f"{work}/checkpoint", disorder=covered, available_now=True
+        ).awaitTermination()
+    return log.current(spark)
+
+
 def stream_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bad rows go to a quarantine sink, ok rows to extraction; returns the quarantine sink."""
     work = new_work_dir(spark, "validation")

@@ -159,3 +159,40 @@ def test_progress_recorder_sees_every_batch(spark, scratch_dir):
     frame = recorder.to_frame(spark)
     batches = sorted(json.loads(r["progress"])["batchId"] for r in frame.collect())
     assert batches == list(range(len(batches))) and len(batches) == 7
+
+
+@pytest.mark.parametrize("per_file", [11, 60])
+def test_unanswered_requests_whichever_stream_is_ahead(spark, scratch_dir, per_file):
+    """Made-up log: a request every two minutes, answered early, late, twice, with a failure, or never."""
+    from entityflow.streaming import deadlines
+
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    asked = [_message(k, f"k{k % 2}", '{"uuid":"u%d"}' % k if k % 7 else "nope", 2 * k) for k in range(60)]
+    waits = [[-2], [9.9], [10.1], [], [12, 3], [10], [11, 14]]
+    answered = sorted(("requests", 0, k, at(2 * k + w)) for k in range(60) for w in waits[k % 7])
+    answered += [("requests", 1, 3, at(6))]
+    schema = "topic string, partition int, offset long, received_at timestamp"
+    # Each batch reads one file of both streams, so short files of responses fall behind and long ones run ahead.
+    for k in range(0, 60, 12):
+        spark.createDataFrame([*asked[k : k + 12], asked[k]], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/requests")
+    for k in range(0, len(answered), per_file):
+        spark.createDataFrame(answered[k : k + per_file], schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/answers")
+    log = monitors.UpdateLog(f"{scratch_dir}/alerts", ["topic", "partition", "offset"])
+    clock = deadlines.file_clock(spark, f"{scratch_dir}/clock")
+
+    def run():
+        query = deadlines.start_unanswered_alerts(
+            read_topic(spark, f"{scratch_dir}/requests"), read_topic(spark, f"{scratch_dir}/answers", schema=schema), clock, log, f"{scratch_dir}/checkpoint",
+            disorder=dt.timedelta(minutes=40), available_now=True,
+        )
+        query.awaitTermination()
+        return {r.offset: r for r in log.current(spark).collect()}, [p.stateOperators[0] for p in query.recentProgress]
+
+    early, states = run()
+    expected = {k for k in range(60) if k % 7 in (2, 3, 6)}
+    assert early and set(early) < expected  # alerts come while the streams run
+    assert sum(s.numRowsRemoved for s in states) > 10  # and decided requests leave the state
+    deadlines.advance_clock(spark, f"{scratch_dir}/clock", at(500))
+    final, states = run()
+    assert set(final) == expected and states[-1].numRowsTotal <= 2
+    assert final[3].uuid == "u3" and final[3].key == "k1"
