@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from entityflow.functions import dedup_entities, error_class, utc_date
+from entityflow.functions import dedup_entities, entity_texts, error_class, utc_date
 from entityflow.operators.extraction import flatten_mentions
 from entityflow.operators.messages import distinct_messages
 from entityflow.operators.responses import chosen_responses, chosen_with_requests, decode_outputs
@@ -79,6 +79,33 @@ def entity_trends_daily(daily: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("day", "category", F.col("rank").cast("int").alias("rank"), "entity", "messages", "previous", "rise")
 
 
+def keyed_entity_messages(outputs: DataFrame, messages: DataFrame) -> DataFrame:
+    """``key, entity, messages``: how many messages of each producer key mention an entity, labels ignored.
+
+    Keyless messages have a null key. Rows with a null entity count all messages with mentions.
+    """
+    keys = distinct_messages(messages.select(*MESSAGE_ID, F.col("key").cast("string").alias("key")))
+    sets = chosen_responses(outputs).where(F.size("ner") > 0).select(*MESSAGE_ID, entity_texts(F.col("ner")).alias("texts"))
+    every = F.array(F.lit(None).cast("string"))
+    listed = sets.join(keys, MESSAGE_ID, "left").select("key", F.explode(F.concat(every, "texts")).alias("entity"))
+    return listed.groupBy("key", "entity").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def account_entity_profile(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` entities per key that most set its messages apart: ``key, rank, entity, messages, all_messages, score``.
+
+    Takes the counts of :func:`keyed_entity_messages`. An entity scores its messages times the
+    logarithm of how rare it is overall, so one that every message mentions scores 0.
+    """
+    n = counts.where(F.col("entity").isNull()).select(F.sum("messages")).scalar()
+    named = counts.where(F.col("entity").isNotNull())
+    overall = named.groupBy("entity").agg(F.sum("messages").alias("all_messages"))
+    scored = named.where(F.col("key").isNotNull()).join(overall, "entity").withColumn("score", F.col("messages") * F.log(n / F.col("all_messages")))
+    best = Window.partitionBy("key").orderBy(F.desc("score"), F.desc("messages"), "entity")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("key", "rank", "entity", "messages", "all_messages", "score")
+
+
 def entity_category_conflicts(outputs: DataFrame) -> DataFrame:
     """Entity texts labelled with two or more categories across chosen responses."""
     labelled = chosen_mentions(outputs).where(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -180,6 +182,60 @@ def tagger_quality_gate(held_out: DataFrame, tagged: DataFrame, threshold: float
     )
 
 
+def extractor_scores(gold: DataFrame, outputs: DataFrame) -> DataFrame:
+    """``topic, partition, offset, model, rules``: how well both extractors meet each message's current annotation.
+
+    Scores are the Jaccard similarity of distinct entity texts. A message without a usable response has
+    an empty set of model texts.
+    """
+    current = current_annotations(gold).select(*MESSAGE_ID, entity_texts(F.col("entities")).alias("gold"), entity_texts(rule_mentions(F.col("text"))).alias("rules"))
+    wanted = outputs.join(gold.select(*MESSAGE_ID).distinct(), MESSAGE_ID, "left_semi")  # few messages are annotated
+    found = chosen_responses(wanted).select(*MESSAGE_ID, entity_texts(F.col("ner")).alias("model"))
+    none = F.array().cast("array<string>")
+    both = current.join(found, MESSAGE_ID, "left")
+    return both.select(*MESSAGE_ID, *[jaccard(F.col("gold"), F.coalesce(x, none)).alias(x) for x in ("model", "rules")])
+
+
+def resampled_sums(scores: DataFrame, columns: list[str], resamples: int, seed: int) -> DataFrame:
+    """``resample, n, <columns>``: size and sums of random resamples of the rows, all drawn in one pass.
+
+    Drawing as many rows as there are, with replacement, takes each row a number of times that is close
+    to a Poisson number of mean 1. Each row draws its own numbers, seeded by its identity, so the result
+    does not depend on how rows are spread over tasks or on repeated tasks.
+    """
+
+    def run(batches):
+        total = np.zeros((resamples, len(columns) + 1))
+        for batch in batches:
+            seeds, *values = (c.to_numpy() for c in batch.columns)
+            for own, row in zip(seeds, np.column_stack(values), strict=True):
+                times = np.random.default_rng([seed, int(own) & 0xFFFFFFFFFFFFFFFF]).poisson(1.0, resamples)
+                total += times[:, None] * np.concatenate([[1.0], row])
+        yield pa.RecordBatch.from_arrays([pa.array(range(resamples), pa.int32()), *[pa.array(c) for c in total.T]], names=["resample", "n", *columns])
+
+    schema = ", ".join(["resample int", "n double", *[f"{c} double" for c in columns]])
+    partial = scores.select(F.xxhash64(*MESSAGE_ID).alias("seed"), *columns).mapInArrow(run, schema)
+    return partial.groupBy("resample").agg(*[F.sum(c).alias(c) for c in ("n", *columns)])
+
+
+def extractor_comparison(scores: DataFrame, resamples: int = 4000, seed: int = 11) -> DataFrame:
+    """``extractor, messages, mean, low, high``: mean score of the model, the rules and their difference, with 95% intervals.
+
+    Takes the scores of :func:`extractor_scores`, which are read twice. ``low`` and ``high`` are the
+    2.5th and 97.5th percentile of the mean over random resamples of the messages.
+    """
+    compared = scores.select(*MESSAGE_ID, "model", "rules", (F.col("model") - F.col("rules")).alias("difference"))
+    names = ["model", "rules", "difference"]
+
+    def long(rows: DataFrame, *carry: str) -> DataFrame:
+        return rows.select(*carry, F.inline(F.array(*[F.struct(F.lit(x).alias("extractor"), F.col(x).alias("value")) for x in names])))
+
+    exact = compared.agg(F.count(F.lit(1)).alias("messages"), *[F.avg(x).alias(x) for x in names])
+    means = long(resampled_sums(compared, names, resamples, seed).where("n > 0"), "n").withColumn("mean", F.col("value") / F.col("n"))
+    spread_of = means.groupBy("extractor").agg(F.percentile("mean", F.lit(0.025)).alias("low"), F.percentile("mean", F.lit(0.975)).alias("high"))
+    return long(exact, "messages").withColumnRenamed("value", "mean").join(spread_of, "extractor", "left").select("extractor", "messages", "mean", "low", "high")
+
+
 def model_rule_agreement(outputs: DataFrame, messages: DataFrame) -> DataFrame:
     """Per answered message: Jaccard of the model's and the rules' entity texts, and one-sided counts."""
     chosen = chosen_responses(outputs).where(F.col("ner").isNotNull()).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from entityflow.context import spread
 from entityflow.functions import utc_date, utc_hour
 from entityflow.operators.messages import decode_requests, distinct_messages
-from entityflow.operators.responses import chosen_responses
+from entityflow.operators.responses import chosen_responses, decode_outputs
 from entityflow.schemas import MESSAGE_ID
 
 
@@ -71,3 +71,32 @@ def response_latency_profile(delays: DataFrame) -> DataFrame:
         *[F.min(F.when(reached * 100 >= F.col("total") * p, wait)).alias(f"p{p}") for p in (50, 95, 99)],
         F.max(wait).alias("max_delay"),
     )
+
+
+def worker_concurrency(outputs: DataFrame, block_seconds: int = 4096) -> DataFrame:
+    """How many model calls each worker runs at once: ``worker, peak_calls, peak_ts, busy_seconds, mean_calls``.
+
+    A call runs in every whole second from its start to its end. The number of running calls changes
+    only where calls start or have ended, so these changes are summed along the time: first within
+    blocks of ``block_seconds``, then over the blocks, so no task follows a worker's whole history.
+    """
+    calls = decode_outputs(outputs, "worker").select("worker", "ts_start", "ts_end")
+    change = lambda second, by: F.struct(second.alias("second"), F.lit(by).alias("by"))
+    changes = F.when(F.col("ts_end") >= F.col("ts_start"), F.array(change(F.col("ts_start"), 1), change(F.col("ts_end") + 1, -1)))
+    # Unusable calls go after the aggregation; an earlier filter would parse every body twice.
+    edges = calls.select("worker", F.explode_outer(changes).alias("c")).groupBy("worker", "c.second").agg(F.sum("c.by").alias("by"))
+    edges = edges.where(F.col("second").isNotNull()).withColumn("block", F.floor(F.col("second") / block_seconds))
+    in_time, in_block = Window.partitionBy("worker").orderBy("block"), Window.partitionBy("worker", "block").orderBy("second")
+    blocks = edges.groupBy("worker", "block").agg(F.sum("by").alias("total"), F.min("second").alias("first")).select(
+        "worker", "block", F.coalesce(F.sum("total").over(in_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.lead("first").over(in_time).alias("next_first"),
+    )
+    steps = edges.join(blocks, ["worker", "block"]).select(
+        "worker", "second", (F.col("before") + F.sum("by").over(in_block)).alias("calls"),
+        (F.coalesce(F.lead("second").over(in_block), "next_first") - F.col("second")).alias("seconds"),
+    )
+    busy = steps.where("calls > 0").groupBy("worker").agg(
+        F.max("calls").alias("peak_calls"), F.min_by("second", F.struct(-F.col("calls"), "second")).alias("peak_ts"),
+        F.sum("seconds").alias("busy_seconds"), (F.sum(F.col("calls") * F.col("seconds")) / F.sum("seconds")).alias("mean_calls"),
+    )
+    return outputs.select("worker").distinct().join(busy, "worker", "left").na.fill(0, ["peak_calls", "busy_seconds"])

@@ -22,11 +22,13 @@ from entityflow.operators import (
     merges,
     messages as msg,
     model,
+    names,
     phrases,
     progress,
     quality,
     responses,
     service,
+    shifts,
     sketches,
     spans,
     traffic,
@@ -138,6 +140,10 @@ def response_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return service.response_latency_profile(_written(delays, "delays"))
 
 
+def worker_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service.worker_concurrency(_outputs(spark, tables_dir))
+
+
 def replayed_batch_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.replayed_batch_outputs(_outputs(spark, tables_dir))
 
@@ -256,6 +262,22 @@ def entity_trends_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mentions.entity_trends_daily(_written(daily, "daily-entities"))
 
 
+def account_entity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each producer key writes about; the counts per key and entity are stored once."""
+    counts = mentions.keyed_entity_messages(_outputs(spark, tables_dir), _messages(spark, tables_dir))
+    return mentions.account_entity_profile(_written(counts, "keyed-entities"))
+
+
+def entity_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that are probably misspelt; the counts per name are stored once."""
+    return names.spelling_suggestions(_written(names.name_counts(_outputs(spark, tables_dir)), "names"))
+
+
+def frequent_entity_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of entities that many messages mention together; the messages' entity texts are stored once."""
+    return names.frequent_sets(_written(names.message_texts(_outputs(spark, tables_dir)), "entity-texts"))
+
+
 def entity_alias_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     work_root(spark)
     return aliases.entity_alias_groups(_outputs(spark, tables_dir))
@@ -321,6 +343,11 @@ def per_category_precision_recall(spark: SparkSession, tables_dir: str) -> DataF
     return quality.per_category_precision_recall(_gold(spark, tables_dir), _outputs(spark, tables_dir))
 
 
+def extractor_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do the model or the rules meet the annotations better? The scores per message are stored once."""
+    return quality.extractor_comparison(_written(quality.extractor_scores(_gold(spark, tables_dir), _outputs(spark, tables_dir)), "extractor-scores"))
+
+
 def model_rule_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.model_rule_agreement(_outputs(spark, tables_dir), _messages(spark, tables_dir))
 
@@ -377,6 +404,21 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return progress.consumer_lag(tables.progress_log(spark, tables_dir), _messages(spark, tables_dir))
 
 
+def consumer_lag_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return progress.consumer_lag_seconds(tables.progress_log(spark, tables_dir), _messages(spark, tables_dir))
+
+
+def processing_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shifts.processing_rate_shifts(progress_report(spark, tables_dir))
+
+
+def uncovered_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stored messages has no reported batch read? The stretches are stored once."""
+    ranges = progress.run_ranges(tables.progress_log(spark, tables_dir))
+    gaps = _written(progress.uncovered_ranges(ranges, _messages(spark, tables_dir)), "uncovered")
+    return progress.uncovered_offset_ranges(gaps, _messages(spark, tables_dir), _outputs(spark, tables_dir))
+
+
 def throughput_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return progress.throughput_per_run(progress_report(spark, tables_dir))
 

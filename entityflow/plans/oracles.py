@@ -674,9 +674,65 @@ WHERE NOT EXISTS (
     WHERE o.topic = r.topic AND o."partition" = r."partition" AND o."offset" = r."offset" AND o.received_at <= r."timestamp" + INTERVAL 10 MINUTE
 )"""
 
+WORKER_CONCURRENCY = with_ctes(OUTPUTS) + """,
+calls AS (SELECT worker, ts_start, ts_end FROM inf WHERE ts_end >= ts_start),
+seconds AS (SELECT worker, unnest(generate_series(ts_start, ts_end)) AS second FROM calls),
+running AS (SELECT worker, second, count(*) AS n FROM seconds GROUP BY ALL),
+busy AS (SELECT worker, max(n) AS peak_calls, arg_min(second, (-n, second)) AS peak_ts, count(*) AS busy_seconds, avg(n) AS mean_calls FROM running GROUP BY 1)
+SELECT worker, coalesce(peak_calls, 0) AS peak_calls, peak_ts, coalesce(busy_seconds, 0) AS busy_seconds, mean_calls
+FROM (SELECT DISTINCT worker FROM model_outputs) LEFT JOIN busy USING (worker)"""
+
+CONSUMER_LAG_SECONDS = with_ctes(_PROGRESS) + f""",
+newest AS (
+    SELECT e.topic, e."partition", e.end_offset, max(m."timestamp") AS newest_read
+    FROM (SELECT DISTINCT topic, "partition", end_offset FROM ends) e
+    LEFT JOIN request_messages m ON m.topic = e.topic AND m."partition" = e."partition" AND m."offset" < e.end_offset GROUP BY ALL
+)
+SELECT query_id, run_id, batch_id, topic, "partition", end_offset, CAST(ts AS TIMESTAMPTZ) AS reported_at, newest_read,
+       (epoch_us(CAST(ts AS TIMESTAMPTZ)) - epoch_us(newest_read)) / 1000000 AS lag_seconds
+FROM ends JOIN newest USING (topic, "partition", end_offset)"""
+
+UNCOVERED_OFFSET_RANGES = with_ctes(_PROGRESS) + f""",
+start_topics AS (
+    SELECT query_id, run_id, batch_id, unnest(map_entries(TRY_CAST(json_extract(s, '$.startOffset') AS MAP(VARCHAR, MAP(VARCHAR, BIGINT))))) AS t FROM src
+),
+starts AS (
+    SELECT query_id, run_id, batch_id, t.key AS topic, CAST(p.key AS INTEGER) AS "partition", p.value AS own_start
+    FROM (SELECT *, unnest(map_entries(t.value)) AS p FROM start_topics)
+),
+ranges AS (
+    SELECT e.topic, e."partition", coalesce(own_start, (SELECT max(b.end_offset) FROM ends b WHERE b.query_id = e.query_id AND b.batch_id = e.batch_id - 1 AND b.topic = e.topic AND b."partition" = e."partition")) AS low, e.end_offset AS high
+    FROM ends e LEFT JOIN starts USING (query_id, run_id, batch_id, topic, "partition")
+),
+slots AS (
+    SELECT topic, "partition", unnest(generate_series(min("offset"), max("offset"))) AS slot FROM request_messages GROUP BY topic, "partition"
+),
+open AS (
+    SELECT *, slot - row_number() OVER (PARTITION BY topic, "partition" ORDER BY slot) AS run
+    FROM slots s WHERE NOT EXISTS (SELECT 1 FROM ranges r WHERE r.topic = s.topic AND r."partition" = s."partition" AND s.slot >= r.low AND s.slot < r.high)
+),
+d AS (SELECT DISTINCT {_ID} FROM request_messages),
+a AS (SELECT DISTINCT {_ID}, true AS answered FROM model_outputs)
+SELECT o.topic, o."partition", min(slot) AS from_offset, max(slot) + 1 AS to_offset, count(d."offset") AS stored, count(d."offset") - count(a.answered) AS unanswered
+FROM open o LEFT JOIN d ON d.topic = o.topic AND d."partition" = o."partition" AND d."offset" = slot
+LEFT JOIN a ON a.topic = d.topic AND a."partition" = d."partition" AND a."offset" = d."offset"
+GROUP BY o.topic, o."partition", run"""
+
+ACCOUNT_ENTITY_PROFILE = with_ctes(MESSAGES, OUTPUTS) + f""",
+sets AS (SELECT DISTINCT {_ID}, entity FROM chosen_mentions WHERE entity IS NOT NULL),
+overall AS (SELECT entity, count(*) AS all_messages FROM sets GROUP BY 1),
+own AS (SELECT r.key_text AS key, s.entity, count(*) AS messages FROM sets s JOIN dreq r USING (topic, "partition", "offset") WHERE r.key_text IS NOT NULL GROUP BY ALL),
+scored AS (SELECT *, messages * ln((SELECT count(DISTINCT ({_ID})) FROM chosen_mentions) / all_messages) AS score FROM own JOIN overall USING (entity))
+SELECT key, CAST(row_number() OVER (PARTITION BY key ORDER BY score DESC, messages DESC, entity) AS INTEGER) AS rank, entity, messages, all_messages, score
+FROM scored QUALIFY rank <= 10"""
+
 
 # Exact answers keyed by job name.
 ORACLES = {
+    "worker_concurrency": WORKER_CONCURRENCY,
+    "consumer_lag_seconds": CONSUMER_LAG_SECONDS,
+    "uncovered_offset_ranges": UNCOVERED_OFFSET_RANGES,
+    "account_entity_profile": ACCOUNT_ENTITY_PROFILE,
     "stream_unanswered_requests": STREAM_UNANSWERED_REQUESTS,
     "account_usage_daily": ACCOUNT_USAGE_DAILY,
     "response_latency_profile": RESPONSE_LATENCY_PROFILE,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from entityflow.operators import progress, service
 
@@ -39,3 +40,64 @@ def test_percentiles_are_actual_delays(spark):
         ds = sorted(hours[r.hour])
         at = lambda p: ds[-(-p * len(ds) // 100) - 1] / 1e6 if ds else None
         assert tuple(r)[1:] == (len(ds) + 4, len(ds), at(50), at(95), at(99), ds[-1] / 1e6 if ds else None)
+
+
+def test_concurrency_follows_calls_over_long_gaps(spark):
+    from entityflow.operators import service
+
+    rng = random.Random(4)
+    calls = [(w, s, s + rng.choice([0, 0, 1, 7, 300])) for w in ("a", "b") for s in (rng.choice([5, 90_000, -40]) + rng.randrange(60) for _ in range(80))]
+    body = '{"ts_start":%s,"ts_end":%s,"process_time":1}'
+    rows = [(k, w, body % (s, e)) for k, (w, s, e) in enumerate(calls)]
+    rows += [(900, "idle", None), (901, "idle", body % (9, 8)), (902, "a", body % ("null", 8)), (903, "a", "no")]
+    outputs = spark.createDataFrame(rows, "output_id long, worker string, body string")
+    expected = {("idle", 0, None, 0, None)}
+    for worker in "ab":
+        running = Counter(t for w, s, e in calls if w == worker for t in range(s, e + 1))
+        peak = max(running.values())
+        expected.add((worker, peak, min(t for t, n in running.items() if n == peak), len(running), sum(running.values()) / len(running)))
+    assert {tuple(r) for r in service.worker_concurrency(outputs, block_seconds=16).collect()} == expected
+
+
+def test_lag_looks_at_all_messages_below_an_offset(spark):
+    """Made-up log of one partition with gaps and late times; offsets reach over all sizes of blocks."""
+    rng = random.Random(7)
+    offsets = sorted({rng.randrange(top) for top in (300, 70_000, 40_000_000) for _ in range(150)})
+    times = {o: rng.randrange(10**6) for o in offsets}
+    messages = spark.createDataFrame([("t", 0, o, t) for o, t in times.items()], IDS + ", seconds long").selectExpr("topic", "partition", "offset", "timestamp_seconds(seconds) AS timestamp")
+    ends = [0, 1, 255, 256, 257, 65_536, 65_537, 16_777_216, 39_999_999, 10**9, *rng.sample(offsets, 30)]
+    asked = spark.createDataFrame([("t", 0, e) for e in set(ends)] + [("other", 0, 5)], "topic string, partition int, end_offset long")
+    got = {(r.topic, r.end_offset): r.newest_read and r.newest_read.timestamp() for r in progress._newest_before(asked, messages).collect()}
+    expected = {("t", e): max((t for o, t in times.items() if o < e), default=None) for e in ends} | {("other", 5): None}
+    assert got == expected
+
+
+def test_uncovered_stretches_between_overlapping_ranges(spark):
+    ranges = [("t", 0, 0, 12), ("t", 0, 20, 30), ("t", 0, 22, 25), ("t", 0, 30, 31), ("t", 0, 40, 999), ("t", 1, 0, 5), ("gone", 0, 1, 2)]
+    messages = [("t", 0, o) for o in (10, 11, 15, 19, 33, 33, 34, 45)] + [("t", 1, 7), ("t", 2, 3), ("t", 2, 8)]
+    outputs = spark.createDataFrame([("t", 0, 15), ("t", 0, 15), ("t", 0, 34), ("t", 2, 100)], IDS)
+    log = spark.createDataFrame(messages, IDS)
+    gaps = progress.uncovered_ranges(spark.createDataFrame(ranges, "topic string, partition int, start_offset long, end_offset long"), log)
+    got = progress.uncovered_offset_ranges(gaps, log, outputs).collect()
+    assert {tuple(r) for r in got} == {("t", 0, 12, 20, 2, 1), ("t", 0, 31, 40, 2, 1), ("t", 1, 7, 8, 1, 1), ("t", 2, 3, 9, 2, 2)}
+
+
+def test_intervals_of_the_comparison_are_those_of_resampling(spark):
+    import numpy as np
+
+    from entityflow.operators import quality
+
+    rng = np.random.default_rng(3)
+    model, rules = rng.beta(6, 2, 250), rng.beta(4, 3, 250)
+    rows = [("t", 0, k, float(a), float(b)) for k, (a, b) in enumerate(zip(model, rules, strict=True))]
+    schema = IDS + ", model double, rules double"
+    got = {r.extractor: r for r in quality.extractor_comparison(spark.createDataFrame(rows, schema)).collect()}
+    for name, x in {"model": model, "rules": rules, "difference": model - rules}.items():
+        means = x[rng.integers(0, 250, (20_000, 250))].mean(1)
+        low, high = np.percentile(means, [2.5, 97.5])
+        assert abs(got[name].mean - x.mean()) < 1e-12 and got[name].messages == 250
+        assert abs(got[name].low - low) < (high - low) / 10 and abs(got[name].high - high) < (high - low) / 10
+    spread_out = quality.extractor_comparison(spark.createDataFrame(rows, schema).repartition(7)).collect()
+    assert all(abs(r.low - got[r.extractor].low) < 1e-12 for r in spread_out)
+    none = quality.extractor_comparison(spark.createDataFrame([], schema)).collect()
+    assert sorted(map(tuple, none)) == [(x, 0, None, None, None) for x in ("difference", "model", "rules")]
