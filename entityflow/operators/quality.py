@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entityflow.functions import count_only_in, entity_texts, jaccard, rule_mentions, xxhash_fraction
+from entityflow.functions import count_only_in, dedup_entities, entity_texts, jaccard, rule_mentions, xxhash_fraction
 from entityflow.operators.extraction import rule_mention_lists
 from entityflow.operators.responses import chosen_responses, decode_outputs
 from entityflow.schemas import MESSAGE_ID
@@ -182,6 +182,21 @@ def tagger_quality_gate(held_out: DataFrame, tagged: DataFrame, threshold: float
     )
 
 
+def tagger_duel(held_out: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Per held-out message: its gold entities, what two taggers find, and how well each meets gold.
+
+    ``held_out`` has ``entities`` and the list ``challenger``; ``tagged`` has the present tagger's
+    ``identity, position, entity, category`` rows. Scores are the Jaccard similarity of distinct
+    (entity, category) pairs, so a wrong label counts as a miss.
+    """
+    mention = F.struct("position", F.struct("entity", "category").alias("m"))
+    lists = tagged.groupBy(*MESSAGE_ID).agg(F.array_sort(F.collect_list(mention))["m"].alias("found"))
+    none = F.array().cast("array<struct<entity:string,category:string>>")
+    both = held_out.join(lists, MESSAGE_ID, "left").select(*MESSAGE_ID, "entities", F.coalesce("found", none).alias("found"), "challenger")
+    duel = both.select(*MESSAGE_ID, dedup_entities(F.col("entities")).alias("gold"), dedup_entities(F.col("found")).alias("present"), "challenger")
+    return duel.select("*", *[jaccard(F.col("gold"), F.col(x)).alias(f"{x}_score") for x in ("present", "challenger")])
+
+
 def extractor_scores(gold: DataFrame, outputs: DataFrame) -> DataFrame:
     """``topic, partition, offset, model, rules``: how well both extractors meet each message's current annotation.
 

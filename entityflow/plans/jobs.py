@@ -27,6 +27,7 @@ from entityflow.operators import (
     progress,
     quality,
     responses,
+    sequences,
     service,
     shifts,
     sketches,
@@ -538,6 +539,23 @@ def tagger_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _gated(quality.tagger_quality_gate(*_tagged_held_out(spark, tables_dir)), "tagger")
 
 
+def sequence_tagger_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does a sequence tagger label the held-out messages better than the present tagger, both trained on the others?
+
+    Both taggers are saved. The log has their mean scores and the path of the better one, for the
+    extraction stream to load.
+    """
+    held_out, tagged = _tagged_held_out(spark, tables_dir)
+    path = new_work_dir(spark, "sequence-tagger")
+    sequences.save(sequences.train(_training_split(_gold(spark, tables_dir)), MESSAGE_ID), spark, path)
+    challenged = sequences.tag(held_out, sequences.SequenceLoader(spark, path), "challenger")
+    duel = _written(quality.tagger_duel(challenged, tagged), "tagger-duel")
+    present, challenger = duel.agg(F.avg("present_score"), F.avg("challenger_score")).first()
+    promoted = present is not None and challenger > present
+    log.info("mean scores: present tagger %s, sequence tagger %s; %s", present, challenger, f"promoted: {path}" if promoted else "the present tagger stays")
+    return duel
+
+
 def entity_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn entity labels from the training split and label every text the model found."""
     pairs = _training_split(_gold(spark, tables_dir)).select(F.inline("entities"))
