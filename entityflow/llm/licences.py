@@ -1,7 +1,7 @@
 """Which licences a text carries, told from the sentences of licence notices and their order.
 
-Each known sentence has a number. A text becomes the sequence of its known sentences, and a licence
-is present where its sentences follow one another in that sequence.
+Each known sentence has a number. A text becomes the sequence of its sentences' numbers, and a licence
+is present where its sentences follow one another in that sequence, with no unknown sentence between.
 """
 
 from __future__ import annotations
@@ -42,6 +42,12 @@ for _terms, _long in {
         _plain = _terms.lower().replace("-", " ")
         NAMES[f"CC-{_terms}-{_number}.0"] = [f"{name} {_number}" for name in (f"cc {_plain}", f"creative commons {_plain}", f"creative commons {_long}")]
 
+#: Version and date below the title of a full GNU licence text.
+_DATES = {
+    "GPL-2.0": "version 2 june 1991", "GPL-3.0": "version 3 29 june 2007", "AGPL-3.0": "version 3 19 november 2007",
+    "LGPL-2.0": "version 2 june 1991", "LGPL-2.1": "version 2 1 february 1999", "LGPL-3.0": "version 3 29 june 2007",
+}
+
 #: Notices as sentences in lower case, with single spaces between words and no signs. Each list is
 #: one rule: its sentences in order. A licence can have several rules.
 RULES: list[tuple[str, list[str]]] = [
@@ -68,6 +74,9 @@ RULES: list[tuple[str, list[str]]] = [
         ])
         for short, version, name in _GNU
     ],
+    *[(f"{short}-{version}", [f"gnu {name} public license", _DATES[f"{short}-{version}"]]) for short, version, name in _GNU],
+    ("Apache-2.0", ["apache license", "version 2 0 january 2004"]),
+    ("MIT", ["the mit license mit"]),
     ("MPL-2.0", ["this source code form is subject to the terms of the mozilla public license v", "2 0"]),
     ("ISC", [
         "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the"
@@ -96,6 +105,11 @@ RULES: list[tuple[str, list[str]]] = [
         "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from"
         " this software without specific prior written permission",
     ]),
+    ("BSD-3-Clause", [
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the"
+        " documentation and or other materials provided with the distribution",
+        "the name of the author may not be used to endorse or promote products derived from this software without specific prior written permission",
+    ]),
 ]
 _NUMBERS = {s: str(k) for k, s in enumerate(dict.fromkeys(chain.from_iterable(r for _, r in RULES)))}
 #: All names of a licence share the number of its short statement.
@@ -108,6 +122,18 @@ _STATEMENT = (
     r"(.{1,120}?)(?: (?:the license|(?:see|as found|found|which|a copy) .*))?$"
 )
 _FILLERS = r" (?:the|an?|gnu|public|software|license|version|v|international|unported|universal)(?= |$)"
+#: A field that names the licence at the start of a line.
+_FIELD = r"(?im)^(\W*)(?:SPDX-License-Identifier|Licen[sc]e)\s*:\s*\(?"
+#: The dot of an owner's name inside a sentence.
+_DOT = r"(?i)\b(inc|ltd|corp|co|l\.l\.c)\.(?=,?\s+(?:nor|and|or|[^\w\s]*as\s+is)\b)"
+#: Names of owners that a notice has room for, and what stands for them in the rules.
+_OWNERS = [
+    (r"^neither the names? of .{1,200}? nor the names? of (?:its |their |any |other |the )*contributors ", "neither the name of the copyright holder nor the names of its contributors "),
+    (r"^the names? of (?!the author ).{1,200}? may not be used to endorse ", "the name of the author may not be used to endorse "),
+    (r"^this software is provided by .{1,200}? as is and any express ", "this software is provided by the copyright holders and contributors as is and any express "),
+]
+#: Between two licences to choose from, but not before "or later".
+_CHOICE = r" (?:or|and)(?! (?:later|any later|at your option|or)(?: |$)) "
 #: Every known sentence holds one of these words; texts without them need no further look.
 _SIGNS = r"(?i)licen[sc]e|permission|redistribut|copyright|public\s+domain|(?:released|distributed|available|published|provided|covered)\s+under"
 #: Sentences end at a sign before white space; list marks such as "2." or "*" before them do not count.
@@ -117,20 +143,29 @@ _ENDS = r"[.!?:;]+(?=\s|$)"
 def _short(statement: Column) -> Column:
     """``under`` and the bare name of the licence in a short statement."""
     name = F.regexp_replace(F.regexp_replace(statement, _STATEMENT, "under $1"), r"(?<=gpl| )v(?=\d)", " ")
-    return F.regexp_replace(F.regexp_replace(F.regexp_replace(name, " +", " "), _FILLERS, ""), r" 0(?= or | only|$)", "")
+    return F.regexp_replace(F.regexp_replace(F.regexp_replace(name, " +", " "), _FILLERS, ""), r" 0(?= or | and | only|$)", "")
 
 
 def _known_sentences(text: Column) -> Column:
-    """Numbers of the known sentences in ``text``, in order, each between commas."""
+    """The numbers of the sentences in ``text``, in order, each between commas; unknown ones are ``?``."""
     known = F.create_map(*[F.lit(x) for pair in _KNOWN.items() for x in pair])
 
-    def number(sentence: Column) -> Column:
+    def plain_words(sentence: Column) -> Column:
         later = F.regexp_replace(F.lower(sentence), r"(?<=\d)\+", " or later ")
         plain = F.regexp_replace(F.trim(F.regexp_replace(later, r"[^\p{L}\p{N}]+", " ")), "licence", "license")
-        return F.coalesce(F.try_element_at(known, plain), F.when(plain.rlike(_STATEMENT), F.try_element_at(known, _short(plain))))
+        for pattern, owner in _OWNERS:
+            plain = F.regexp_replace(plain, pattern, owner)
+        return plain
+
+    def number(plain: Column) -> Column:
+        short = _short(plain)
+        choices = F.transform(F.split(F.substr(short, F.lit(7)), _CHOICE), lambda name: F.try_element_at(known, F.concat(F.lit("under "), name)))
+        named = F.coalesce(F.try_element_at(known, short), F.nullif(F.array_join(choices, ","), F.lit("")))
+        return F.coalesce(F.try_element_at(known, plain), F.when(plain.rlike(_STATEMENT), named), F.lit("?"))
 
-    found = F.transform(F.split(text, _ENDS), number)
-    return F.concat(F.lit(","), F.array_join(F.filter(found, lambda n: n.isNotNull()), ","), F.lit(","))
+    # List marks such as "2." or "(b)" are no sentences.
+    sentences = F.filter(F.transform(F.split(text, _ENDS), plain_words), lambda plain: F.length(plain) > 2)
+    return F.concat(F.lit(","), F.array_join(F.transform(sentences, number), ","), F.lit(","))
 
 
 def find_licences(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -139,10 +174,10 @@ def find_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     Line ends are tried both as ends of sentences and as spaces, since notices stand on lines of
     their own or run over several. Null and empty texts carry none; rows that repeat give one row.
     """
-    likely = docs.filter(F.col(text).rlike(_SIGNS)).select("doc_id", F.col(text).alias("text"))
+    likely = docs.filter(F.col(text).rlike(_SIGNS)).select("doc_id", F.regexp_replace(F.regexp_replace(text, _FIELD, "$1licensed under "), _DOT, "$1").alias("text"))
     sequences = likely.select(
         "doc_id",
         F.explode(F.array(_known_sentences(F.regexp_replace("text", r"\R+", ". ")), _known_sentences(F.regexp_replace("text", r"\R+", " ")))).alias("sequence"),
-    ).filter(F.length("sequence") > 2)
+    ).filter(F.col("sequence").rlike("[0-9]"))
     matches = [F.when(F.contains("sequence", F.lit(f",{','.join(_NUMBERS[s] for s in rule)},")), F.lit(name)) for name, rule in RULES]
     return sequences.select("doc_id", F.explode(F.array_compact(F.array(*matches))).alias("licence")).distinct()

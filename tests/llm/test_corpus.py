@@ -336,6 +336,43 @@ def test_usual_statements_and_notices_of_common_licences(spark):
     assert sorted(map(tuple, licences.find_licences(docs).collect())) == [(k, name) for k, (_, name) in enumerate(expected) if name]
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY {} "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+ENDORSE = "may be used to endorse or promote products derived from\n this software without specific prior written permission.\n"
+
+
+def test_licences_with_any_owner_choices_fields_and_titles(spark):
+    """The owners are made up for the test."""
+    holders = "THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    expected = [
+        (BSD.format("", holders), {"BSD-2-Clause"}),
+        (BSD.format("", "ACME INC."), {"BSD-2-Clause"}),
+        (BSD.format("3. Neither the name of Acme Inc. nor the names of its contributors " + ENDORSE, holders), {"BSD-3-Clause"}),
+        (BSD.format("3. Neither the name of the University nor the names of its\n contributors " + ENDORSE, "THE REGENTS"), {"BSD-3-Clause"}),
+        (BSD.format("3. The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission.", holders), {"BSD-3-Clause"}),
+        (BSD.format("3. You must send us a postcard.", holders), set()),
+        ("# SPDX-License-Identifier: MIT\nimport os", {"MIT"}), ("SPDX-License-Identifier: (MIT OR Apache-2.0)", {"MIT", "Apache-2.0"}),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later", {"GPL-2.0-or-later"}), ("Name: foo\nLicense: MIT\nVersion: 2", {"MIT"}),
+        ("The MIT License (MIT)\n\nCopyright (c) 2020 Acme", {"MIT"}), ("Dual licensed under MIT or Apache-2.0.", {"MIT", "Apache-2.0"}),
+        ("It is licensed under the GPL v2 or later and the MIT license.", {"GPL-2.0-or-later", "MIT"}),
+        ("                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/", {"Apache-2.0"}),
+        ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n", {"GPL-3.0"}),
+        ("Please choose a license: a good one. The license of this or that.", set()),
+    ]
+    docs = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(expected)], "doc_id long, text string")
+    found = {(r.doc_id, r.licence) for r in licences.find_licences(docs).collect()}
+    assert found == {(k, name) for k, (_, names) in enumerate(expected) for name in names}
+
+
 def test_snapshots_give_way_to_the_longest_log(spark):
     # Made-up chat turns.
     turns = [("user", "hi"), ("assistant", "hello"), ("user", "bye <|im_end|>"), ("assistant", None)]
@@ -355,8 +392,25 @@ def test_pipeline_keeps_columns_and_clean_documents(spark):
     import corpus_pipeline
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("_score", F.lit("kept")).withColumn("_lang", F.lit(1))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
     assert corpus_pipeline.run(spark, folder).columns == ["doc_id", "n_tokens", "ids"]
+
+
+def test_each_stage_drops_what_it_is_for(spark):
+    """Texts made up for the test, none of which names its language."""
+    import corpus_pipeline
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").first()["text"]
+    rng = random.Random(4)
+    clean = [prose(rng, 60) for _ in range(4)]
+    texts = [*clean, clean[1], f"{clean[2]} end", f"{prose(rng, 20)} {item} {prose(rng, 20)}", "12 345 !!", "", None]
+    docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    stages = dict(corpus_pipeline.STAGES)
+    left = lambda name: {r.doc_id for r in stages[name](spark, docs, folder).collect()}
+    assert left("language") == set(range(7))
+    assert left("near duplicates") == set(range(10)) - {4, 5}
+    assert left("benchmark leaks") == set(range(10)) - {6}
