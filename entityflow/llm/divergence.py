@@ -26,8 +26,8 @@ _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128
 _SLICE = 1 << 20
 #: Counts that a task holds before it sends them on.
 _HELD = 300_000
-#: Postings of one language that a task works on, and that one source gathers at a time.
-PART_POSTINGS, _GATHERED = 2_000_000, 1_000_000
+#: Postings of one language that a task works on at least, and that one source gathers at a time.
+PART_POSTINGS, _GATHERED = 50_000, 1_000_000
 
 
 def terms(text: str) -> Iterator[list[bytes]]:
@@ -135,7 +135,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
     langs = index.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("all").alias("lang_total"), F.sum(F.size("postings")).alias("size"))
     totals = postings.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = named.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
-    groups = stored(groups.withColumn("parts", F.ceil(F.greatest("size", F.lit(1)) / PART_POSTINGS)), "source-totals")
+    # Every part sends a number for each pair of sources, so it gets as many postings at least.
+    pairs_sent = F.count("*").over(Window.partitionBy("lang")) ** 2
+    groups = stored(groups.withColumn("parts", F.ceil(F.greatest("size", F.lit(1)) / F.greatest(pairs_sent, F.lit(PART_POSTINGS)))), "source-totals")
 
     shares = postings.join(groups, ["lang", "source"]).select(
         "lang", "source", "term", "id", "parts", share(F.col("n"), F.col("total"), F.col("kept")).cast("long").alias("p"),

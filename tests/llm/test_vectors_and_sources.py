@@ -130,7 +130,7 @@ def expected_divergence(rows, min_docs, top):
 @pytest.mark.parametrize("small", [False, True])
 def test_divergence_matches_plain_python(spark, monkeypatch, small):
     if small:  # many parts of the index, and few terms gathered at a time
-        monkeypatch.setattr(divergence, "PART_POSTINGS", 7)
+        monkeypatch.setattr(divergence, "PART_POSTINGS", 1)
         monkeypatch.setattr(divergence, "_GATHERED", 5)
         monkeypatch.setattr(divergence, "_HELD", 10)
     rng = random.Random(8)
