@@ -1,32 +1,38 @@
 """Byte-pair encoding of whole texts by way of a table of distinct words, and decoding by pieces.
 
-Byte-pair merges never cross a word, so a word has the same ids wherever it stands. A task splits
-its texts into words, encodes each distinct word once with the tokenizer's own merges and joins the
-ids back by the words' positions. Decoding joins each id with its piece of bytes.
+Byte-pair merges never cross a word, so a word has the same ids wherever it stands. Texts are split
+into words once, each distinct word of the corpus is encoded once, and the ids are joined back to the
+words' places. So that this join needs no row for each word of each text, texts form blocks of a few
+MB: a block numbers its distinct words, its texts are lists of these numbers, and only the distinct
+words of a block meet the table. Decoding joins each id with its piece of bytes.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from entityflow.llm.arrowmap import add_text_columns
+from entityflow.context import ship_package
+from entityflow.llm.tables import stored
+from entityflow.llm.textarrays import pieces
 
 #: Splits text where byte-level vocabularies do: contractions, letters, numbers, signs, white space.
 _WORDS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Distinct words that a task remembers before it starts a new table.
-_TABLE_WORDS = 200_000
+#: Text in a block (a longer text is a block of its own), and distinct words after which the next one starts.
+_BLOCK_BYTES, _BLOCK_WORDS = 8 << 20, 60_000
 
 
 def read_vocabulary(path: str) -> str:
@@ -43,25 +49,15 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
 
 
-class WordTable:
-    """Ids of the distinct words met so far."""
+class WordSplitter:
+    """Cuts texts where the tokenizer does: at its special tokens, then into words."""
 
     def __init__(self, vocabulary: str):
         import regex
-        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
         specials = [t["content"] for t in json.loads(vocabulary).get("added_tokens") or []]
         self._specials = regex.compile("(" + "|".join(map(regex.escape, sorted(specials, key=len, reverse=True))) + ")") if specials else None
         self._split = regex.compile(_WORDS).findall
-        self._clear()
-
-    def _clear(self) -> None:
-        self._place: dict[str, int] = {}
-        self._ids = [pa.array([], pa.list_(pa.int32()))]
 
     def words(self, text: str) -> list[str]:
         if self._specials is None or not self._specials.search(text):
@@ -69,42 +65,92 @@ class WordTable:
         parts = self._specials.split(text)
         return [w for k, part in enumerate(parts) for w in ([part] if k % 2 else self._split(part))]
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Ids of each text; a null text is an empty one."""
-        if len(self._place) > _TABLE_WORDS:
-            self._clear()
-        places, counts = [], []
-        fresh: list[str] = []
-        for text in texts.to_pylist():
-            words = self.words(text) if text else []
-            for word in set(words).difference(self._place):
-                self._place[word] = len(self._place)
-                fresh.append(word)
-            places.append(np.fromiter(map(self._place.__getitem__, words), np.int32, len(words)))
-            counts.append(len(words))
-        if fresh:
-            encoded = self._tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-            self._ids.append(pa.array([e.ids for e in encoded], pa.list_(pa.int32())))
-        table = pa.concat_arrays(self._ids)
-        self._ids = [table]
-        found = table.take(pa.array(np.concatenate(places) if places else np.empty(0, np.int32)))
-        edges = found.offsets.to_numpy()[np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))]
-        return pa.ListArray.from_arrays(pa.array(edges - edges[0], pa.int32()), found.flatten())
+
+def _numbered_words(rows: DataFrame, kept: list[T.StructField], vocabulary: str) -> DataFrame:
+    """``kept`` and, for each text, its block, its words as numbers, and the words that it is the first of its block to have.
+
+    ``rows`` ends with the text. New words are numbered on from ``__first``.
+    """
+    added = [("__block", T.LongType()), ("__places", T.BinaryType()), ("__first", T.IntegerType()), ("__words", T.ArrayType(T.StringType()))]
+    schema = T.StructType([*kept, *[T.StructField(n, t) for n, t in added]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter = WordSplitter(vocabulary)
+        block, held, number = TaskContext.get().partitionId() << 32, 0, {}
+        for batch in batches:
+            for piece in pieces(batch, "__text"):
+                texts = piece.column(piece.num_columns - 1)
+                if held and (held + texts.nbytes > _BLOCK_BYTES or len(number) > _BLOCK_WORDS):
+                    block, held, number = block + 1, 0, {}
+                held += texts.nbytes
+                places, firsts, fresh = [], [], []
+                for text in texts.to_pylist():
+                    words = splitter.words(text) if text else []
+                    new = list(set(words).difference(number))
+                    firsts.append(len(number))
+                    number.update(zip(new, range(len(number), len(number) + len(new)), strict=True))
+                    fresh.append(new)
+                    # Two bytes for each word as long as the block's numbers fit.
+                    places.append(np.fromiter(map(number.__getitem__, words), "<u2" if len(number) <= 1 << 16 else "<u4", len(words)).tobytes())
+                arrays = [pa.array([block] * len(texts), pa.int64()), pa.array(places, pa.binary()), pa.array(firsts, pa.int32()), pa.array(fresh, pa.list_(pa.string()))]
+                yield pa.RecordBatch.from_arrays([*piece.columns[:-1], *arrays], names=schema.names)
+
+    return rows.mapInArrow(run, schema)
+
+
+def encode_words(words: DataFrame, vocabulary: str) -> DataFrame:
+    """``word, ids`` for each row of ``words``, whose only column is ``word``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(vocabulary)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        for batch in batches:
+            encoded = tokenizer.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([e.ids for e in encoded], pa.list_(pa.int32()))], names=["word", "ids"])
+
+    return words.mapInArrow(run, "word string, ids array<int>")
+
+
+def _ids_of_block(texts: pa.Table, words: pa.Table) -> pa.ListArray:
+    """The ids of each text: those of its words, one after the other."""
+    lists = words.column("ids").combine_chunks().take(pa.array(np.argsort(words.column("number").to_numpy())))
+    places, counts = [], []
+    for first, new, raw in zip(texts.column("__first").to_pylist(), texts.column("__new").to_pylist(), texts.column("__places").to_pylist(), strict=True):
+        own = np.frombuffer(raw, "<u2" if first + new <= 1 << 16 else "<u4")
+        places.append(own.astype(np.int32))
+        counts.append(len(own))
+    found = lists.take(pa.array(np.concatenate(places)))
+    edges = found.offsets.to_numpy()[np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))]
+    return pa.ListArray.from_arrays(pa.array(edges - edges[0], pa.int32()), found.flatten())
 
 
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with the column ``ids``: the token ids of each whole text, as the tokenizer gives them.
 
     ``vocabulary`` is the JSON of a byte-level BPE tokenizer. No special tokens are added, but their
-    strings count as such where a text holds them. Null and empty texts have no ids. A column named
-    like ``ids`` is replaced; ``keep`` limits the columns carried along.
+    strings count as such where a text holds them. Null and empty texts have no ids; repeated rows
+    stay, and an empty table gives an empty one. A column named like ``ids`` is replaced; ``keep``
+    limits the columns carried along. The numbered words of all texts are stored once in the shared
+    work folder.
     """
-
-    def open_task():
-        table = WordTable(vocabulary)
-        return lambda texts: [table.encode(texts)]
-
-    return add_text_columns(docs, [T.StructField(ids, T.ArrayType(T.IntegerType()))], open_task, text, keep)
+    ship_package(docs.sparkSession)
+    kept = [f for f in docs.schema.fields if f.name.lower() != ids.lower() and (keep is None or f.name in set(keep))]
+    rows = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(text).cast("string").alias("__text"))
+    texts = stored(_numbered_words(rows, kept, vocabulary), "numbered-words")
+    words = texts.select(F.col("__block").alias("block"), "__first", F.posexplode("__words").alias("place", "word"))
+    table = encode_words(words.select("word").distinct(), vocabulary)
+    found = words.join(table, "word").select("block", (F.col("__first") + F.col("place")).alias("number"), "ids")
+    schema = T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType()))])
+
+    def join_back(own: pa.Table, numbered: pa.Table) -> pa.Table:
+        return pa.table([*own.columns[: len(kept)], _ids_of_block(own, numbered)], names=schema.names)
+
+    own = texts.select(*[F.col(f"`{f.name}`") for f in kept], "__block", "__places", "__first", F.size("__words").alias("__new"))
+    return own.groupBy("__block").cogroup(found.groupBy("block")).applyInArrow(join_back, schema)
 
 
 def piece_table(vocabulary: str) -> pa.Array:

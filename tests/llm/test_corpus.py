@@ -125,7 +125,7 @@ def test_bpe_is_that_of_the_tokenizer(docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, vocabulary = Tokenizer.from_file(path), bpe.read_vocabulary(path)
-    extra = ["it's  we'll\n\n\n x<|endoftext|> y <|endoftext|>", "tab\t\ttab \x1c\x85　 end  ", "１２³ ½ a1b2"]
+    extra = ["it's  we'll\n\n\n x<|endoftext|> y <|endoftext|>", "tab\t\ttab \x1c\x85　 end  ", "１２³ ½ a1b2", " ".join(f"w{k}" for k in range(70_000))]
     more = docs.union(docs.sparkSession.createDataFrame([(900 + k, t, None, None, None) for k, t in enumerate(extra)], DOCS))
     encoded = bpe.encode(more, vocabulary)
     assert dict(encoded.dtypes)["ids"] == "array<int>" and len(encoded.columns) == len(docs.columns)
