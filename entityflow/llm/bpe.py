@@ -13,6 +13,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,10 @@ _WORDS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Text in a block (a longer text is a block of its own), and distinct words after which the next one starts.
-_BLOCK_BYTES, _BLOCK_WORDS = 8 << 20, 60_000
+#: Text in a block; a longer text is a block of its own.
+_BLOCK_BYTES = 16 << 20
+#: Words that meet in one part of the table, on average, and words encoded at once.
+_PART_WORDS, _ENCODED_AT_ONCE = 300_000, 10_000
 
 
 def read_vocabulary(path: str) -> str:
@@ -66,64 +69,113 @@ class WordSplitter:
         return [w for k, part in enumerate(parts) for w in ([part] if k % 2 else self._split(part))]
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Small numbers, compressed after setting their low, middle and high bytes apart."""
+    planes = np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, decompressed_size=4 * count, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
+
+
 def _numbered_words(rows: DataFrame, kept: list[T.StructField], vocabulary: str) -> DataFrame:
-    """``kept`` and, for each text, its block, its words as numbers, and the words that it is the first of its block to have.
+    """Each text as the numbers that its block gives to words, and a row for each block with its distinct words in order.
 
-    ``rows`` ends with the text. New words are numbered on from ``__first``.
+    ``rows`` has the columns ``kept``, then the text. Rows of blocks have ``__words``, those of texts ``__places``.
     """
-    added = [("__block", T.LongType()), ("__places", T.BinaryType()), ("__first", T.IntegerType()), ("__words", T.ArrayType(T.StringType()))]
-    schema = T.StructType([*kept, *[T.StructField(n, t) for n, t in added]])
+    added = [("__block", T.LongType()), ("__n", T.IntegerType()), ("__places", T.BinaryType()), ("__words", T.ArrayType(T.StringType()))]
+    schema = T.StructType([*[T.StructField(f.name, f.dataType) for f in kept], *[T.StructField(n, t) for n, t in added]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordSplitter(vocabulary)
         block, held, number = TaskContext.get().partitionId() << 32, 0, {}
+        types: list[pa.DataType] = []
+
+        def words_of_block() -> pa.RecordBatch:
+            own = [pa.array([block], pa.int64()), pa.array([len(number)], pa.int32()), pa.nulls(1, pa.binary()), pa.array([list(number)], pa.list_(pa.string()))]
+            return pa.RecordBatch.from_arrays([*[pa.nulls(1, t) for t in types], *own], names=schema.names)
+
         for batch in batches:
             for piece in pieces(batch, "__text"):
                 texts = piece.column(piece.num_columns - 1)
-                if held and (held + texts.nbytes > _BLOCK_BYTES or len(number) > _BLOCK_WORDS):
+                types = [c.type for c in piece.columns[:-1]]
+                if held and held + texts.nbytes > _BLOCK_BYTES:
+                    yield words_of_block()
                     block, held, number = block + 1, 0, {}
                 held += texts.nbytes
-                places, firsts, fresh = [], [], []
+                places, counts = [], []
                 for text in texts.to_pylist():
                     words = splitter.words(text) if text else []
-                    new = list(set(words).difference(number))
-                    firsts.append(len(number))
-                    number.update(zip(new, range(len(number), len(number) + len(new)), strict=True))
-                    fresh.append(new)
-                    # Two bytes for each word as long as the block's numbers fit.
-                    places.append(np.fromiter(map(number.__getitem__, words), "<u2" if len(number) <= 1 << 16 else "<u4", len(words)).tobytes())
-                arrays = [pa.array([block] * len(texts), pa.int64()), pa.array(places, pa.binary()), pa.array(firsts, pa.int32()), pa.array(fresh, pa.list_(pa.string()))]
-                yield pa.RecordBatch.from_arrays([*piece.columns[:-1], *arrays], names=schema.names)
+                    for word in set(words).difference(number):
+                        number[word] = len(number)
+                    places.append(_pack(np.fromiter(map(number.__getitem__, words), np.int32, len(words))))
+                    counts.append(len(words))
+                own = [pa.array([block] * len(texts), pa.int64()), pa.array(counts, pa.int32()), pa.array(places, pa.binary()), pa.nulls(len(texts), pa.list_(pa.string()))]
+                yield pa.RecordBatch.from_arrays([*piece.columns[:-1], *own], names=schema.names)
+        if held:
+            yield words_of_block()
 
     return rows.mapInArrow(run, schema)
 
 
-def encode_words(words: DataFrame, vocabulary: str) -> DataFrame:
-    """``word, ids`` for each row of ``words``, whose only column is ``word``."""
+def _encoded_words(blocks: DataFrame, vocabulary: str) -> DataFrame:
+    """``block, n, numbers, lengths, ids``: the ids of each block's words, each distinct word of all blocks encoded once.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Words are dealt to parts by a checksum, as few packed rows; a part holds a word once for each
+    block that has it.
+    """
+    n_parts = max(1, -(-(blocks.agg(F.sum("__n")).first()[0] or 0) // _PART_WORDS))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                words = words.values
+                part = np.fromiter((crc32(w.encode()) % n_parts for w in words.to_pylist()), np.int64, len(words))
+                order = np.argsort(part, kind="stable")
+                parts, heads = np.unique(part[order], return_index=True)
+                runs = [order[a:b] for a, b in zip(heads, [*heads[1:], len(order)], strict=True)]
+                columns = [parts.astype(np.int32), [block] * len(runs), list(map(len, runs)), list(map(_pack, runs)), [words.take(pa.array(r)).to_pylist() for r in runs]]
+                types = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.string())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["part", "block", "n", "numbers", "words"])
+
+    def encode_part(rows: pa.Table) -> pa.Table:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for batch in batches:
-            encoded = tokenizer.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([e.ids for e in encoded], pa.list_(pa.int32()))], names=["word", "ids"])
-
-    return words.mapInArrow(run, "word string, ids array<int>")
-
-
-def _ids_of_block(texts: pa.Table, words: pa.Table) -> pa.ListArray:
-    """The ids of each text: those of its words, one after the other."""
-    lists = words.column("ids").combine_chunks().take(pa.array(np.argsort(words.column("number").to_numpy())))
-    places, counts = [], []
-    for first, new, raw in zip(texts.column("__first").to_pylist(), texts.column("__new").to_pylist(), texts.column("__places").to_pylist(), strict=True):
-        own = np.frombuffer(raw, "<u2" if first + new <= 1 << 16 else "<u4")
-        places.append(own.astype(np.int32))
-        counts.append(len(own))
-    found = lists.take(pa.array(np.concatenate(places)))
+        met = rows.column("words").combine_chunks().flatten().dictionary_encode()
+        table = [pa.array([], pa.list_(pa.int32()))]
+        for k in range(0, len(met.dictionary), _ENCODED_AT_ONCE):
+            words = met.dictionary.slice(k, _ENCODED_AT_ONCE).to_pylist()
+            table.append(pa.array([e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], pa.list_(pa.int32())))
+        found = pa.concat_arrays(table).take(met.indices)
+        edges = np.concatenate(([0], np.cumsum(rows.column("n").to_numpy(), dtype=np.int64)))
+        own = [found.slice(a, b - a) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        lengths = [_pack(pc.list_value_length(x).to_numpy()) for x in own]
+        ids = [_pack(x.flatten().to_numpy()) for x in own]
+        return pa.table({"block": rows.column("block"), "n": rows.column("n"), "numbers": rows.column("numbers"), "lengths": pa.array(lengths, pa.binary()), "ids": pa.array(ids, pa.binary())})
+
+    dealt = blocks.select("__block", "__words").mapInArrow(deal, "part int, block long, n int, numbers binary, words array<string>")
+    return dealt.groupBy("part").applyInArrow(encode_part, "block long, n int, numbers binary, lengths binary, ids binary")
+
+
+def _ids_of_texts(texts: pa.Table, words: pa.Table) -> pa.ListArray:
+    """The ids of each text of a block: those of its words, one after the other."""
+    numbers, lengths, ids = [np.empty(0, np.int32)], [np.empty(0, np.int32)], [np.empty(0, np.int32)]
+    for n, *packed in zip(*[words.column(c).to_pylist() for c in ("n", "numbers", "lengths", "ids")], strict=True):
+        numbers.append(_unpack(packed[0], n))
+        lengths.append(_unpack(packed[1], n))
+        ids.append(_unpack(packed[2], int(lengths[-1].sum())))
+    edges = np.concatenate(([0], np.cumsum(np.concatenate(lengths), dtype=np.int64)))
+    table = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(ids)))
+    place = np.argsort(np.concatenate(numbers))
+    counts = texts.column("__n").to_numpy()
+    asked = np.concatenate([_unpack(p, n) for p, n in zip(texts.column("__places").to_pylist(), counts.tolist(), strict=True)])
+    found = table.take(pa.array(place[asked]))
     edges = found.offsets.to_numpy()[np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))]
     return pa.ListArray.from_arrays(pa.array(edges - edges[0], pa.int32()), found.flatten())
 
@@ -140,17 +192,15 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     ship_package(docs.sparkSession)
     kept = [f for f in docs.schema.fields if f.name.lower() != ids.lower() and (keep is None or f.name in set(keep))]
     rows = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(text).cast("string").alias("__text"))
-    texts = stored(_numbered_words(rows, kept, vocabulary), "numbered-words")
-    words = texts.select(F.col("__block").alias("block"), "__first", F.posexplode("__words").alias("place", "word"))
-    table = encode_words(words.select("word").distinct(), vocabulary)
-    found = words.join(table, "word").select("block", (F.col("__first") + F.col("place")).alias("number"), "ids")
+    numbered = stored(_numbered_words(rows, kept, vocabulary), "numbered-words")
+    words = _encoded_words(numbered.filter("__words is not null"), vocabulary)
     schema = T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType()))])
 
-    def join_back(own: pa.Table, numbered: pa.Table) -> pa.Table:
-        return pa.table([*own.columns[: len(kept)], _ids_of_block(own, numbered)], names=schema.names)
+    def join_back(own: pa.Table, encoded: pa.Table) -> pa.Table:
+        return pa.table([*own.columns[: len(kept)], _ids_of_texts(own, encoded)], names=schema.names)
 
-    own = texts.select(*[F.col(f"`{f.name}`") for f in kept], "__block", "__places", "__first", F.size("__words").alias("__new"))
-    return own.groupBy("__block").cogroup(found.groupBy("block")).applyInArrow(join_back, schema)
+    texts = numbered.filter("__places is not null").drop("__words")
+    return texts.groupBy("__block").cogroup(words.groupBy("block")).applyInArrow(join_back, schema)
 
 
 def piece_table(vocabulary: str) -> pa.Array:
