@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from entityflow.context import ship_package
-from entityflow.llm.tables import stored
+from entityflow.context import new_work_dir, ship_package
 from entityflow.llm.textarrays import pieces
 
 #: Splits text where byte-level vocabularies do: contractions, letters, numbers, signs, white space.
@@ -80,6 +79,18 @@ def _unpack(packed: bytes, count: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
 
 
+def _pack_words(words: pa.Array) -> tuple[bytes, bytes]:
+    """Lengths and letters, each compressed; sorted words take least."""
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+    letters = words.buffers()[2].slice(int(offsets[0]), int(offsets[-1] - offsets[0]))
+    return _pack(np.diff(offsets)), pa.compress(letters, codec="zstd", asbytes=True)
+
+
+def _unpack_words(lengths: bytes, letters: bytes, count: int) -> pa.Array:
+    offsets = np.concatenate(([0], np.cumsum(_unpack(lengths, count)))).astype(np.int32)
+    return pa.StringArray.from_buffers(count, pa.py_buffer(offsets), pa.decompress(letters, decompressed_size=int(offsets[-1]), codec="zstd"))
+
+
 def _numbered_words(rows: DataFrame, kept: list[T.StructField], vocabulary: str) -> DataFrame:
     """Each text as the numbers that its block gives to words, and a row for each block with its distinct words in order.
 
@@ -133,12 +144,14 @@ def _encoded_words(blocks: DataFrame, vocabulary: str) -> DataFrame:
             for block, words in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = words.values
                 part = np.fromiter((crc32(w.encode()) % n_parts for w in words.to_pylist()), np.int64, len(words))
-                order = np.argsort(part, kind="stable")
+                order = pc.sort_indices(words).to_numpy()
+                order = order[np.argsort(part[order], kind="stable")]
                 parts, heads = np.unique(part[order], return_index=True)
                 runs = [order[a:b] for a, b in zip(heads, [*heads[1:], len(order)], strict=True)]
-                columns = [parts.astype(np.int32), [block] * len(runs), list(map(len, runs)), list(map(_pack, runs)), [words.take(pa.array(r)).to_pylist() for r in runs]]
-                types = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.string())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["part", "block", "n", "numbers", "words"])
+                lengths, letters = zip(*[_pack_words(words.take(pa.array(r))) for r in runs], strict=True) if runs else ((), ())
+                columns = [parts.astype(np.int32), [block] * len(runs), list(map(len, runs)), list(map(_pack, runs)), lengths, letters]
+                types = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["part", "block", "n", "numbers", "lengths", "letters"])
 
     def encode_part(rows: pa.Table) -> pa.Table:
         from tokenizers import Tokenizer
@@ -147,7 +160,8 @@ def _encoded_words(blocks: DataFrame, vocabulary: str) -> DataFrame:
         tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        met = rows.column("words").combine_chunks().flatten().dictionary_encode()
+        packed = zip(*[rows.column(c).to_pylist() for c in ("lengths", "letters", "n")], strict=True)
+        met = pa.concat_arrays([_unpack_words(*row) for row in packed]).dictionary_encode()
         table = [pa.array([], pa.list_(pa.int32()))]
         for k in range(0, len(met.dictionary), _ENCODED_AT_ONCE):
             words = met.dictionary.slice(k, _ENCODED_AT_ONCE).to_pylist()
@@ -159,7 +173,7 @@ def _encoded_words(blocks: DataFrame, vocabulary: str) -> DataFrame:
         ids = [_pack(x.flatten().to_numpy()) for x in own]
         return pa.table({"block": rows.column("block"), "n": rows.column("n"), "numbers": rows.column("numbers"), "lengths": pa.array(lengths, pa.binary()), "ids": pa.array(ids, pa.binary())})
 
-    dealt = blocks.select("__block", "__words").mapInArrow(deal, "part int, block long, n int, numbers binary, words array<string>")
+    dealt = blocks.select("__block", "__words").mapInArrow(deal, "part int, block long, n int, numbers binary, lengths binary, letters binary")
     return dealt.groupBy("part").applyInArrow(encode_part, "block long, n int, numbers binary, lengths binary, ids binary")
 
 
@@ -180,6 +194,17 @@ def _ids_of_texts(texts: pa.Table, words: pa.Table) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(edges - edges[0], pa.int32()), found.flatten())
 
 
+def _stored_by_block(numbered: DataFrame) -> DataFrame:
+    """The table written to the shared work folder in buckets of blocks, so that a join by block need not shuffle it again."""
+    spark = numbered.sparkSession
+    path = new_work_dir(spark, "numbered-words")
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * numbered.rdd.getNumPartitions())
+    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    numbered.write.bucketBy(n_buckets, "__block").option("path", path).option("compression", "zstd").saveAsTable(name, format="parquet")
+    return spark.table(name)
+
+
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with the column ``ids``: the token ids of each whole text, as the tokenizer gives them.
 
@@ -192,7 +217,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     ship_package(docs.sparkSession)
     kept = [f for f in docs.schema.fields if f.name.lower() != ids.lower() and (keep is None or f.name in set(keep))]
     rows = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(text).cast("string").alias("__text"))
-    numbered = stored(_numbered_words(rows, kept, vocabulary), "numbered-words")
+    numbered = _stored_by_block(_numbered_words(rows, kept, vocabulary))
     words = _encoded_words(numbered.filter("__words is not null"), vocabulary)
     schema = T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType()))])
 
