@@ -32,9 +32,11 @@ _WORDS = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Text in a block; a longer text is a block of its own.
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 10 << 20
+#: Texts decoded at once.
+_DECODED_AT_ONCE = 500
 #: Words that meet in one part of the table, on average, and words encoded at once.
-_PART_WORDS, _ENCODED_AT_ONCE = 300_000, 10_000
+_PART_WORDS, _ENCODED_AT_ONCE = 100_000, 5_000
 
 
 def read_vocabulary(path: str) -> str:
@@ -222,6 +224,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     schema = T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType()))])
 
     def join_back(own: pa.Table, encoded: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # of the block before
         return pa.table([*own.columns[: len(kept)], _ids_of_texts(own, encoded)], names=schema.names)
 
     texts = numbered.filter("__places is not null").drop("__words")
@@ -248,7 +251,7 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids", decoded: str =
 
     def run(batches):
         pieces = piece_table(vocabulary)
-        for batch in batches:
+        for batch in (b.slice(k, _DECODED_AT_ONCE) for b in batches for k in range(0, b.num_rows, _DECODED_AT_ONCE)):
             column = batch.column(batch.num_columns - 1)
             column = pc.if_else(column.is_null(), pa.scalar([], column.type), column) if column.null_count else column
             offsets = column.offsets.to_numpy()
