@@ -92,6 +92,20 @@ def test_table_stream_reads_one_file_and_many_alike(spark, scratch_dir):
     assert found[0] == found[1] and len(found[0]) == source.count()
 
 
+def test_table_stream_batches_follow_the_bytes_not_the_files(spark, scratch_dir):
+    from entityflow.schemas import MESSAGE_SCHEMA
+    from entityflow.sources.file_topic import read_table_stream
+
+    source = spark.read.parquet(f"{data_dir('sf0.001')}/request_messages.parquet")
+    source.repartition(12).write.parquet(f"{scratch_dir}/request_messages.parquet")
+    for size, batches in ((128 << 20, 1), (1, 12)):
+        stream = read_table_stream(spark, scratch_dir, "request_messages", MESSAGE_SCHEMA, bytes_per_worker=size)
+        counts = []
+        query = stream.writeStream.foreachBatch(lambda batch, _: counts.append(batch.count())).trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert sum(counts) == source.count() and len(counts) == batches
+
+
 def test_only_one_carriage_return_goes(spark):
     from entityflow.sources.request_files import clean_line
 
