@@ -59,7 +59,8 @@ def stream_uuid_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_response_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = monitors.responses_with_requests(_outputs_stream(spark, tables_dir), _messages_stream(spark, tables_dir))
-    return _run_update(spark, joined, ["output_id"], "response-join", output_mode="append")
+    with monitors.state_on_disk(spark):
+        return _run_update(spark, joined, ["output_id"], "response-join", output_mode="append")
 
 
 def stream_unanswered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,9 +79,11 @@ def stream_unanswered_requests(spark: SparkSession, tables_dir: str) -> DataFram
     for now in (None, (last or dt.datetime(2000, 1, 1)) + 2 * covered):
         if now:
             deadlines.advance_clock(spark, f"{work}/clock", now)
-        deadlines.start_unanswered_alerts(
-            _messages_stream(spark, tables_dir), _outputs_stream(spark, tables_dir), clock, log, f"{work}/checkpoint", disorder=covered, available_now=True
-        ).awaitTermination()
+        with monitors.state_on_disk(spark):
+            alerts = deadlines.start_unanswered_alerts(
+                _messages_stream(spark, tables_dir), _outputs_stream(spark, tables_dir), clock, log, f"{work}/checkpoint", disorder=covered, available_now=True
+            )
+        alerts.awaitTermination()
     return log.current(spark)
 
 

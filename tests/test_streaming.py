@@ -196,3 +196,15 @@ def test_unanswered_requests_whichever_stream_is_ahead(spark, scratch_dir, per_f
     final, states = run()
     assert set(final) == expected and states[-1].numRowsTotal <= 2
     assert final[3].uuid == "u3" and final[3].key == "k1"
+
+
+def test_state_on_disk_holds_for_streams_started_inside_only(spark, scratch_dir):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    log = monitors.UpdateLog(f"{scratch_dir}/out", ["window_start"])
+    counts = monitors.message_window_counts(read_topic(spark, _topic(spark, scratch_dir)))
+    with monitors.state_on_disk(spark):
+        query = monitors.start_update_stream(counts, log, f"{scratch_dir}/checkpoint", available_now=True)
+    assert spark.conf.get(provider, None) == before
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
