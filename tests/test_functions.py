@@ -227,3 +227,11 @@ def test_mention_index_keeps_empty_and_numeric_categories(spark, scratch_dir):
     path = f"{scratch_dir}/index"
     write_mentions_index(spark.createDataFrame(rows, "entity string, category string"), path)
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("entity", "category").collect()) == rows
+
+
+def test_dedup_sorts_a_list_once(spark):
+    lists = spark.createDataFrame([([("b", "X"), (None, "Y"), ("a", "X"), ("b", "Z"), (None, "X")],), (None,), ([],)], "ner array<struct<entity:string,category:string>>")
+    found = lists.select(dedup_entities(F.col("ner")).alias("ner"))
+    assert [r.ner and [tuple(m) for m in r.ner] for r in found.collect()] == [[("b", "X"), (None, "Y"), ("a", "X")], None, []]
+    # One sort by text, one back into list order.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("sort_array(") == 2
