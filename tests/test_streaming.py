@@ -208,3 +208,17 @@ def test_state_on_disk_holds_for_streams_started_inside_only(spark, scratch_dir)
     assert spark.conf.get(provider, None) == before
     query.awaitTermination()
     assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+
+
+def test_extraction_columns_are_built_once_for_all_batches(spark, monkeypatch):
+    from entityflow.operators import extraction
+
+    log = _log(spark)
+    first = _expected(spark, log)
+
+    def rebuilt(*_):
+        raise AssertionError("a further batch builds its columns again")
+
+    for name in ("parse_request", "rule_mentions", "dedup_entities", "encode_result"):
+        monkeypatch.setattr(extraction, name, rebuilt)
+    assert _expected(spark, log) == first
