@@ -18,7 +18,7 @@ from entityflow.sources.file_topic import read_table_stream
 from entityflow.sources.sinks import BatchFolderSink
 from entityflow.sources.tables import model_outputs, request_messages
 from entityflow.streaming import deadlines, monitors
-from entityflow.streaming.extraction import quarantine_processor, start_extraction
+from entityflow.streaming.extraction import quarantine_processor, quick_checkpoints, start_extraction
 
 
 def _messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,9 +92,10 @@ def stream_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFr
     work = new_work_dir(spark, "validation")
     valid = BatchFolderSink(f"{work}/results")
     quarantine = BatchFolderSink(f"{work}/quarantine")
-    query = start_extraction(
-        _messages_stream(spark, tables_dir), valid, f"{work}/checkpoint",
-        available_now=True, processor=quarantine_processor(valid, quarantine),
-    )
-    query.awaitTermination()
+    with quick_checkpoints(spark):
+        query = start_extraction(
+            _messages_stream(spark, tables_dir), valid, f"{work}/checkpoint",
+            available_now=True, processor=quarantine_processor(valid, quarantine),
+        )
+        query.awaitTermination()
     return quarantine.read(spark).drop("batch_id")

@@ -15,7 +15,7 @@ from entityflow.schemas import MESSAGE_SCHEMA
 from entityflow.sources.file_topic import append_to_topic, read_topic
 from entityflow.sources.sinks import BatchFolderSink
 from entityflow.streaming import monitors
-from entityflow.streaming.extraction import batch_processor, quarantine_processor, start_extraction
+from entityflow.streaming.extraction import batch_processor, quarantine_processor, quick_checkpoints, start_extraction
 from entityflow.streaming.progress import ProgressRecorder
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, tzinfo=dt.timezone.utc)
@@ -222,3 +222,19 @@ def test_extraction_columns_are_built_once_for_all_batches(spark, monkeypatch):
     for name in ("parse_request", "rule_mentions", "dedup_entities", "encode_result"):
         monkeypatch.setattr(extraction, name, rebuilt)
     assert _expected(spark, log) == first
+
+
+def test_quick_checkpoints_restart_where_they_stopped(spark, scratch_dir):
+    name = "spark.sql.streaming.checkpointFileManagerClass"
+    topic = _topic(spark, scratch_dir)
+    seen = []
+    for _ in range(2):
+        with quick_checkpoints(spark):
+            assert "FileSystemBased" in spark.conf.get(name)
+            start_extraction(
+                read_topic(spark, topic), None, os.path.join(scratch_dir, "ck"), available_now=True,
+                processor=lambda batch, batch_id: seen.append((batch_id, batch.count())),
+            ).awaitTermination()
+        assert spark.conf.get(name, None) is None
+    assert [i for i, _ in seen] == list(range(len(seen)))
+    assert sum(n for _, n in seen) == spark.read.parquet(topic).count()
