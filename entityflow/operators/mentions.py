@@ -20,13 +20,16 @@ def chosen_mentions(outputs: DataFrame) -> DataFrame:
 def entity_mention_counts(outputs: DataFrame) -> DataFrame:
     """Per (entity, category): all mentions and the number of messages mentioning it.
 
-    The first aggregation runs on the partitioning of the chosen responses
-    (the message identity), so only the per-message counts are shuffled to
-    the entity-level aggregation, where partial sums absorb hot entities.
+    Equal mentions stand together in a sorted list, and the first of them counts the message. So
+    rows are only grouped by mention, where partial sums absorb hot entities.
     """
-    per_message = chosen_mentions(outputs).groupBy(*MESSAGE_ID, "entity", "category").count()
-    return per_message.groupBy("entity", "category").agg(
-        F.sum("count").alias("mentions"), F.count(F.lit(1)).alias("messages")
+    pairs = F.transform("ner", lambda m: F.struct(m["entity"].alias("entity"), m["category"].alias("category")))
+    lists = chosen_responses(outputs).select(F.sort_array(pairs).alias("ner"))
+    first = F.transform("ner", lambda m, i: (i == 0) | ~F.get("ner", i - 1).eqNullSafe(m))
+    # Outer explode: a plain one would add a filter that repeats the sorting below this projection.
+    flat = lists.select(F.posexplode_outer(F.arrays_zip("ner", first.alias("first"))).alias("position", "m"))
+    return flat.where(F.col("position").isNotNull()).groupBy("m.ner.entity", "m.ner.category").agg(
+        F.count(F.lit(1)).alias("mentions"), F.count_if("m.first").alias("messages")
     )
 
 
