@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from entityflow.context import broadcast_if_small, work_root
 from entityflow.functions import dedup_entities, entity_texts, error_class, utc_date
 from entityflow.operators.extraction import flatten_mentions
 from entityflow.operators.messages import distinct_messages
 from entityflow.operators.responses import chosen_responses, chosen_with_requests, decode_outputs
 from entityflow.schemas import MESSAGE_ID
 
+#: More texts than this are joined by shuffle.
+_BROADCAST_MAX_TEXTS = 2_000_000
+#: Pairs of entities that one task counts, repeats included.
+_PAIRS_PER_TASK = 4_000_000
+
 
 def chosen_mentions(outputs: DataFrame) -> DataFrame:
     """Identity, ``position, entity, category`` of every mention in chosen responses."""
@@ -124,37 +133,46 @@ def entity_category_conflicts(outputs: DataFrame) -> DataFrame:
 
 def message_entity_sets(outputs: DataFrame) -> DataFrame:
     """Identity and one row per distinct non-null entity text of each chosen response."""
-    return (
-        chosen_mentions(outputs)
-        .where(F.col("entity").isNotNull())
-        .select(*MESSAGE_ID, "entity")
-        .distinct()
-    )
+    sets = chosen_responses(outputs).select(*MESSAGE_ID, entity_texts(F.col("ner")).alias("texts"))
+    return sets.select(*MESSAGE_ID, F.explode_outer("texts").alias("entity")).where(F.col("entity").isNotNull())
+
+
+def _numbered_by_support(support: DataFrame) -> DataFrame:
+    """``entity, id``: the texts of ``entity, support`` numbered from 0, those in the fewest messages first."""
+    work_root(support.sparkSession)
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    # Stored once, as a second run of the sort could number equal texts differently.
+    placed = support.orderBy("support", "entity").select("entity", F.spark_partition_id().alias("part"), place.alias("place")).checkpoint()
+    sizes = dict(placed.groupBy("part").count().collect())
+    starts = list(accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0) + 1)), initial=0))
+    start = F.element_at(F.array(*[F.lit(s) for s in starts]), F.col("part") + 1)
+    return placed.select("entity", (start + F.col("place")).cast("int").alias("id"))
 
 
 def entity_cooccurrence_pairs(outputs: DataFrame, min_messages: int = 2) -> DataFrame:
     """Pairs of distinct entity texts that appear together in at least ``min_messages`` messages.
 
     A pair can reach the threshold only when each of its texts does, so texts
-    seen in fewer messages are removed first. Pairs are then built per anchor
-    text (each anchor with the larger texts of its message) and streamed
-    straight into a map-side combining count, so no message's pairs are ever
-    held together.
+    seen in fewer messages are removed first. The others are numbered, rare
+    ones first. Each text of a message then goes, with the numbers of the more
+    frequent ones beside it, to the task that counts all its pairs: a list
+    takes 4 bytes a pair, and a text in very many messages has few that are
+    more frequent.
     """
     sets = message_entity_sets(outputs)
-    support = sets.groupBy("entity").agg(F.count(F.lit(1)).alias("support")).where(
-        F.col("support") >= min_messages
-    )
-    frequent = sets.join(support.select("entity"), "entity", "left_semi")
-    lists = frequent.groupBy(*MESSAGE_ID).agg(F.array_sort(F.collect_list("entity")).alias("texts"))
-    anchors = lists.select(F.posexplode("texts").alias("i", "entity_a"), "texts").where(
-        F.col("i") < F.size("texts") - 1
-    )
-    pairs = anchors.select(
-        "entity_a", F.explode(F.slice("texts", F.col("i") + 2, F.size("texts"))).alias("entity_b")
-    )
-    counted = pairs.groupBy("entity_a", "entity_b").agg(F.count(F.lit(1)).alias("messages"))
-    return counted.where(F.col("messages") >= min_messages)
+    support = sets.groupBy("entity").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_messages)
+    names = broadcast_if_small(_numbered_by_support(support), _BROADCAST_MAX_TEXTS)
+    lists = sets.join(names, "entity").groupBy(*MESSAGE_ID).agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids").checkpoint()
+    size = F.size("ids").cast("long")
+    n_pairs = lists.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
+    tasks = max(outputs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_pairs / _PAIRS_PER_TASK))
+    rarer = lists.select(F.posexplode_outer("ids").alias("i", "a"), "ids").where(F.col("i") < F.size("ids") - 1)
+    beside = rarer.select("a", F.slice("ids", F.col("i") + 2, F.size("ids")).alias("others")).repartition(tasks, "a")
+    counted = beside.select("a", F.explode_outer("others").alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("messages"))
+    named = counted.where(F.col("messages") >= min_messages)
+    for side in ("a", "b"):
+        named = named.join(names.select(F.col("id").alias(side), F.col("entity").alias(f"text_{side}")), side)
+    return named.select(F.least("text_a", "text_b").alias("entity_a"), F.greatest("text_a", "text_b").alias("entity_b"), "messages")
 
 
 def entity_mentions_index(outputs: DataFrame, messages: DataFrame) -> DataFrame:

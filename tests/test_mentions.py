@@ -1,10 +1,12 @@
-"""Counts of mentions, on a few responses made up for the tests."""
+"""Counts of mentions and of pairs of entities, on a few responses made up for the tests."""
 
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import re
+from collections import Counter
 
 from entityflow.operators import mentions
 from entityflow.schemas import MODEL_OUTPUT_SCHEMA
@@ -38,3 +40,20 @@ def test_mentions_are_not_grouped_by_message(spark):
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     keys = re.findall(r"Aggregate \[([^]]*)\]", plan)
     assert len(keys) == 2 and not any("offset" in k and "entity" in k for k in keys)
+
+
+def test_pairs_equal_brute_force(spark):
+    names = ["Ann", "Oslo", "Ørsta", "Bo Li", "ann", "", "Zoë", "7", "Acme", "\U0001f600"]
+    lists = [[(n, "X") for k, n in enumerate(names) if (i * 7 + k * k) % 5 < 2] * 2 for i in range(12)] + [[("once", "X"), ("Oslo", "X")], [None]]
+    expected = Counter()
+    for mentioned in lists:
+        expected.update(itertools.combinations(sorted({m[0] for m in mentioned if m}), 2))
+    found = [tuple(r) for r in mentions.entity_cooccurrence_pairs(_outputs(spark, lists)).collect()]
+    assert sorted(found) == sorted((a, b, n) for (a, b), n in expected.items() if n >= 2)
+    assert mentions.entity_cooccurrence_pairs(_outputs(spark, [])).collect() == []
+
+
+def test_pairs_are_counted_where_their_lists_meet(spark):
+    pairs = mentions.entity_cooccurrence_pairs(_outputs(spark, [[("Oslo", "GPE"), ("Ann", "PERSON")]] * 2))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\((entity_)?a#\d+L?, (entity_)?b#", plan)
