@@ -42,6 +42,14 @@ def test_mentions_are_not_grouped_by_message(spark):
     assert len(keys) == 2 and not any("offset" in k and "entity" in k for k in keys)
 
 
+def test_top_entities_are_not_grouped_by_message(spark):
+    lists = [[("Oslo", "GPE"), ("Bergen", "GPE"), ("Bergen", "GPE")], [("Oslo", "GPE")]]
+    top = mentions.top_entities_per_category(mentions.entity_mention_counts(_outputs(spark, lists)), 1)
+    keys = re.findall(r"Aggregate \[([^]]*)\]", top._jdf.queryExecution().optimizedPlan().toString())
+    assert not any("offset" in k and "entity" in k for k in keys)
+    assert [tuple(r) for r in top.collect()] == [("GPE", 1, "Oslo", 2)]
+
+
 def test_pairs_equal_brute_force(spark):
     names = ["Ann", "Oslo", "Ørsta", "Bo Li", "ann", "", "Zoë", "7", "Acme", "\U0001f600"]
     lists = [[(n, "X") for k, n in enumerate(names) if (i * 7 + k * k) % 5 < 2] * 2 for i in range(12)] + [[("once", "X"), ("Oslo", "X")], [None]]
