@@ -13,19 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entityflow.context import small_batches
 from entityflow.llm import bpe, jaccard, language, leaks, quality
 from entityflow.llm.tables import stored
 
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def _small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python in batches of 2 MB, unless the session says otherwise; the JVM keeps room for several of them."""
-    if _BATCH_BYTES not in spark.conf.getAll:
-        spark.conf.set(_BATCH_BYTES, "2m")
-
-
 def _unused(docs: DataFrame, name: str) -> str:
     """``name``, or a longer one if ``docs`` has a column of that name."""
     while name.lower() in (c.lower() for c in docs.columns):
@@ -35,7 +27,7 @@ def _unused(docs: DataFrame, name: str) -> str:
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on all labels, takes for good ones."""
-    _small_batches(spark)
+    small_batches(spark)
     score = _unused(docs, "_score")
     model = quality.train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return quality.score_quality(docs.withColumn(score, F.lit(None)), model, score=score).filter(F.col(score) >= 0.5).drop(score)
@@ -46,7 +38,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Where no document names a language, all texts with letters stay.
     """
-    _small_batches(spark)
+    small_batches(spark)
     name, score = _unused(docs, "_lang"), _unused(docs, "_score")
     model = language.train(docs)
     known = F.col(name) != language.UNDETERMINED if model.languages else F.col("text").rlike(r"\p{L}")
@@ -55,13 +47,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    _small_batches(spark)
+    small_batches(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    _small_batches(spark)
+    small_batches(spark)
     found = _unused(docs, "_leaks")
     marked = leaks.mark_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), leaks=found)
     return marked.filter(F.size(found) == 0).drop(found)
@@ -69,7 +61,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``doc_id, n_tokens, ids`` of every document."""
-    _small_batches(spark)
+    small_batches(spark)
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return bpe.encode(docs, vocabulary, keep=["doc_id"]).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
 

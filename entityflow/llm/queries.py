@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entityflow.context import small_batches
 from entityflow.llm import bpe, chat, divergence, inner_products, jaccard, language, leaks, licences, neighbours, perplexity, quality, whitening, wordpieces
 
 
@@ -51,6 +52,7 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents under a byte-level BPE vocabulary, with digests of the ids and of the decoded text."""
+    small_batches(spark)
     return bpe.token_digests(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
 
 

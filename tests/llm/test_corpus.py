@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from entityflow.llm import bpe, chat, jaccard, language, leaks, licences, neighbours, perplexity, quality, wordpieces
+from entityflow.llm import bpe, chat, jaccard, language, leaks, licences, neighbours, perplexity, quality, queries, wordpieces
 from entityflow.llm.textarrays import shingle_hashes, text_bytes, word_hashes, word_spans
 
 WORDS = re.compile("[^\x20\x09-\x0d]+")
@@ -137,6 +137,17 @@ def test_bpe_is_that_of_the_tokenizer(docs):
     assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
 
 
+def test_token_digests_hand_texts_over_in_small_batches(spark, docs, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    for chosen, used in ((None, "2m"), ("1m", "1m")):
+        session = spark.newSession()
+        if chosen:
+            session.conf.set(batch_bytes, chosen)
+        assert queries.token_digests(session, scratch_dir).count() == docs.count()
+        assert session.conf.get(batch_bytes) == used
+
+
 def test_word_piece_counts_are_those_of_greedy_splitting(docs):
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     known = set(wordpieces.read_pieces(vocabulary))
