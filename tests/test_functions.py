@@ -18,6 +18,7 @@ from entityflow.functions import (
     result_struct,
     rule_mentions,
 )
+from entityflow.functions.rules import RULES, STARTS
 from entityflow.schemas import ENTITY_LIST, MALFORMED_REQUEST, NULL_TEXT
 
 
@@ -114,6 +115,14 @@ def test_rule_mentions(spark, text, expected):
     assert got == expected
 
 
+def test_scan_looks_only_where_a_rule_can_start():
+    import regex
+
+    characters = [chr(c) for c in range(0x600)]
+    can_start = {c for c in characters for _, rule in RULES if regex.fullmatch(rule, c, partial=True)}
+    assert can_start == {c for c in characters if regex.fullmatch(STARTS, c)}
+
+
 @pytest.mark.parametrize(
     "mentions, expected",
     [
@@ -229,6 +238,12 @@ def test_mention_index_keeps_empty_and_numeric_categories(spark, scratch_dir):
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("entity", "category").collect()) == rows
 
 
+def test_dedup_writes_a_missing_mention_the_same_with_and_without_repeats(spark):
+    lists = spark.createDataFrame([([("B", "1"), None],), ([("B", "1"), None, ("B", "2")],)], "ner array<struct<entity:string,category:string>>")
+    found = lists.select(dedup_entities(F.col("ner")).alias("ner")).collect()
+    assert [[tuple(m) for m in r.ner] for r in found] == [[("B", "1"), (None, None)]] * 2
+
+
 def test_dedup_sorts_a_list_once(spark):
     lists = spark.createDataFrame([([("b", "X"), (None, "Y"), ("a", "X"), ("b", "Z"), (None, "X")],), (None,), ([],)], "ner array<struct<entity:string,category:string>>")
     found = lists.select(dedup_entities(F.col("ner")).alias("ner"))
