@@ -198,3 +198,17 @@ def test_tagger_gate_scores_each_held_out_message(spark):
     )
     got = {r["offset"]: tuple(r)[3:] for r in quality.tagger_quality_gate(held, tagged).collect()}
     assert got == {1: (["Ada", "Rome"], ["Ada", "Rome"], 1.0, True), 3: (["Oslo"], [], 0.0, False)}
+
+
+def test_tagger_scores_a_repeated_span_once():
+    class Counted(dict):
+        asked = []
+
+        def get(self, key, default=None):
+            self.asked.append(key)
+            return super().get(key, default)
+
+    deltas = Counted({("w", "Lima"): [2.0, 0.0], ("p", "in"): [0.0, 3.0]})
+    tagger = model_backend.TaggerModel(["NAME", "O"], [0.0, 1.0], deltas)
+    assert tagger("Lima slept in Lima. Lima") == [("Lima", "NAME"), ("Lima", "NAME")]
+    assert Counted.asked.count(("w", "Lima")) == 1 and Counted.asked.count(("p", "in")) == 1
