@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 from entityflow.context import ship_package
 from entityflow.llm.arrowmap import add_text_columns
 from entityflow.llm.components import connected_components
-from entityflow.llm.packed import SCHEMA, Packer, bucket_count, repack, unpack
+from entityflow.llm.packed import SCHEMA, Packer, bucket_count, repack, unpack, unpack_runs
 from entityflow.llm.tables import stored
 from entityflow.llm.textarrays import mix, pieces, shingle_hashes, word_hashes
 
@@ -29,6 +29,10 @@ _TOKEN_BYTES = 6
 _TOKEN_MASK = np.uint64((1 << 48) - 1)
 #: Sets that a task compares with each other at once.
 _PART = 512
+#: N-grams of a bucket, at most on average, with repeats.
+_BUCKET_NGRAMS = 1_500_000
+#: A bucket's n-grams are sorted in so many slices, one after the other.
+_SLICES = 8
 #: An n-gram in one of so many documents, or a text copied to one of so many, is handled apart.
 _HOT_NGRAM, _HOT_COPIES = 50, 20_000
 
@@ -73,6 +77,41 @@ def _needed(size, percent: int):
     return -(-percent * size // 100)
 
 
+def _place(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value stands in the sorted ``table``, and whether it does."""
+    if not len(table):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return at, table[at] == values
+
+
+def _held_by_several(sets: np.ndarray, owner: np.ndarray, grams: np.ndarray, hot_grams: np.ndarray, hot_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that more than one set has, marked by how many have them, each with its set.
+
+    ``owner`` is the place in ``sets`` of each n-gram's set. Only a slice is sorted at a time; an
+    n-gram is in the same slice whoever has it.
+    """
+    slices = (grams % np.uint64(_SLICES)).astype(np.uint8)
+    found = []
+    for k in range(_SLICES):
+        own = slices == k
+        some, part = sets[owner[own]], grams[own]
+        order = np.lexsort((some["key"], part))
+        some, part = some[order], part[order]
+        keep = np.ones(len(part), bool)
+        keep[1:] = (part[1:] != part[:-1]) | (some["key"][1:] != some["key"][:-1])
+        some, part = some[keep], part[keep]
+        heads = np.flatnonzero(np.concatenate((np.ones(min(1, len(part)), bool), part[1:] != part[:-1])))
+        count = np.repeat(np.diff(heads, append=len(part)), np.diff(heads, append=len(part)))
+        at, is_hot = _place(part, hot_grams)
+        if is_hot.any():
+            count = np.where(is_hot, np.maximum(hot_counts[at], 2), count)
+        several = count > 1
+        found.append((some[several], np.minimum(np.log2(count[several]) * 6, 254).astype(np.uint64) << np.uint64(48) | part[several]))
+    some, values = zip(*found, strict=True)
+    return np.concatenate(some), np.concatenate(values)
+
+
 def shared_ngrams(docs: DataFrame, found: DataFrame, percent: int, size: int) -> DataFrame:
     """``key, n, tokens``: sets with enough n-grams that other sets have too, those n-grams rare first."""
     n_docs, total = found.filter("n_shingles >= 0").agg(F.count("*"), F.sum("n_shingles")).first()
@@ -83,13 +122,7 @@ def shared_ngrams(docs: DataFrame, found: DataFrame, percent: int, size: int) ->
     copied = {r.set_key: r.first_id for r in copied.filter(F.col("n") >= max(16, n_docs / _HOT_COPIES)).select("set_key", F.col("first").alias("first_id")).collect()}
     hot_keys = np.array(sorted(copied), np.int64)
     hot_first = np.array([-1 if copied[k] is None else copied[k] for k in hot_keys.tolist()], np.int64)
-    n_buckets = bucket_count(total or 0)
-
-    def place(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(table):
-            return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-        at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-        return at, table[at] == values
+    n_buckets = bucket_count(total or 0, _BUCKET_NGRAMS)
 
     def send(batches):
         packer = Packer(n_buckets, _TOKEN_BYTES)
@@ -97,7 +130,7 @@ def shared_ngrams(docs: DataFrame, found: DataFrame, percent: int, size: int) ->
             for piece in pieces(batch):
                 grams, owner, sizes, keys = _sets(piece.column(1), size)
                 ids = piece.column(0).fill_null(-1).to_numpy()
-                at, is_hot = place(keys, hot_keys)
+                at, is_hot = _place(keys, hot_keys)
                 wanted = ~is_hot if not len(hot_keys) else ~is_hot | (hot_first[at] == ids)
                 first = np.zeros(len(keys), bool)  # of the rows that may send a set, one in each piece does
                 first[np.flatnonzero(wanted)[np.unique(keys[wanted], return_index=True)[1]]] = True
@@ -105,26 +138,12 @@ def shared_ngrams(docs: DataFrame, found: DataFrame, percent: int, size: int) ->
                 grams, owner = grams[entry], owner[entry]
                 sets = np.empty(len(keys), _SET)
                 sets["key"], sets["size"] = keys, sizes
-                route = np.where(place(grams, hot_grams)[1], mix(keys.view(np.uint64))[owner], grams)
+                route = np.where(_place(grams, hot_grams)[1], mix(keys.view(np.uint64))[owner], grams)
                 yield from packer.add(sets[owner], grams, route=route)
         yield from packer.flush()
 
     def meet(table: pa.Table) -> pa.Table:
-        sets, grams, _ = unpack(table, _SET, _TOKEN_BYTES)
-        order = np.lexsort((sets["key"], grams))
-        sets, grams = sets[order], grams[order]
-        keep = np.ones(len(grams), bool)
-        keep[1:] = (grams[1:] != grams[:-1]) | (sets["key"][1:] != sets["key"][:-1])
-        sets, grams = sets[keep], grams[keep]
-        heads = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
-        count = np.repeat(np.diff(heads, append=len(grams)), np.diff(heads, append=len(grams)))
-        at, is_hot = place(grams, hot_grams)
-        if is_hot.any():
-            count = np.where(is_hot, np.maximum(hot_counts[at], 2), count)
-        shared = count > 1
-        sets, grams = sets[shared], grams[shared]
-        values = np.minimum(np.log2(count[shared]) * 6, 254).astype(np.uint64) << np.uint64(48) | grams
-        return repack(sets, values, n_buckets, token_bytes=7)
+        return repack(*_held_by_several(*unpack_runs(table, _SET, _TOKEN_BYTES), hot_grams, hot_counts), n_buckets, token_bytes=7)
 
     def choose(table: pa.Table) -> pa.Table:
         sets, values, _ = unpack(table, _SET, 7)

@@ -20,11 +20,11 @@ _ARROW = pa.schema([("bucket", pa.int32()), *[(n, pa.binary()) for n in ("docs",
 
 #: Tokens that a bucket holds on average; a few hundred MB at most while it is worked on.
 BUCKET_TOKENS = 2_500_000
-_FLUSH_TOKENS = 1_500_000
+_FLUSH_TOKENS = 1_000_000
 
 
-def bucket_count(total_tokens: int) -> int:
-    return max(1, -(-int(total_tokens) // BUCKET_TOKENS))
+def bucket_count(total_tokens: int, each: int = BUCKET_TOKENS) -> int:
+    return max(1, -(-int(total_tokens) // each))
 
 
 class Packer:
@@ -70,16 +70,27 @@ class Packer:
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(rows, _ARROW, strict=True)], schema=_ARROW)
 
 
+def unpack_runs(table: pa.Table, doc_type, token_bytes: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents of one bucket, one for each run of its tokens; each token's place among them; and the token hashes."""
+    values = [v.as_buffer() for v in table.column("tokens")]
+    tokens = np.zeros((sum(v.size for v in values) // token_bytes, 8), dtype=np.uint8)
+    start = 0
+    for value in values:
+        stop = start + value.size // token_bytes
+        tokens[start:stop, :token_bytes] = np.frombuffer(value, np.uint8).reshape(-1, token_bytes)
+        start = stop
+    docs = _joined(table, "docs", doc_type)
+    return docs, np.repeat(np.arange(len(docs), dtype=np.int32), _joined(table, "runs", np.int32)), tokens.view(np.uint64).ravel()
+
+
+def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
+
+
 def unpack(table: pa.Table, doc_type, token_bytes: int = 8, extra_type=np.uint8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Documents, token hashes and extra values of one bucket, in parallel."""
-    def joined(name: str, kind) -> np.ndarray:
-        return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
-
-    raw = joined("tokens", np.uint8).reshape(-1, token_bytes)
-    tokens = np.zeros((len(raw), 8), dtype=np.uint8)
-    tokens[:, :token_bytes] = raw
-    docs = np.repeat(joined("docs", doc_type), joined("runs", np.int32))
-    return docs, tokens.view(np.uint64).ravel(), joined("extra", extra_type)
+    docs, place, tokens = unpack_runs(table, doc_type, token_bytes)
+    return docs[place], tokens, _joined(table, "extra", extra_type)
 
 
 def repack(docs: np.ndarray, tokens: np.ndarray, n_buckets: int, extra: np.ndarray | None = None, token_bytes: int = 8) -> pa.Table:

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -103,6 +104,24 @@ def test_one_document_of_each_group_stays(docs):
     assert found[3] == 2 and found[5] == 1 and found[72] == found[73] == 0
 
 
+def test_ngrams_of_several_sets_are_found_in_little_memory():
+    rng = np.random.default_rng(2)
+    sets = np.zeros(2_000, jaccard._SET)
+    sets["key"] = np.arange(len(sets)) // 2  # each set is sent twice
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), 200)
+    grams = rng.integers(0, 1 << 20, len(owner)).astype(np.uint64)
+    none = np.empty(0, np.uint64)
+    tracemalloc.start()
+    found, values = jaccard._held_by_several(sets, owner, grams, none, none)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * len(grams)  # bytes; sorting all at once takes 65 each
+    pairs = set(zip(sets["key"][owner].tolist(), grams.tolist(), strict=True))
+    holders = Counter(gram for _, gram in pairs)
+    expected = sorted(pair for pair in pairs if holders[pair[1]] > 1)
+    assert sorted(zip(found["key"].tolist(), (values & jaccard._TOKEN_MASK).tolist(), strict=True)) == expected
+
+
 def test_tree_join_connects_what_all_pairs_connect():
     rng = np.random.default_rng(1)
     sets = [np.sort(rng.choice(60, rng.integers(5, 40), replace=False)) for _ in range(50)]
