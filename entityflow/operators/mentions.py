@@ -33,7 +33,7 @@ def entity_mention_counts(outputs: DataFrame) -> DataFrame:
     rows are only grouped by mention, where partial sums absorb hot entities.
     """
     pairs = F.transform("ner", lambda m: F.struct(m["entity"].alias("entity"), m["category"].alias("category")))
-    lists = chosen_responses(outputs).select(F.sort_array(pairs).alias("ner"))
+    lists = chosen_responses(outputs, ["ner"]).select(F.sort_array(pairs).alias("ner"))
     first = F.transform("ner", lambda m, i: (i == 0) | ~F.get("ner", i - 1).eqNullSafe(m))
     # Outer explode: a plain one would add a filter that repeats the sorting below this projection.
     flat = lists.select(F.posexplode_outer(F.arrays_zip("ner", first.alias("first"))).alias("position", "m"))

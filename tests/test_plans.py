@@ -52,3 +52,9 @@ def test_request_and_response_bodies_are_parsed_once(spark):
         plan = _plan(job(spark, folder))
         parsing_filters = [line for line in plan.split("\n") if "Filter" in line and "from_json" in line]
         assert not parsing_filters, (job.__name__, parsing_filters[0][:200])
+
+
+def test_mention_counts_carry_only_the_mention_lists(spark):
+    counts = mentions.entity_mention_counts(tables.model_outputs(spark, data_dir("sf0.001")))
+    logical = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "max_by" in logical and "process_time" not in logical.split("from_json")[0]
